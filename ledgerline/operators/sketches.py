@@ -46,14 +46,29 @@ def approx_quantiles(df: DataFrame, col: str = "sales", qs: Sequence[float] = DE
     )
 
 
-def _misra_gries_reduce(counts: pd.Series, capacity: int) -> pd.Series:
-    """Keep at most ``capacity`` counters: subtract the next-largest count from all."""
-    if len(counts) <= capacity:
-        return counts
-    ordered = counts.sort_values(ascending=False)
-    cut = ordered.iloc[capacity]
-    kept = ordered.iloc[:capacity] - cut
-    return kept[kept > 0]
+def misra_gries_summarizer(col: str, capacity: int):
+    """Per-task Misra-Gries summary of ``col`` as a ``mapInPandas`` function.
+
+    Built inside this factory so Spark ships it by value; executors need only
+    NumPy and pandas.
+    """
+
+    def reduce(counts: pd.Series) -> pd.Series:
+        # Keep at most ``capacity`` counters: subtract the next-largest count from all.
+        if len(counts) <= capacity:
+            return counts
+        ordered = counts.sort_values(ascending=False)
+        kept = ordered.iloc[:capacity] - ordered.iloc[capacity]
+        return kept[kept > 0]
+
+    def summarize(batches):
+        acc = pd.Series(dtype="int64")
+        for pdf in batches:
+            vc = pdf[col].dropna().value_counts()
+            acc = reduce(acc.add(vc, fill_value=0).astype("int64"))
+        yield pd.DataFrame({"item": acc.index.astype(str), "cnt": acc.to_numpy(dtype=np.int64)})
+
+    return summarize
 
 
 def heavy_hitters(df: DataFrame, col: str, capacity: int = 2000) -> DataFrame:
@@ -64,15 +79,7 @@ def heavy_hitters(df: DataFrame, col: str, capacity: int = 2000) -> DataFrame:
     ``capacity`` rows per task) and reduced again.  Every estimate is below
     the exact count by at most N / (capacity + 1).
     """
-
-    def summarize(batches):
-        acc = pd.Series(dtype="int64")
-        for pdf in batches:
-            vc = pdf[col].dropna().value_counts()
-            acc = acc.add(vc, fill_value=0).astype("int64")
-            acc = _misra_gries_reduce(acc, capacity)
-        acc = _misra_gries_reduce(acc, capacity)
-        yield pd.DataFrame({"item": acc.index.astype(str), "cnt": acc.to_numpy(dtype=np.int64)})
+    summarize = misra_gries_summarizer(col, capacity)
 
     partial = df.select(col).mapInPandas(summarize, "item string, cnt bigint")
     merged = partial.groupBy("item").agg(F.sum("cnt").alias("cnt"))
