@@ -123,7 +123,8 @@ def merge_duplicates(
     ]
     aggs.append(F.sum("sales").cast(AMOUNT_TYPE).alias("sales"))
     merged = kept.groupBy(*keys).agg(*aggs)
-    return merged.withColumn("postal_code", parse_postal_code("postal_code")).select(*RAW_SALES_COLUMNS)
+    extra = [k for k in keys if k not in RAW_SALES_COLUMNS]
+    return merged.withColumn("postal_code", parse_postal_code("postal_code")).select(*extra, *RAW_SALES_COLUMNS)
 
 
 def load_guard_counts(kept: DataFrame) -> tuple[int, int]:

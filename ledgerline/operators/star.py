@@ -139,3 +139,16 @@ def order_periods(fact: DataFrame) -> DataFrame:
     return fact.join(first_purchase(fact), "customer_id", "inner").select(
         "customer_id", month_start("order_date").alias("order_month"), "cohort_month"
     )
+
+
+def refresh_kpi_days(old_kpi: DataFrame, new_fact: DataFrame, days: DataFrame) -> DataFrame:
+    """Daily KPIs after a change: ``days`` recomputed from ``new_fact``, the rest kept.
+
+    Only facts of the changed days are aggregated (a semi-join on the day);
+    untouched days keep their stored rows, and a changed day without facts
+    disappears.  The result equals a full rebuild.
+    """
+    d = days.select(F.col("order_date")).distinct()
+    recomputed = kpi_daily(new_fact.join(d, "order_date", "left_semi"))
+    kept = old_kpi.join(d, "order_date", "left_anti")
+    return kept.unionByName(recomputed)

@@ -1 +1,47 @@
-"""Delivered-file queries over a data folder (filled in below)."""
+"""Delivered-file queries over a data folder: ``query(spark, data_dir) -> DataFrame``."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerline.operators import deliveries, star
+from ledgerline.plans.batch import clean_lines
+from ledgerline.sources.files import read_delivery_lines
+
+
+def parse_delivery_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.parse_delivery_files(read_delivery_lines(spark, data_dir))
+
+
+def quarantine_delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.quarantine_delivery_lines(read_delivery_lines(spark, data_dir))
+
+
+def delivery_header_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.delivery_header_report(read_delivery_lines(spark, data_dir))
+
+
+def delivery_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.delivery_file_audit(read_delivery_lines(spark, data_dir))
+
+
+def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.late_line_report(read_delivery_lines(spark, data_dir))
+
+
+def upsert_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """raw_sales after merging every first-arrived delivered file into the clean lines."""
+    return deliveries.upsert_deliveries(clean_lines(spark, data_dir), read_delivery_lines(spark, data_dir))
+
+
+def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.upsert_change_log(clean_lines(spark, data_dir), read_delivery_lines(spark, data_dir))
+
+
+def incremental_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily KPIs after the deliveries, recomputing only the days whose lines changed."""
+    raw = clean_lines(spark, data_dir)
+    lines = read_delivery_lines(spark, data_dir)
+    old_kpi = star.kpi_daily(star.fact_lines(raw))
+    new_fact = star.fact_lines(deliveries.upsert_deliveries(raw, lines))
+    return star.refresh_kpi_days(old_kpi, new_fact, deliveries.changed_days(raw, lines))
