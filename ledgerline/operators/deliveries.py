@@ -107,7 +107,7 @@ def classified_lines(lines: DataFrame) -> DataFrame:
 
 def quarantine_delivery_lines(lines: DataFrame) -> DataFrame:
     """Rejected data lines with the first reason that applies."""
-    return classified_lines(lines).where(F.col("reason").isNotNull()).select(*LINE, "reason")
+    return classified_lines(lines).where(F.col("reason").isNotNull()).select("line_no", "reason", *COPY)
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:

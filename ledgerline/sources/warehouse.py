@@ -81,10 +81,14 @@ class Warehouse:
             self.spark, df.select(*cols), lambda f: f.write.insertInto(self.name(table), overwrite=True)
         )
 
-    def overwrite_partitions(self, df: DataFrame, table: str, partition_col: str) -> None:
-        """Rewrite only the partitions present in ``df`` (dynamic overwrite)."""
+    def overwrite_partitions(self, df: DataFrame, table: str, partition_cols) -> None:
+        """Rewrite only the partitions present in ``df`` (dynamic overwrite).
+
+        ``df`` must list the partition columns last, as the table stores them.
+        """
+        cols_by = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
         if not self.exists(table):
-            self.replace(df, table, partition_by=[partition_col])
+            self.replace(df, table, partition_by=cols_by)
             return
         cols = [f.name for f in self.spark.table(self.name(table)).schema.fields]
         prev = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
