@@ -52,7 +52,7 @@ class Warehouse:
         return f"`{self.database}`.`{table}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def read(self, table: str) -> DataFrame:
         """A stored table or view."""
@@ -91,14 +91,17 @@ class Warehouse:
             self.replace(df, table, partition_by=cols_by)
             return
         cols = [f.name for f in self.spark.table(self.name(table)).schema.fields]
-        prev = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        # The mode is read from the session that runs the write, which inside
+        # a streaming micro-batch is a clone of ``self.spark``.
+        session = df.sparkSession
+        prev = session.conf.get("spark.sql.sources.partitionOverwriteMode")
+        session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
             _overwrite_safely(
                 self.spark, df.select(*cols), lambda f: f.write.insertInto(self.name(table), overwrite=True)
             )
         finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+            session.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
     def append(self, df: DataFrame, table: str) -> None:
         if not self.exists(table):
