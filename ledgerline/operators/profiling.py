@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.parsing import is_missing, parse_day_first_date
+from ledgerline.operators.quantiles import exact_quantiles
 from ledgerline.schemas import DATE_FIELDS, KEY, TEXT_FIELDS
 
 NUMERIC_FIELDS = ("row_id", "postal_code", "sales")
+QUARTILES = (0.25, 0.5, 0.75)
 
 
 def _unpivot_structs(df: DataFrame, items: Sequence[tuple[str, Column]], name: str = "column_name") -> DataFrame:
@@ -63,8 +65,10 @@ def missing_counts(raw: DataFrame) -> DataFrame:
 def describe_numeric(typed: DataFrame, columns: Sequence[str] = NUMERIC_FIELDS) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per numeric column.
 
-    Quartiles use Spark's exact ``percentile`` (linear interpolation at
-    position (n-1)q).
+    Moments and extremes of all columns come from one aggregate.  Quartiles
+    are exact (linear interpolation at position (n-1)q) and found by
+    distributed selection over the unpivoted (column, value) pairs, so no
+    task ever holds all values of a column.
     """
     aggs = []
     for c in columns:
@@ -75,21 +79,27 @@ def describe_numeric(typed: DataFrame, columns: Sequence[str] = NUMERIC_FIELDS)
                 F.avg(v).alias("mean"),
                 F.stddev_samp(v).alias("std"),
                 F.min(v).alias("min"),
-                F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
                 F.max(v).alias("max"),
             ).alias(c)
         )
     one = typed.agg(*aggs)
     rows = _unpivot_structs(one, [(c, F.col(c)) for c in columns])
-    return rows.select(
+    pairs = typed.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns]))
+    )
+    q = exact_quantiles(pairs, "v", QUARTILES, group_col="column_name")
+    quartiles = q.groupBy("column_name").agg(
+        *[F.max(F.when(F.col("q") == p, F.col("value"))).alias(name) for p, name in zip(QUARTILES, ("p25", "p50", "p75"))]
+    )
+    return rows.join(quartiles, "column_name", "left").select(
         "column_name",
         F.col("v.count").alias("count"),
         F.col("v.mean").alias("mean"),
         F.when(F.col("v.count") >= 2, F.col("v.std")).alias("std"),
         F.col("v.min").alias("min"),
-        F.col("v.q")[0].alias("p25"),
-        F.col("v.q")[1].alias("p50"),
-        F.col("v.q")[2].alias("p75"),
+        "p25",
+        "p50",
+        "p75",
         F.col("v.max").alias("max"),
     )
 
@@ -179,8 +189,11 @@ def negative_count(typed: DataFrame, col: str = "sales") -> DataFrame:
 
 
 def high_value_threshold(typed: DataFrame, col: str = "sales", q: float = 0.99) -> DataFrame:
-    """The interpolated ``q`` quantile of the non-NULL amounts."""
-    return typed.agg(F.percentile(F.col(col).cast("double"), F.lit(q)).alias("threshold"))
+    """The interpolated ``q`` quantile of the non-NULL amounts (NULL when there are none)."""
+    spark = typed.sparkSession
+    got = exact_quantiles(typed, col, (q,))
+    one = spark.createDataFrame([(1,)], "_one int")
+    return one.join(got.withColumn("_one", F.lit(1)), "_one", "left").select(F.col("value").alias("threshold"))
 
 
 def histogram(typed: DataFrame, col: str = "sales", bins: int = 50) -> DataFrame:
@@ -254,15 +267,17 @@ def density_curve(typed: DataFrame, col: str = "sales", points: int = 200, bins:
 def box_stats(typed: DataFrame, by: str = "segment", col: str = "sales") -> DataFrame:
     """Quartiles, whiskers (furthest values within 1.5 IQR) and outlier count per group.
 
-    Quartiles come from a grouped exact ``percentile``; the fences are joined
-    back to the rows (one small row per group) and the whiskers and outliers
-    are one more grouped aggregate.
+    Exact quartiles come from distributed selection (no group's values are
+    gathered in one task); the fences, one small row per group, are joined
+    back to the rows and the whiskers and outliers are one more grouped
+    aggregate.
     """
     v = typed.select(F.col(by).alias("_g"), F.col(col).cast("double").alias("v")).where(
         F.col("_g").isNotNull() & F.col("v").isNotNull()
     )
-    q = v.groupBy("_g").agg(F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")).select(
-        "_g", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")
+    qs = exact_quantiles(v, "v", QUARTILES, group_col="_g")
+    q = qs.groupBy("_g").agg(
+        *[F.max(F.when(F.col("q") == p, F.col("value"))).alias(name) for p, name in zip(QUARTILES, ("q1", "median", "q3"))]
     ).withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     )
