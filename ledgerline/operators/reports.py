@@ -247,6 +247,11 @@ def rolling_28d_revenue(fact: DataFrame, window_days: int = 28) -> DataFrame:
     )
 
 
+def ordered_report(df: DataFrame, *cols: str) -> DataFrame:
+    """Rows in ascending order of ``cols`` with NULLs last, for reading reports in date order."""
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in cols])
+
+
 def _typed_group_sum(typed: DataFrame, col: str) -> DataFrame:
     return (
         typed.where(F.col(col).isNotNull())

@@ -56,6 +56,13 @@ def load_raw_sales(wh: Warehouse, order_lines: DataFrame) -> int:
     return wh.row_count("raw_sales")
 
 
+def land_export(wh: Warehouse, order_lines: DataFrame, table: str = "landing_sales") -> int:
+    """Recreate the typed landing table and fill it with every export row, typed."""
+    wh.create_landing_table(table)
+    cleaning.typed_rows(order_lines).write.insertInto(wh.name(table), overwrite=True)
+    return wh.row_count(table)
+
+
 def refresh_warehouse(wh: Warehouse) -> DataFrame:
     """Rebuild the five derived tables from ``raw_sales`` in dependency order."""
     raw = wh.read("raw_sales")

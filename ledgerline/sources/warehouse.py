@@ -16,25 +16,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.session import checkpoint_root
 
-# Typed 18-column landing table of the export, as declared by the order system.
+# Typed 18-column landing table of the export.  Text columns are STRING:
+# declared widths such as VARCHAR(200) would make Spark reject the long product
+# names the export contains.
 LANDING_TABLE_DDL = """
-    row_id INT,
-    order_id VARCHAR(50),
+    row_id BIGINT,
+    order_id STRING,
     order_date DATE,
     ship_date DATE,
-    ship_mode VARCHAR(50),
-    customer_id VARCHAR(50),
-    customer_name VARCHAR(100),
-    segment VARCHAR(50),
-    country VARCHAR(50),
-    city VARCHAR(100),
-    state VARCHAR(50),
-    postal_code INT,
-    region VARCHAR(50),
-    product_id VARCHAR(50),
-    category VARCHAR(50),
-    sub_category VARCHAR(50),
-    product_name VARCHAR(200),
+    ship_mode STRING,
+    customer_id STRING,
+    customer_name STRING,
+    segment STRING,
+    country STRING,
+    city STRING,
+    state STRING,
+    postal_code BIGINT,
+    region STRING,
+    product_id STRING,
+    category STRING,
+    sub_category STRING,
+    product_name STRING,
     sales DECIMAL(18,4)
 """
 
