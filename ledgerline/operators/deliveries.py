@@ -40,13 +40,26 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def copy_headers(lines: DataFrame) -> DataFrame:
-    """One row per copy with its header names (empty when line 1 is absent)."""
+    """One row per copy: its header names (empty when line 1 is absent), whether
+    the required names are present, and ``positions``, the 1-based position of
+    every export column in the header (0 when absent), in export order.
+
+    Positions are computed once per copy, so each data line only indexes its
+    fields; this keeps the per-line code small enough for the JIT compiler.
+    """
     d = distinct_lines(lines)
     copies = d.select(*COPY).distinct()
     heads = d.where(F.col("line_no") == 1).select(*COPY, split_csv_line(strip_line_end(F.col("line"))).alias("header"))
-    return copies.join(heads, list(COPY), "left").select(
+    h = copies.join(heads, list(COPY), "left").select(
         *COPY, F.coalesce(F.col("header"), F.array().cast("array<string>")).alias("header")
     )
+    return h.select(
+        *COPY,
+        "header",
+        _required_ok(F.col("header")).alias("header_ok"),
+        F.transform(F.array(*[F.lit(n) for n in EXPORT_NAMES]), lambda n: F.array_position(F.col("header"), n).cast("int"))
+        .alias("positions"),
+    )
 
 
 def _required_ok(header: Column) -> Column:
@@ -57,25 +70,28 @@ def _required_ok(header: Column) -> Column:
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with their fields, header, and the export fields as text.
+    """Data lines with ``header_ok``, ``count_ok`` and the export fields as text.
 
-    Adds ``header_ok`` (all required names present) and ``count_ok`` (as many
-    fields as header names), and one text column per export field: the field
-    under that header name, NULL when the column is absent or the field empty.
+    ``header_ok`` says the copy's header has all required names, ``count_ok``
+    that the line has as many fields as the header has names.  Each export
+    field is the line's field under that header name, NULL when the column is
+    absent or the field empty.
     """
     d = distinct_lines(lines).where(F.col("line_no") > 1)
     data = d.select(*LINE, split_csv_line(strip_line_end(F.col("line"))).alias("fields"))
     j = data.join(copy_headers(lines), list(COPY))
-    cols = []
-    for name, field in EXPORT_COLUMNS:
-        pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
-        value = F.when(pos > 0, F.try_element_at(F.col("fields"), F.greatest(pos, F.lit(1))))
-        cols.append(F.when(value != "", value).alias(field))
+    values = F.transform(
+        F.col("positions"),
+        lambda p: F.when(p > 0, F.nullif(F.try_element_at(F.col("fields"), F.greatest(p, F.lit(1))), F.lit(""))),
+    )
     return j.select(
         *LINE,
-        _required_ok(F.col("header")).alias("header_ok"),
+        "header_ok",
         (F.size("fields") == F.size("header")).alias("count_ok"),
-        *cols,
+        values.alias("_values"),
+    ).select(
+        *LINE, "header_ok", "count_ok",
+        *[F.col("_values")[i].alias(field) for i, (_, field) in enumerate(EXPORT_COLUMNS)],
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import deliveries, star
 from ledgerline.plans.batch import clean_lines
+from ledgerline.session import checkpoint_root
 from ledgerline.sources.files import read_delivery_lines
 
 
@@ -39,8 +40,15 @@ def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily KPIs after the deliveries, recomputing only the days whose lines changed."""
-    raw = clean_lines(spark, data_dir)
+    """Daily KPIs after the deliveries, recomputing only the days whose lines changed.
+
+    The clean lines feed three branches (old KPIs, the merge, the changed
+    days); they are computed once and cut from their lineage with a reliable
+    checkpoint in the shared checkpoint folder, as the stored raw_sales table
+    would be in the warehouse job.
+    """
+    checkpoint_root(spark)
+    raw = clean_lines(spark, data_dir).checkpoint(eager=True)
     lines = read_delivery_lines(spark, data_dir)
     old_kpi = star.kpi_daily(star.fact_lines(raw))
     new_fact = star.fact_lines(deliveries.upsert_deliveries(raw, lines))

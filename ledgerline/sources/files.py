@@ -24,14 +24,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the session's task slots.
+
+    A large export stored as one Parquet row group is read by one task, and
+    every parse and partial aggregate after it would run on one core.  Rows
+    are hash-distributed on ``keys`` (deterministic, so a retried task sees
+    the same rows).  Scans that already have enough splits, as any sizeable
+    data set has, are returned as they are, without a shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots, *keys)
+    return df
+
+
 def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bulk order-line export: row_id plus 17 text columns, as exported."""
-    return read_table(spark, data_dir, "order_lines")
+    return spread(read_table(spark, data_dir, "order_lines"), "row_id")
 
 
 def read_delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered CSV files, one row per text line."""
-    return read_table(spark, data_dir, "delivery_lines")
+    return spread(read_table(spark, data_dir, "delivery_lines"), "file_name", "received_at", "line_no")
 
 
 def read_forecast_runs(spark: SparkSession, data_dir: str) -> DataFrame:

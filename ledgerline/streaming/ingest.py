@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.parsing import month_start
 from ledgerline.operators import deliveries
 from ledgerline.sources.warehouse import Warehouse
 
@@ -90,10 +91,10 @@ def apply_kpi_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Add one micro-batch of valid first-copy lines to the running daily totals.
 
     Each batch's per-order contribution is stored in a table partitioned by
-    (order_date, batch_id); a replayed batch overwrites its own partitions,
-    so nothing is counted twice.  The daily totals of the days the batch
-    touched are then re-derived from the contributions of those days only
-    (partition pruning on the day), so late lines update their old day.
+    (order month, batch id); a replayed batch overwrites its own partitions,
+    so nothing is counted twice.  The daily totals of the months the batch
+    touched are then re-derived from those months' contributions only
+    (partition pruning), so late lines update their old day in place.
     """
     batch = batch.cache()
     try:
@@ -103,21 +104,24 @@ def apply_kpi_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
         valid = deliveries.valid_lines(batch.join(copies, list(deliveries.COPY), "left_semi"))
         contrib = valid.groupBy("order_date", "order_id").agg(
             F.count(F.lit(1)).cast("bigint").alias("lines"), F.sum("sales").cast("decimal(28,4)").alias("revenue")
-        ).select("order_id", "lines", "revenue", "order_date", F.lit(batch_id).cast("bigint").alias("batch_id"))
-        wh.overwrite_partitions(contrib, KPI_CONTRIB_TABLE, ("order_date", "batch_id"))
-        days = contrib.select("order_date").distinct()
+        ).select(
+            "order_id", "order_date", "lines", "revenue",
+            month_start("order_date").alias("order_month"), F.lit(batch_id).cast("bigint").alias("batch_id"),
+        )
+        wh.overwrite_partitions(contrib, KPI_CONTRIB_TABLE, ("order_month", "batch_id"))
+        months = contrib.select("order_month").distinct()
         per_day = (
             wh.read(KPI_CONTRIB_TABLE)
-            .join(days, "order_date", "left_semi")
-            .groupBy("order_date")
+            .join(months, "order_month", "left_semi")
+            .groupBy("order_month", "order_date")
             .agg(
                 F.sum("lines").cast("bigint").alias("lines"),
                 F.count_distinct("order_id").cast("bigint").alias("orders"),
                 F.sum("revenue").cast("decimal(28,4)").alias("revenue"),
             )
-            .select("lines", "orders", "revenue", "order_date")
+            .select("order_date", "lines", "orders", "revenue", "order_month")
         )
-        wh.overwrite_partitions(per_day, KPI_TABLE, "order_date")
+        wh.overwrite_partitions(per_day, KPI_TABLE, "order_month")
         wh.overwrite_partitions(copies.withColumn("batch_id", F.lit(batch_id).cast("bigint")), KPI_FILES_TABLE, "batch_id")
     finally:
         batch.unpersist()
