@@ -133,16 +133,30 @@ def load_guard_counts(kept: DataFrame) -> tuple[int, int]:
     return int(row["n"]), int(row["neg"])
 
 
-def clean_orders(order_lines: DataFrame, check: bool = True) -> DataFrame:
+def clean_orders(order_lines: DataFrame, check: str | bool = True) -> DataFrame:
     """The clean lines (``raw_sales``) of an order-line export.
 
-    With ``check`` the guards run first: a missing required column, a kept
-    negative amount or an empty result raise ``LoadError``.  The returned
-    DataFrame is lazy; writing it is the caller's choice.
+    ``check`` decides how the guards run:
+
+    * ``True`` (eager): before returning, one aggregate counts kept rows and
+      kept negative amounts, and ``LoadError`` is raised for a negative
+      amount (with the count) or an empty result.  Loads use this, so a
+      refused load never starts writing.
+    * ``"lazy"``: no extra pass; a kept row with a negative amount makes the
+      query fail when it runs (``raise_error`` inside the plan).  Reports
+      that read the clean lines use this and scan the export once.
+    * ``False``: no guard.
+
+    A missing required column always raises at once.
     """
     require_columns(order_lines)
     kept = drop_incomplete(parsed_fields(order_lines))
-    if check:
+    if check == "lazy":
+        kept = kept.where(
+            F.when(F.col("_negative"), F.raise_error(F.lit("Found rows with negative Sales; aborting load")))
+            .otherwise(F.lit(True))
+        )
+    elif check:
         n, neg = load_guard_counts(kept)
         if neg > 0:
             raise LoadError(f"Found {neg} rows with negative Sales")

@@ -2,8 +2,7 @@
 
 Each function reads the order system's tables from ``data_dir`` (one
 Parquet dataset per table) and composes the operators; nothing is collected
-to the driver except the load guard's two counts and a few scalars where an
-operator needs them.  The shared stages are:
+to the driver except a few scalars where an operator needs them.  The shared stages are:
 
 * ``clean_lines``: the merged clean lines (the ``raw_sales`` table);
 * ``fact``: one row per order and product (``fact_sales`` without its id);
@@ -21,7 +20,8 @@ from ledgerline.sources.files import read_order_lines
 
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_orders(read_order_lines(spark, data_dir))
+    """Clean lines for reading: guards run inside the query's own pass."""
+    return cleaning.clean_orders(read_order_lines(spark, data_dir), check="lazy")
 
 
 def fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +43,12 @@ def cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Load and landing ---------------------------------------------------------
 
 def load_raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean lines of the export: parsed, complete, checked and merged per order line."""
-    return clean_lines(spark, data_dir)
+    """Clean lines of the export: parsed, complete, checked and merged per order line.
+
+    The guards run first, as a load's do: a missing required column, a kept
+    negative amount or an empty result raise before any row is returned.
+    """
+    return cleaning.clean_orders(read_order_lines(spark, data_dir), check=True)
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import cleaning, deliveries, forecast, forecast_runs, quality, star
-from ledgerline.schemas import FORECAST_SCHEMA
+from ledgerline.functions.parsing import month_start
+from ledgerline.schemas import FORECAST_SCHEMA, KEY, RAW_SALES_COLUMNS
 from ledgerline.session import fresh_dir
 from ledgerline.sources.files import read_delivery_lines, read_domain_values, read_forecast_runs, read_order_lines
 from ledgerline.sources.warehouse import Warehouse
@@ -49,10 +50,32 @@ class PipelineError(RuntimeError):
     """A stage refused to continue."""
 
 
+RAW_PARTITION = "order_month"
+
+
+def stored_raw_rows(df: DataFrame) -> DataFrame:
+    """Clean lines in the stored layout: the 17 columns plus the order month they are partitioned by.
+
+    The ``rebalance`` hint lets adaptive execution cut the rows into
+    evenly sized write tasks per month, so a month is neither one huge task
+    nor thousands of tiny files.
+    """
+    return df.select(*RAW_SALES_COLUMNS, month_start("order_date").alias(RAW_PARTITION)).hint("rebalance", RAW_PARTITION)
+
+
+def read_raw_sales(wh: Warehouse) -> DataFrame:
+    """The stored clean lines with the 17 raw_sales columns."""
+    return wh.read("raw_sales").select(*RAW_SALES_COLUMNS)
+
+
 def load_raw_sales(wh: Warehouse, order_lines: DataFrame) -> int:
-    """Clean the export and replace ``raw_sales``; raises before writing on bad input."""
+    """Clean the export and replace ``raw_sales``; raises before writing on bad input.
+
+    The table is partitioned by order month, so later merges of delivered
+    files rewrite only the months they touch.
+    """
     clean = cleaning.clean_orders(order_lines)
-    wh.replace(clean, "raw_sales")
+    wh.replace(stored_raw_rows(clean), "raw_sales", partition_by=[RAW_PARTITION])
     return wh.row_count("raw_sales")
 
 
@@ -65,7 +88,7 @@ def land_export(wh: Warehouse, order_lines: DataFrame, table: str = "landing_sal
 
 def refresh_warehouse(wh: Warehouse) -> DataFrame:
     """Rebuild the five derived tables from ``raw_sales`` in dependency order."""
-    raw = wh.read("raw_sales")
+    raw = read_raw_sales(wh)
     wh.replace(star.dim_customer(raw), "dim_customer")
     wh.replace(star.dim_product(raw), "dim_product")
     wh.replace(star.fact_sales(raw), "fact_sales")
@@ -98,7 +121,7 @@ def publish_report_view(wh: Warehouse) -> None:
 def run_checks(wh: Warehouse, allowed: DataFrame, strict: bool = False) -> DataFrame:
     """The quality report over the stored tables, stored as ``quality_report``."""
     report = quality.quality_report(
-        wh.read("raw_sales"), wh.read("kpi_daily"), wh.read("cohort_analysis"), wh.read("dim_customer"),
+        read_raw_sales(wh), wh.read("kpi_daily"), wh.read("cohort_analysis"), wh.read("dim_customer"),
         wh.read("forecast_revenue"), allowed, strict=False,
     )
     wh.replace(report, "quality_report")
@@ -147,20 +170,19 @@ def apply_deliveries(wh: Warehouse, lines: DataFrame) -> DataFrame:
     todo = first.join(done, "file_name", "left_anti") if done is not None else first
     todo = todo.cache()
     if todo.isEmpty():
-        return wh.read("raw_sales")
+        return read_raw_sales(wh)
     mine = lines.join(todo, list(deliveries.COPY), "left_semi")
     wh.overwrite_partitions(deliveries.quarantine_delivery_lines(mine), "delivery_quarantine", ("file_name", "received_at"))
-    raw = wh.read("raw_sales")
-    wh.replace(deliveries.upsert_change_log(raw, mine), "delivery_changes")
-    wh.replace(deliveries.upsert_deliveries(raw, mine), "raw_sales")
+    wh.replace(deliveries.upsert_change_log(read_raw_sales(wh), mine), "delivery_changes")
+    wh.upsert(stored_raw_rows(deliveries.delivered_pairs(mine)), "raw_sales", KEY)
     wh.append(todo, "delivery_files")
-    return wh.read("raw_sales")
+    return read_raw_sales(wh)
 
 
 def refresh_kpi_after_deliveries(wh: Warehouse, raw_before: DataFrame, lines: DataFrame) -> DataFrame:
     """Rewrite only the changed days of a day-partitioned ``kpi_daily`` table."""
     days = deliveries.changed_days(raw_before, lines).cache()
-    new_fact = star.fact_lines(wh.read("raw_sales"))
+    new_fact = star.fact_lines(read_raw_sales(wh))
     fresh = star.kpi_daily(new_fact.join(days, "order_date", "left_semi"))
     cols = [c for c in fresh.columns if c != "order_date"] + ["order_date"]
     wh.overwrite_partitions(fresh.select(*cols), "kpi_daily_by_day", "order_date")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans.pipeline import _fresh_warehouse, load_raw_sales
+from ledgerline.plans.pipeline import _fresh_warehouse, load_raw_sales, read_raw_sales
 from ledgerline.session import fresh_dir
 from ledgerline.sources.files import read_order_lines
 from ledgerline.streaming import ingest
@@ -19,7 +19,7 @@ def stream_ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = ingest.read_delivery_stream(spark, data_dir, DELIVERY_FILE_GLOB)
     q = ingest.ingest_deliveries(wh, stream, fresh_dir(spark, "stream-ingest-progress"))
     q.awaitTermination()
-    return wh.read("raw_sales")
+    return read_raw_sales(wh)
 
 
 def stream_kpi_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.session import checkpoint_root
 
@@ -105,6 +106,43 @@ class Warehouse:
         finally:
             session.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
+    def partition_columns(self, table: str) -> list[str]:
+        return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{table}") if c.isPartition]
+
+    def upsert(self, new_rows: DataFrame, table: str, keys: Sequence[str]) -> None:
+        """Replace the rows of ``table`` whose key is in ``new_rows``; insert the others.
+
+        For a table partitioned on one column, only partitions that hold an
+        old or a new version of a touched key are rewritten (dynamic
+        partition overwrite), and partitions left without rows are dropped;
+        the rest of the table is not read beyond its key and partition
+        columns.  An unpartitioned table is rewritten whole.
+        """
+        current = self.read(table)
+        cols = current.columns
+        incoming = new_rows.select(*cols)
+        touched_keys = incoming.select(*keys)
+        parts = self.partition_columns(table)
+        if not parts:
+            merged = current.join(touched_keys, list(keys), "left_anti").unionByName(incoming)
+            self.replace(merged, table)
+            return
+        p = parts[0]
+        old_parts = current.select(*keys, p).join(touched_keys, list(keys), "left_semi").select(p)
+        touched = old_parts.unionByName(incoming.select(p)).distinct()
+        kept = current.join(F.broadcast(touched), p, "left_semi").join(touched_keys, list(keys), "left_anti")
+        # The new contents of the touched partitions, cut from the table they
+        # were computed from with a reliable checkpoint in the shared folder.
+        checkpoint_root(self.spark)
+        out = kept.unionByName(incoming).select(*cols).checkpoint(eager=True)
+        # Partition values are bounded by the partition count; the driver
+        # keeps them to drop touched partitions that end up empty.
+        touched_values = {str(r[p]) for r in touched.collect()}
+        filled = {str(r[p]) for r in out.select(p).distinct().collect()}
+        self.overwrite_partitions(out, table, p)
+        for v in sorted(touched_values - filled):
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({p} = '{v}')")
+
     def append(self, df: DataFrame, table: str) -> None:
         if not self.exists(table):
             df.write.mode("overwrite").format("parquet").saveAsTable(self.name(table))

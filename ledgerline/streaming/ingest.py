@@ -12,7 +12,9 @@ loses nor re-applies a file:
 * batch outputs are written per batch id with dynamic partition overwrite,
   so replaying a batch rewrites the same partitions with the same rows;
 * the merge into ``raw_sales`` replaces pairs by value, so applying the same
-  copies to a table that already holds them leaves it unchanged.
+  copies to a table that already holds them leaves it unchanged; when the
+  table is partitioned by order month, only the months holding an old or a
+  new version of a delivered pair are rewritten.
 
 There is no watermark: lines are never dropped for lateness.  State is kept
 in tables rather than in the stream's state store because it is keyed by
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.parsing import month_start
 from ledgerline.operators import deliveries
+from ledgerline.schemas import KEY, RAW_SALES_COLUMNS
 from ledgerline.sources.warehouse import Warehouse
 
 DELIVERY_SCHEMA = "file_name string, received_at timestamp, line_no bigint, line string"
@@ -71,8 +74,13 @@ def apply_delivery_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None
         lines = batch.join(copies, list(deliveries.COPY), "left_semi")
         rejected = deliveries.quarantine_delivery_lines(lines).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         wh.overwrite_partitions(rejected, QUARANTINE_TABLE, "batch_id")
-        merged = deliveries.upsert_deliveries(wh.read("raw_sales"), lines)
-        wh.replace(merged, "raw_sales")
+        delivered = deliveries.delivered_pairs(lines).select(
+            *RAW_SALES_COLUMNS, month_start("order_date").alias("order_month")
+        )
+        if "order_month" in wh.read("raw_sales").columns:
+            wh.upsert(delivered, "raw_sales", KEY)
+        else:
+            wh.upsert(delivered.drop("order_month"), "raw_sales", KEY)
         wh.overwrite_partitions(copies.withColumn("batch_id", F.lit(batch_id).cast("bigint")), APPLIED_TABLE, "batch_id")
     finally:
         batch.unpersist()

@@ -128,3 +128,11 @@ def test_duplicate_profiles_treat_missing_keys_as_one(golden):
     assert profiling.duplicate_row_count(extra).first()["duplicates"] == 1
     dup = profiling.duplicate_key_rows(extra)
     assert sorted(r["row_id"] for r in dup.collect()) == [1, 2, 10, 10]
+
+
+def test_lazy_guard_fails_when_the_query_runs(golden):
+    bad = golden.withColumn("sales", F.when(F.col("row_id") == 2, F.lit("-1")).otherwise(F.col("sales")))
+    lazy = cleaning.clean_orders(bad, check="lazy")
+    with pytest.raises(Exception, match="negative Sales"):
+        lazy.collect()
+    assert cleaning.clean_orders(golden, check="lazy").count() == 6

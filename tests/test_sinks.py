@@ -53,3 +53,23 @@ def test_jdbc_replace_and_refresh_with_embedded_derby(spark, scratch_dir):
     assert read_jdbc(spark, url, "RAW_SALES", DERBY).count() == 10
     parted = read_jdbc(spark, url, "RAW_SALES", DERBY, "sales", 0, 1000, 3)
     assert parted.count() == 10
+
+
+def test_partitioned_upsert_rewrites_only_touched_months_and_drops_emptied_ones(spark, scratch_dir):
+    wh = Warehouse(spark, f"u_{uuid.uuid4().hex[:8]}", os.path.join(scratch_dir, "wh"))
+    schema = "order_id string, product_id string, order_date date, sales double, order_month date"
+    rows = [("O1", "P1", "2024-01-05", 1.0), ("O2", "P1", "2024-02-05", 2.0), ("O3", "P1", "2024-03-05", 3.0)]
+
+    def frame(rs):
+        df = spark.createDataFrame([(a, b, c, d) for a, b, c, d in rs], "order_id string, product_id string, d string, sales double")
+        return df.select("order_id", "product_id", F.to_date("d").alias("order_date"), "sales",
+                         F.trunc(F.to_date("d"), "month").alias("order_month"))
+
+    wh.replace(frame(rows), "t", partition_by=["order_month"])
+    # O1 moves from January to March; O4 is new in April; February is untouched.
+    wh.upsert(frame([("O1", "P1", "2024-03-09", 10.0), ("O4", "P1", "2024-04-01", 4.0)]), "t", ["order_id", "product_id"])
+    got = sorted((r["order_id"], str(r["order_date"]), r["sales"]) for r in wh.read("t").collect())
+    assert got == [("O1", "2024-03-09", 10.0), ("O2", "2024-02-05", 2.0), ("O3", "2024-03-05", 3.0), ("O4", "2024-04-01", 4.0)]
+    parts = sorted(r[0] for r in spark.sql(f"SHOW PARTITIONS {wh.name('t')}").collect())
+    assert parts == ["order_month=2024-02-01", "order_month=2024-03-01", "order_month=2024-04-01"]
+    assert wh.read("t").schema.simpleString().startswith("struct<order_id:string") and schema

@@ -50,7 +50,7 @@ def test_stream_ingest_equals_batch_upsert(spark, scratch_dir, pieces, stop_afte
     os.makedirs(landing)
     wh = _warehouse(spark, scratch_dir)
     raw = cleaning.clean_orders(read_order_lines(spark, d))
-    wh.replace(raw, "raw_sales")
+    pipeline.load_raw_sales(wh, read_order_lines(spark, d))  # stored partitioned by order month
     progress = os.path.join(scratch_dir, "progress")
     if stop_after:
         # The first run sees only the first files and stops; more files land,
@@ -66,7 +66,7 @@ def test_stream_ingest_equals_batch_upsert(spark, scratch_dir, pieces, stop_afte
         stream = ingest.read_delivery_stream(spark, landing, "*.parquet")
         ingest.ingest_deliveries(wh, stream, progress).awaitTermination()
     expected = deliveries.upsert_deliveries(raw, lines)
-    assert _table(wh.read("raw_sales")) == _table(expected)
+    assert _table(pipeline.read_raw_sales(wh)) == _table(expected)
     applied = wh.read("delivery_files").select("file_name").distinct().count()
     assert applied == lines.select("file_name").distinct().count()
 
