@@ -196,6 +196,23 @@ def late_line_report(lines: DataFrame, max_lag: int = MAX_LAG_DAYS) -> DataFrame
     return out.where(F.col("days_late") > max_lag)
 
 
+def delivery_lag_profile(lines: DataFrame, max_lag: int = MAX_LAG_DAYS) -> DataFrame:
+    """Per copy: valid lines and the spread of days between order date and arrival (UTC).
+
+    ``late_lines`` counts lines more than ``max_lag`` days old on arrival, so
+    a rise shows files carrying ever older orders.
+    """
+    v = valid_lines(lines)
+    lag = F.datediff(utc_date(F.col("received_at")), F.col("order_date"))
+    return v.groupBy(*COPY).agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.min(lag).cast("int").alias("min_lag_days"),
+        F.avg(lag).cast("double").alias("avg_lag_days"),
+        F.max(lag).cast("int").alias("max_lag_days"),
+        F.count_if(lag > max_lag).cast("bigint").alias("late_lines"),
+    )
+
+
 def applied_copies(lines: DataFrame) -> DataFrame:
     """The copies a merge applies: the first arrival of each file name."""
     return copy_arrivals(lines).where(~F.col("resent")).select(*COPY)

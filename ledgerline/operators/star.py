@@ -134,6 +134,30 @@ def cohort_analysis(fact: DataFrame) -> DataFrame:
     ).select("cohort_month", "order_month", "customers", "retained_customers")
 
 
+def cohort_revenue(fact: DataFrame) -> DataFrame:
+    """Revenue per (cohort month, activity month): the money view of retention.
+
+    Revenue is first summed per customer and month (partially aggregated, so
+    a hot customer sends one row per month and split); each customer's
+    cohort is the smallest of their months, found by a window over those
+    months only.
+    """
+    per = (
+        fact.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", month_start("order_date").alias("order_month"))
+        .agg(F.sum("sales").alias("revenue"))
+    )
+    tagged = per.withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("customer_id")))
+    g = tagged.groupBy("cohort_month", "order_month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("customers"),
+        F.sum("revenue").cast("decimal(28,4)").alias("revenue"),
+    )
+    return g.select(
+        "cohort_month", "order_month", "customers", "revenue",
+        (F.col("revenue").cast("double") / F.col("customers")).alias("revenue_per_customer"),
+    )
+
+
 def order_periods(fact: DataFrame) -> DataFrame:
     """Fact rows tagged with their customer's cohort; NULL customers drop out."""
     return fact.join(first_purchase(fact), "customer_id", "inner").select(

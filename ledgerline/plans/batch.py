@@ -85,6 +85,11 @@ def cohort_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Business reports -------------------------------------------------------------
 
+def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and revenue per first-purchase month and activity month."""
+    return star.cohort_revenue(fact(spark, data_dir))
+
+
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.customer_summary(fact(spark, data_dir))
 

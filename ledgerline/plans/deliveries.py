@@ -30,6 +30,11 @@ def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.late_line_report(read_delivery_lines(spark, data_dir))
 
 
+def delivery_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file copy, how old the orders it carries were on arrival."""
+    return deliveries.delivery_lag_profile(read_delivery_lines(spark, data_dir))
+
+
 def upsert_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """raw_sales after merging every first-arrived delivered file into the clean lines."""
     return deliveries.upsert_deliveries(clean_lines(spark, data_dir), read_delivery_lines(spark, data_dir))

@@ -169,3 +169,15 @@ def test_upsert_matches_replaying_copies(spark, scale):
     log = deliveries.upsert_change_log(raw, lines).collect()
     inserts = {(r["order_id"], r["product_id"]) for r in log if r["change"] == "insert"}
     assert inserts == set(expected) - set(before)
+
+
+def test_lag_profile_agrees_with_late_lines(spark):
+    lines = read_delivery_lines(spark, data_dir("sf0.01"))
+    prof = {(r["file_name"], r["received_at"]): r for r in deliveries.delivery_lag_profile(lines).collect()}
+    late = deliveries.late_line_report(lines).groupBy("file_name", "received_at").count().collect()
+    for r in late:
+        assert prof[(r["file_name"], r["received_at"])]["late_lines"] == r["count"]
+    valid = deliveries.valid_lines(lines).groupBy("file_name", "received_at").count().collect()
+    for r in valid:
+        p = prof[(r["file_name"], r["received_at"])]
+        assert p["lines"] == r["count"] and p["min_lag_days"] <= p["avg_lag_days"] <= p["max_lag_days"]
