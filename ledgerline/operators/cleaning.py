@@ -37,7 +37,6 @@ from ledgerline.schemas import (
     RAW_SALES_COLUMNS,
     REQUIRED_FIELDS,
     REQUIRED_NAMES,
-    TEXT_FIELDS,
 )
 
 
@@ -201,5 +200,4 @@ __all__ = [
     "parsed_fields",
     "require_columns",
     "typed_rows",
-    "TEXT_FIELDS",
 ]

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import cleaning, deliveries, forecast, forecast_runs, quality, star
 from ledgerline.functions.parsing import month_start
-from ledgerline.schemas import FORECAST_SCHEMA, KEY, RAW_SALES_COLUMNS
-from ledgerline.session import fresh_dir
+from ledgerline.schemas import FORECAST_SCHEMA, KEY, KPI_COLUMNS, RAW_SALES_COLUMNS
+from ledgerline.session import checkpoint_root, fresh_dir
 from ledgerline.sources.files import read_delivery_lines, read_domain_values, read_forecast_runs, read_order_lines
 from ledgerline.sources.warehouse import Warehouse
 
@@ -93,7 +93,7 @@ def refresh_warehouse(wh: Warehouse) -> DataFrame:
     wh.replace(star.dim_product(raw), "dim_product")
     wh.replace(star.fact_sales(raw), "fact_sales")
     fact = wh.read("fact_sales")
-    wh.replace(star.kpi_daily(fact), "kpi_daily")
+    wh.replace(stored_kpi_rows(star.kpi_daily(fact)), "kpi_daily", partition_by=[RAW_PARTITION])
     wh.replace(star.cohort_analysis(fact), "cohort_analysis")
     return table_counts(wh, DERIVED_TABLES, "table_name")
 
@@ -106,7 +106,7 @@ def seed_forecast(wh: Warehouse, runs: DataFrame) -> None:
 
 def refresh_forecast(wh: Warehouse, horizon: int = forecast.HORIZON) -> bool:
     """Refit and swap the forecast rows; False (old forecast kept) without a usable series."""
-    series = forecast.prepare_series(wh.read("kpi_daily"))
+    series = forecast.prepare_series(read_kpi_daily(wh))
     if series.limit(2).count() < 2:
         return False
     predicted = forecast.predict(forecast.fit_forecast(series), horizon)
@@ -121,7 +121,7 @@ def publish_report_view(wh: Warehouse) -> None:
 def run_checks(wh: Warehouse, allowed: DataFrame, strict: bool = False) -> DataFrame:
     """The quality report over the stored tables, stored as ``quality_report``."""
     report = quality.quality_report(
-        read_raw_sales(wh), wh.read("kpi_daily"), wh.read("cohort_analysis"), wh.read("dim_customer"),
+        read_raw_sales(wh), read_kpi_daily(wh), wh.read("cohort_analysis"), wh.read("dim_customer"),
         wh.read("forecast_revenue"), allowed, strict=False,
     )
     wh.replace(report, "quality_report")
@@ -157,13 +157,15 @@ def daily_refresh(wh: Warehouse, order_lines: DataFrame, runs: DataFrame, allowe
     return table_counts(wh, ("raw_sales", *DERIVED_TABLES, "forecast_revenue", REPORT_VIEW))
 
 
-def apply_deliveries(wh: Warehouse, lines: DataFrame) -> DataFrame:
+def apply_deliveries(wh: Warehouse, lines: DataFrame, refresh_kpi: bool = False) -> DataFrame:
     """Merge delivered files into ``raw_sales`` in place, once per file name.
 
     Copies whose file name is already recorded in ``delivery_files`` are
     skipped; rejected lines go to ``delivery_quarantine`` (one partition per
     copy, so a rerun rewrites rather than repeats them); the change log of
-    this run goes to ``delivery_changes``.  Rerunning applies nothing new.
+    this run goes to ``delivery_changes``.  With ``refresh_kpi`` the stored
+    ``kpi_daily`` is then updated for the changed days only.  Rerunning
+    applies nothing new.
     """
     done = wh.read("delivery_files").select("file_name") if wh.exists("delivery_files") else None
     first = deliveries.applied_copies(lines)
@@ -173,25 +175,47 @@ def apply_deliveries(wh: Warehouse, lines: DataFrame) -> DataFrame:
         return read_raw_sales(wh)
     mine = lines.join(todo, list(deliveries.COPY), "left_semi")
     wh.overwrite_partitions(deliveries.quarantine_delivery_lines(mine), "delivery_quarantine", ("file_name", "received_at"))
-    wh.replace(deliveries.upsert_change_log(read_raw_sales(wh), mine), "delivery_changes")
+    before = read_raw_sales(wh)
+    wh.replace(deliveries.upsert_change_log(before, mine), "delivery_changes")
+    days = None
+    if refresh_kpi:
+        checkpoint_root(wh.spark)
+        days = deliveries.changed_days(before, mine).checkpoint(eager=True)
     wh.upsert(stored_raw_rows(deliveries.delivered_pairs(mine)), "raw_sales", KEY)
+    if days is not None:
+        refresh_kpi_days(wh, days)
     wh.append(todo, "delivery_files")
     return read_raw_sales(wh)
 
 
-def refresh_kpi_after_deliveries(wh: Warehouse, raw_before: DataFrame, lines: DataFrame) -> DataFrame:
-    """Rewrite only the changed days of a day-partitioned ``kpi_daily`` table."""
-    days = deliveries.changed_days(raw_before, lines).cache()
-    new_fact = star.fact_lines(read_raw_sales(wh))
-    fresh = star.kpi_daily(new_fact.join(days, "order_date", "left_semi"))
-    cols = [c for c in fresh.columns if c != "order_date"] + ["order_date"]
-    wh.overwrite_partitions(fresh.select(*cols), "kpi_daily_by_day", "order_date")
-    gone = days.join(fresh.select("order_date"), "order_date", "left_anti").collect()
-    for r in gone:
-        wh.spark.sql(
-            f"ALTER TABLE {wh.name('kpi_daily_by_day')} DROP IF EXISTS PARTITION (order_date = DATE'{r['order_date']}')"
-        )
-    return wh.read("kpi_daily_by_day")
+def refresh_kpi_days(wh: Warehouse, days: DataFrame) -> DataFrame:
+    """Bring the stored ``kpi_daily`` up to date for the order dates in ``days``.
+
+    ``days`` is calendar-sized (one row per changed order date).  Facts of
+    those days are read from the months of ``raw_sales`` that hold them
+    (partition pruning), re-aggregated, and written with the untouched days
+    of the same months over those months' partitions; a day that lost all its
+    lines disappears.  The result equals a full rebuild.
+    """
+    days = days.select("order_date").where(F.col("order_date").isNotNull()).distinct()
+    months = sorted({str(r[0]) for r in days.select(month_start("order_date")).distinct().collect()})
+    if not months:
+        return read_kpi_daily(wh)
+    in_months = F.col(RAW_PARTITION).isin([F.lit(m).cast("date") for m in months])
+    facts = star.fact_lines(wh.read("raw_sales").where(in_months).select(*RAW_SALES_COLUMNS))
+    fresh = star.kpi_daily(facts.join(days, "order_date", "left_semi"))
+    untouched = wh.read("kpi_daily").where(in_months).join(days, "order_date", "left_anti").select(*KPI_COLUMNS)
+    wh.upsert_partitions(stored_kpi_rows(untouched.unionByName(fresh)), "kpi_daily", RAW_PARTITION, months)
+    return read_kpi_daily(wh)
+
+
+def stored_kpi_rows(kpi: DataFrame) -> DataFrame:
+    """Daily KPIs in the stored layout, partitioned by order month."""
+    return kpi.select(*KPI_COLUMNS, month_start("order_date").alias(RAW_PARTITION))
+
+
+def read_kpi_daily(wh: Warehouse) -> DataFrame:
+    return wh.read("kpi_daily").select(*KPI_COLUMNS)
 
 
 # Queries of (spark, data_dir) that run a job into a fresh warehouse -----------

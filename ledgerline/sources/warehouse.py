@@ -143,6 +143,19 @@ class Warehouse:
         for v in sorted(touched_values - filled):
             self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({p} = '{v}')")
 
+    def upsert_partitions(self, rows: DataFrame, table: str, partition_col: str, values) -> None:
+        """Make the partitions ``values`` of ``table`` hold exactly ``rows``.
+
+        Partitions in ``values`` that ``rows`` leaves empty are dropped; other
+        partitions are not touched.
+        """
+        checkpoint_root(self.spark)
+        rows = rows.checkpoint(eager=True)
+        filled = {str(r[0]) for r in rows.select(partition_col).distinct().collect()}
+        self.overwrite_partitions(rows, table, partition_col)
+        for v in sorted(set(map(str, values)) - filled):
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({partition_col} = '{v}')")
+
     def append(self, df: DataFrame, table: str) -> None:
         if not self.exists(table):
             df.write.mode("overwrite").format("parquet").saveAsTable(self.name(table))

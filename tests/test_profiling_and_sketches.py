@@ -7,7 +7,6 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline.operators import cleaning, profiling, reports, sketches, star
 from ledgerline.operators.quantiles import exact_quantiles

@@ -139,7 +139,9 @@ def test_empty_kpis_keep_the_old_forecast(spark, scratch_dir):
     wh = _warehouse(spark, scratch_dir)
     pipeline.seed_forecast(wh, read_forecast_runs(spark, d))
     before = _table(wh.read("forecast_revenue"))
-    wh.replace(spark.createDataFrame([], "order_date date, total_revenue decimal(28,4)"), "kpi_daily")
+    wh.replace(spark.createDataFrame(
+        [], "order_date date, total_orders bigint, unique_customers bigint, total_revenue decimal(28,4), "
+            "avg_order_value decimal(38,14)"), "kpi_daily")
     assert pipeline.refresh_forecast(wh) is False
     assert _table(wh.read("forecast_revenue")) == before
 
@@ -155,6 +157,18 @@ def test_apply_deliveries_in_place_and_rerun(spark, scratch_dir):
     assert _table(pipeline.apply_deliveries(wh, lines)) == once
 
 
+def test_stored_kpi_refresh_after_deliveries_equals_full_rebuild(spark, scratch_dir):
+    d = data_dir("odd")
+    wh = _warehouse(spark, scratch_dir)
+    pipeline.load_raw_sales(wh, read_order_lines(spark, d))
+    pipeline.refresh_warehouse(wh)
+    before_parts = {r[0] for r in spark.sql(f"SHOW PARTITIONS {wh.name('kpi_daily')}").collect()}
+    pipeline.apply_deliveries(wh, read_delivery_lines(spark, d), refresh_kpi=True)
+    rebuilt = star.kpi_daily(star.fact_lines(pipeline.read_raw_sales(wh)))
+    assert _table(pipeline.read_kpi_daily(wh)) == _table(rebuilt)
+    assert before_parts
+
+
 def test_incremental_kpi_equals_full_rebuild(spark, scratch_dir):
     d = data_dir("odd")
     raw = cleaning.clean_orders(read_order_lines(spark, d))
