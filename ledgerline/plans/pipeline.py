@@ -174,7 +174,8 @@ def apply_deliveries(wh: Warehouse, lines: DataFrame, refresh_kpi: bool = False)
     if todo.isEmpty():
         return read_raw_sales(wh)
     mine = lines.join(todo, list(deliveries.COPY), "left_semi")
-    wh.overwrite_partitions(deliveries.quarantine_delivery_lines(mine), "delivery_quarantine", ("file_name", "received_at"))
+    rejected = deliveries.quarantine_delivery_lines(mine).select("line_no", "reason", *deliveries.COPY)
+    wh.overwrite_partitions(rejected, "delivery_quarantine", deliveries.COPY)
     before = read_raw_sales(wh)
     wh.replace(deliveries.upsert_change_log(before, mine), "delivery_changes")
     days = None
