@@ -132,6 +132,14 @@ def load_guard_counts(kept: DataFrame) -> tuple[int, int]:
     return int(row["n"]), int(row["neg"])
 
 
+def file_order_column(df: DataFrame) -> str:
+    """The column that orders rows as the export did: ``row_id``, else ``_file_order``."""
+    for c in ("row_id", "_file_order"):
+        if c in df.columns:
+            return c
+    raise LoadError("No row order: the export has neither Row ID nor a captured file order")
+
+
 def clean_orders(order_lines: DataFrame, check: str | bool = True) -> DataFrame:
     """The clean lines (``raw_sales``) of an order-line export.
 
@@ -149,7 +157,8 @@ def clean_orders(order_lines: DataFrame, check: str | bool = True) -> DataFrame:
     A missing required column always raises at once.
     """
     require_columns(order_lines)
-    kept = drop_incomplete(parsed_fields(order_lines))
+    order_col = file_order_column(order_lines)
+    kept = drop_incomplete(parsed_fields(order_lines, order_col))
     if check == "lazy":
         kept = kept.where(
             F.when(F.col("_negative"), F.raise_error(F.lit("Found rows with negative Sales; aborting load")))
@@ -161,7 +170,7 @@ def clean_orders(order_lines: DataFrame, check: str | bool = True) -> DataFrame:
             raise LoadError(f"Found {neg} rows with negative Sales")
         if n == 0:
             raise LoadError("No rows left after cleaning; aborting load")
-    return merge_duplicates(kept.drop("_negative"))
+    return merge_duplicates(kept.drop("_negative"), order_col=order_col)
 
 
 def load_audit(order_lines: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from ledgerline.schemas import EXPORT_COLUMNS
 
 
+FILE_ORDER = "_file_order"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
@@ -66,6 +69,8 @@ def read_orders_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
     so a file whose columns come in another order still lands correctly.
     Doubled quotes escape a quote.  Header names of the export are renamed to
     their snake-case column names; other columns keep their header name.
+    When the file has no ``Row ID``, a ``_file_order`` column records each
+    line's place in the files, so "first in file order" stays defined.
     ``multi_line`` allows quoted line breaks at the cost of file splitting.
     A missing or unreadable path raises.
     """
@@ -78,7 +83,18 @@ def read_orders_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
         .csv(path)
     )
     rename = dict(EXPORT_COLUMNS)
-    out = df.select([F.col(f"`{c}`").alias(rename.get(c, c)) for c in df.columns])
+    cols = [F.col(f"`{c}`").alias(rename.get(c, c)) for c in df.columns]
+    if "Row ID" not in df.columns:
+        # Without a line number, file order is captured at the scan, before
+        # any shuffle: file, split start, then position within the split.
+        cols.append(
+            F.struct(
+                F.col("_metadata.file_path").alias("file"),
+                F.col("_metadata.file_block_start").alias("start"),
+                F.monotonically_increasing_id().alias("pos"),
+            ).alias(FILE_ORDER)
+        )
+    out = df.select(cols)
     if "row_id" in out.columns:
         out = out.withColumn("row_id", F.col("row_id").try_cast("bigint"))
     return out

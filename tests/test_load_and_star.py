@@ -136,3 +136,42 @@ def test_lazy_guard_fails_when_the_query_runs(golden):
     with pytest.raises(Exception, match="negative Sales"):
         lazy.collect()
     assert cleaning.clean_orders(golden, check="lazy").count() == 6
+
+
+def test_csv_reader_binds_reordered_columns_by_name(spark, scratch_dir):
+    # Made-up export with columns in another order and an extra column.
+    text = (
+        "Sales,Discount,Order ID,Product ID,Order Date,Ship Date,Customer ID\n"
+        "7.5,0.1,O1,P1,02/03/2021,04/03/2021,C1\n"
+        "2.5,0,O1,P1,02/03/2021,05/03/2021,C1\n"
+    )
+    path = os.path.join(scratch_dir, "reordered.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(text)
+    df = read_orders_csv(spark, path)
+    assert "Discount" in df.columns
+    row = cleaning.clean_orders(df).first()
+    assert (row["order_id"], row["sales"], row["ship_date"]) == ("O1", Decimal("10.0000"), dt.date(2021, 3, 4))
+    assert row["segment"] is None
+
+
+def test_file_order_survives_many_splits_without_row_id(spark, scratch_dir):
+    # Made-up export of one repeated order line: the first non-missing ship
+    # mode appears only on line 2001, so any split reordering would show.
+    header = "Order ID,Product ID,Order Date,Ship Date,Ship Mode,Customer ID,Customer Name,Sales\n"
+    body = []
+    for i in range(1, 3001):
+        mode = "" if i <= 2000 else ("Express" if i == 2001 else "Standard")
+        name = "First" if i == 1 else "Later"
+        body.append(f"O1,P1,02/03/2021,04/03/2021,{mode},C1,{name},1\n")
+    path = os.path.join(scratch_dir, "split.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(header + "".join(body))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        df = read_orders_csv(spark, path)
+        assert df.rdd.getNumPartitions() > 5
+        row = cleaning.clean_orders(df).first()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert (row["ship_mode"], row["customer_name"], row["sales"]) == ("Express", "First", Decimal("3000.0000"))
