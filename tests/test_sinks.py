@@ -44,6 +44,8 @@ def test_landing_table_holds_every_row_typed(spark, scratch_dir):
 
 
 def test_jdbc_replace_and_refresh_with_embedded_derby(spark, scratch_dir):
+    # Embedded Derby runs inside the Spark JVM (no server); keep its log in the scratch folder.
+    spark.sparkContext._jvm.java.lang.System.setProperty("derby.stream.error.file", os.path.join(scratch_dir, "derby.log"))
     url = f"jdbc:derby:{os.path.join(scratch_dir, 'derby')};create=true"
     raw = cleaning.clean_orders(read_order_lines(spark, data_dir("sf0.001"))).select("order_id", "product_id", "sales")
     replace_jdbc(raw, url, "RAW_SALES", DERBY)
