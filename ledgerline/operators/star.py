@@ -27,8 +27,19 @@ def dim_product(raw: DataFrame) -> DataFrame:
     return raw.select(*PRODUCT_COLUMNS).distinct()
 
 
+def id_buckets_for(df: DataFrame) -> int:
+    """Buckets for dense numbering: four per shuffle partition, at least 1,024.
+
+    Each bucket is sorted by one task, so the count grows with the cluster's
+    configured parallelism; the offset table (one row per bucket) stays a
+    few megabytes even at hundreds of thousands of buckets.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(DEFAULT_ID_BUCKETS, 4 * partitions)
+
+
 def with_dense_id(df: DataFrame, keys: Sequence[str], id_col: str = "row_id",
-                  buckets: int = DEFAULT_ID_BUCKETS) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """Number the rows 1..N without gaps, deterministically and in parallel.
 
     Rows go to ``buckets`` hash buckets of their key; rows are numbered
@@ -37,6 +48,7 @@ def with_dense_id(df: DataFrame, keys: Sequence[str], id_col: str = "row_id",
     broadcasting it is bounded by the parameter, not by the data.  No step
     sorts the whole table in one partition.
     """
+    buckets = buckets or id_buckets_for(df)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
     tagged = df.withColumn("_bucket", bucket)
     sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
@@ -68,7 +80,7 @@ def fact_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def fact_sales(raw: DataFrame, id_buckets: int = DEFAULT_ID_BUCKETS) -> DataFrame:
+def fact_sales(raw: DataFrame, id_buckets: int | None = None) -> DataFrame:
     """The sales fact table: ``fact_lines`` with a dense surrogate ``row_id``."""
     return with_dense_id(fact_lines(raw), KEY, "row_id", id_buckets).select(
         "row_id", "order_id", "product_id", "order_date", "ship_date", "ship_mode", "customer_id", "sales"
