@@ -36,8 +36,12 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     the same rows).  Scans that already have enough splits, as any sizeable
     data set has, are returned as they are, without a shuffle.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): leave the scan as it is
+        return df
+    if splits < slots:
         return df.repartition(slots, *keys)
     return df
 
