@@ -41,6 +41,7 @@ def _session() -> SparkSession:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run it; returns the exit code."""
     parser = argparse.ArgumentParser(prog="ledgerline")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the queries")

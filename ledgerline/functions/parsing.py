@@ -59,6 +59,7 @@ def parse_day_first_date(c) -> Column:
 
 
 def is_plain_number(c) -> Column:
+    """True when the trimmed text is a plain decimal number."""
     return F.trim(_col(c)).rlike(PLAIN_NUMBER_PATTERN)
 
 

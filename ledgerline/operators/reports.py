@@ -150,6 +150,7 @@ def weekday_revenue_profile(kpi: DataFrame) -> DataFrame:
 
 
 def monthly_revenue(fact: DataFrame) -> DataFrame:
+    """Revenue per calendar month of order date."""
     return fact.groupBy(month_start("order_date").alias("month")).agg(_revenue().alias("revenue"))
 
 

@@ -24,11 +24,13 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unexpected_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment and region values of the customer dimension outside the allowed lists."""
     raw = clean_lines(spark, data_dir)
     return quality.unexpected_values(star.dim_customer(raw), read_domain_values(spark, data_dir))
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the clean lines, facts, KPIs, stored forecast and cohorts."""
     raw = clean_lines(spark, data_dir)
     fact = star.fact_lines(raw)
     return quality.row_count_report([
@@ -41,11 +43,13 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue totals of the clean lines, the facts and the KPIs."""
     raw = clean_lines(spark, data_dir)
     fact = star.fact_lines(raw)
     return quality.revenue_totals(raw, fact, star.kpi_daily(fact))
 
 
 def check_revenue_reconciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether clean-line and KPI revenue agree within one millionth."""
     raw = clean_lines(spark, data_dir)
     return quality.revenue_reconciliation(raw, star.kpi_daily(star.fact_lines(raw)))

@@ -11,22 +11,27 @@ from ledgerline.sources.files import read_delivery_lines
 
 
 def parse_delivery_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered data lines split into the export's named text fields by each file's header."""
     return deliveries.parse_delivery_files(read_delivery_lines(spark, data_dir))
 
 
 def quarantine_delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered data lines that cannot be loaded, with the first reason."""
     return deliveries.quarantine_delivery_lines(read_delivery_lines(spark, data_dir))
 
 
 def delivery_header_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file copy: missing, extra and reordered header columns."""
     return deliveries.delivery_header_report(read_delivery_lines(spark, data_dir))
 
 
 def delivery_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file copy: data, accepted and rejected lines, re-send flag, pairs."""
     return deliveries.delivery_file_audit(read_delivery_lines(spark, data_dir))
 
 
 def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid delivered lines that arrived more than 30 days after their order date."""
     return deliveries.late_line_report(read_delivery_lines(spark, data_dir))
 
 
@@ -41,6 +46,7 @@ def upsert_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines the deliveries inserted or changed, with old and new amount."""
     return deliveries.upsert_change_log(clean_lines(spark, data_dir), read_delivery_lines(spark, data_dir))
 
 

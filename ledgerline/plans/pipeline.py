@@ -115,6 +115,7 @@ def refresh_forecast(wh: Warehouse, horizon: int = forecast.HORIZON) -> bool:
 
 
 def publish_report_view(wh: Warehouse) -> None:
+    """Create or replace the ``actual_vs_forecast`` view over the stored KPIs and forecast."""
     wh.publish_view(REPORT_VIEW, REPORT_VIEW_SQL)
 
 
@@ -134,6 +135,7 @@ def run_checks(wh: Warehouse, allowed: DataFrame, strict: bool = False) -> DataF
 
 
 def check_report_not_empty(wh: Warehouse) -> int:
+    """The final check of the daily run: the report view must have rows."""
     n = wh.row_count(REPORT_VIEW)
     if n == 0:
         raise PipelineError(f"{REPORT_VIEW} is empty; the report has nothing to show")
@@ -141,6 +143,7 @@ def check_report_not_empty(wh: Warehouse) -> int:
 
 
 def table_counts(wh: Warehouse, names, label: str = "relation") -> DataFrame:
+    """One labelled row count per stored table or view."""
     return quality.row_count_report([(n, wh.read(n)) for n in names], label=label, count_col="row_count")
 
 
@@ -216,26 +219,28 @@ def stored_kpi_rows(kpi: DataFrame) -> DataFrame:
 
 
 def read_kpi_daily(wh: Warehouse) -> DataFrame:
+    """The stored daily KPIs with their five columns."""
     return wh.read("kpi_daily").select(*KPI_COLUMNS)
 
 
 # Queries of (spark, data_dir) that run a job into a fresh warehouse -----------
 
-def _fresh_warehouse(spark: SparkSession, prefix: str) -> Warehouse:
+def fresh_warehouse(spark: SparkSession, prefix: str) -> Warehouse:
+    """A new catalog database in a new folder under the shared checkpoint folder."""
     location = fresh_dir(spark, prefix)
     return Warehouse(spark, prefix.replace("-", "_") + "_" + location.rsplit("-", 1)[-1][:12], location)
 
 
 def refresh_warehouse_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export, rebuild the five derived tables, report their row counts."""
-    wh = _fresh_warehouse(spark, "warehouse")
+    wh = fresh_warehouse(spark, "warehouse")
     load_raw_sales(wh, read_order_lines(spark, data_dir))
     return refresh_warehouse(wh)
 
 
 def daily_refresh_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole daily run into a fresh warehouse; row counts of every relation written."""
-    wh = _fresh_warehouse(spark, "daily")
+    wh = fresh_warehouse(spark, "daily")
     return daily_refresh(
         wh, read_order_lines(spark, data_dir), read_forecast_runs(spark, data_dir), read_domain_values(spark, data_dir)
     )
@@ -243,6 +248,6 @@ def daily_refresh_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_deliveries_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export, then merge the delivered files into ``raw_sales`` in place."""
-    wh = _fresh_warehouse(spark, "deliveries")
+    wh = fresh_warehouse(spark, "deliveries")
     load_raw_sales(wh, read_order_lines(spark, data_dir))
     return apply_deliveries(wh, read_delivery_lines(spark, data_dir))

@@ -19,6 +19,7 @@ FILE_ORDER = "_file_order"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table of the data folder is stored."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 

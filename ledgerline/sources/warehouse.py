@@ -52,9 +52,11 @@ class Warehouse:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
     def name(self, table: str) -> str:
+        """The quoted catalog name of a table of this database."""
         return f"`{self.database}`.`{table}`"
 
     def exists(self, table: str) -> bool:
+        """Whether the table or view exists in this database."""
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def read(self, table: str) -> DataFrame:
@@ -107,6 +109,7 @@ class Warehouse:
             session.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
     def partition_columns(self, table: str) -> list[str]:
+        """The table's partition columns, in order."""
         return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{table}") if c.isPartition]
 
     def upsert(self, new_rows: DataFrame, table: str, keys: Sequence[str]) -> None:
@@ -157,6 +160,7 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({partition_col} = '{v}')")
 
     def append(self, df: DataFrame, table: str) -> None:
+        """Add rows to a table, creating it on first use."""
         if not self.exists(table):
             df.write.mode("overwrite").format("parquet").saveAsTable(self.name(table))
             return
@@ -173,6 +177,7 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE {self.name(table)} ({LANDING_TABLE_DDL}) USING parquet")
 
     def row_count(self, table: str) -> int:
+        """Rows of a stored table or view."""
         return int(self.read(table).count())
 
 

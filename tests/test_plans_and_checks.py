@@ -69,6 +69,11 @@ def test_kpi_and_forecast_checks_fail_on_bad_input(spark):
     assert quality.revenue_reconciliation(raw, off).first()["passed"] is False
 
 
+def test_quality_report_has_every_check_once(spark):
+    names = [r["check_name"] for r in checks.quality_report(spark, data_dir("sf0.001")).collect()]
+    assert sorted(names) == sorted(quality.CHECK_ORDER) and len(names) == 17
+
+
 def test_first_month_cohort_counts_sum_to_distinct_customers(spark):
     fact = star.fact_lines(cleaning.clean_orders(read_order_lines(spark, data_dir("odd"))))
     cohorts = star.cohort_analysis(fact)
