@@ -16,6 +16,10 @@ loses nor re-applies a file:
   table is partitioned by order month, only the months holding an old or a
   new version of a delivered pair are rewritten.
 
+Each landed file is expected to hold whole file copies, as a delivery
+system writes them; batch boundaries may fall anywhere between files.  A copy
+split across two landed files would be applied when its first part arrives.
+
 There is no watermark: lines are never dropped for lateness.  State is kept
 in tables rather than in the stream's state store because it is keyed by
 order and product, which grows with the business, not with a time window.
