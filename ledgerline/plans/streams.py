@@ -19,6 +19,7 @@ def stream_ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = ingest.read_delivery_stream(spark, data_dir, DELIVERY_FILE_GLOB)
     q = ingest.ingest_deliveries(wh, stream, fresh_dir(spark, "stream-ingest-progress"))
     q.awaitTermination()
+    ingest.flush_deliveries(wh)
     return read_raw_sales(wh)
 
 
@@ -28,4 +29,5 @@ def stream_kpi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = ingest.read_delivery_stream(spark, data_dir, DELIVERY_FILE_GLOB)
     q = ingest.stream_kpi(wh, stream, fresh_dir(spark, "stream-kpi-progress"))
     q.awaitTermination()
+    ingest.flush_kpi(wh)
     return ingest.kpi_result(wh)

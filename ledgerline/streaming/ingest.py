@@ -16,9 +16,11 @@ loses nor re-applies a file:
   table is partitioned by order month, only the months holding an old or a
   new version of a delivered pair are rewritten.
 
-Each landed file is expected to hold whole file copies, as a delivery
-system writes them; batch boundaries may fall anywhere between files.  A copy
-split across two landed files would be applied when its first part arrives.
+Batches may cut a delivered copy anywhere.  Lines wait in a buffer table
+until their copy is known to be complete: the stream arrives in arrival
+order, so a copy is complete once a later arrival has been seen.  When the
+stream stops, ``flush_deliveries`` (or ``flush_kpi``) applies what is still
+buffered.
 
 There is no watermark: lines are never dropped for lateness.  State is kept
 in tables rather than in the stream's state store because it is keyed by
@@ -27,6 +29,8 @@ order and product, which grows with the business, not with a time window.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +40,10 @@ from ledgerline.schemas import KEY, RAW_SALES_COLUMNS
 from ledgerline.sources.warehouse import Warehouse
 
 DELIVERY_SCHEMA = "file_name string, received_at timestamp, line_no bigint, line string"
+DELIVERY_COLUMNS = ("file_name", "received_at", "line_no", "line")
 APPLIED_TABLE = "delivery_files"
+BUFFER_TABLE = "delivery_buffer"
+KPI_BUFFER_TABLE = "stream_kpi_buffer"
 QUARANTINE_TABLE = "delivery_quarantine"
 KPI_FILES_TABLE = "stream_kpi_files"
 KPI_CONTRIB_TABLE = "stream_kpi_contributions"
@@ -58,36 +65,79 @@ def _applied_file_names(wh: Warehouse, log_table: str, batch_id: int) -> DataFra
     return wh.spark.createDataFrame([], "file_name string")
 
 
-def new_copies(wh: Warehouse, batch: DataFrame, log_table: str, batch_id: int) -> DataFrame:
-    """First arrival of each file name in the batch not applied by another batch.
+def new_copies(wh: Warehouse, lines: DataFrame, log_table: str, batch_id: int) -> DataFrame:
+    """First arrival of each file name among ``lines`` not applied by another batch.
 
     Names this same batch recorded before a restart still count as new, so
     a replayed batch recomputes exactly what it computed the first time.
     """
-    arrivals = deliveries.copy_arrivals(batch).where(~F.col("resent")).select(*deliveries.COPY)
+    arrivals = deliveries.copy_arrivals(lines).where(~F.col("resent")).select(*deliveries.COPY)
     return arrivals.join(_applied_file_names(wh, log_table, batch_id), "file_name", "left_anti")
 
 
-def apply_delivery_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Merge one micro-batch of delivered lines into ``raw_sales``, idempotently."""
-    batch = batch.cache()
+def _staged(wh: Warehouse, batch: DataFrame, buffer_table: str) -> DataFrame:
+    """Lines still buffered from earlier batches plus this batch's lines."""
+    lines = batch.select(*DELIVERY_COLUMNS)
+    if wh.exists(buffer_table):
+        lines = wh.read(buffer_table).select(*DELIVERY_COLUMNS).unionByName(lines)
+    return lines
+
+
+def _ready_copies(wh: Warehouse, staged: DataFrame, log_table: str, batch_id: int, final: bool):
+    """(copies complete enough to apply, copies to keep buffering).
+
+    Candidates are the first arrivals of file names never applied.  A
+    candidate is complete when an arrival later than its own has been seen;
+    with ``final`` every candidate is.
+    """
+    candidates = new_copies(wh, staged, log_table, batch_id)
+    if final:
+        return candidates, candidates.where(F.lit(False))
+    latest = staged.agg(F.max("received_at").alias("_latest")).withColumn("_one", F.lit(1))
+    tagged = candidates.withColumn("_one", F.lit(1)).join(F.broadcast(latest), "_one")
+    ready = tagged.where(F.col("received_at") < F.col("_latest")).select(*deliveries.COPY)
+    waiting = tagged.where(F.col("received_at") >= F.col("_latest")).select(*deliveries.COPY)
+    return ready, waiting
+
+
+def _keep_buffered(wh: Warehouse, staged: DataFrame, waiting: DataFrame, buffer_table: str) -> None:
+    keep = deliveries.distinct_lines(staged.join(waiting, list(deliveries.COPY), "left_semi"))
+    wh.replace(keep.select(*DELIVERY_COLUMNS), buffer_table)
+
+
+def apply_delivery_batch(wh: Warehouse, batch: DataFrame, batch_id: int, final: bool = False) -> None:
+    """Merge the complete copies seen so far into ``raw_sales``, idempotently."""
+    staged = _staged(wh, batch, BUFFER_TABLE).cache()
     try:
-        copies = new_copies(wh, batch, APPLIED_TABLE, batch_id).cache()
-        if copies.isEmpty():
-            return
-        lines = batch.join(copies, list(deliveries.COPY), "left_semi")
-        rejected = deliveries.quarantine_delivery_lines(lines).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        wh.overwrite_partitions(rejected, QUARANTINE_TABLE, "batch_id")
-        delivered = deliveries.delivered_pairs(lines).select(
-            *RAW_SALES_COLUMNS, month_start("order_date").alias("order_month")
-        )
-        if "order_month" in wh.read("raw_sales").columns:
-            wh.upsert(delivered, "raw_sales", KEY)
-        else:
-            wh.upsert(delivered.drop("order_month"), "raw_sales", KEY)
-        wh.overwrite_partitions(copies.withColumn("batch_id", F.lit(batch_id).cast("bigint")), APPLIED_TABLE, "batch_id")
+        ready, waiting = _ready_copies(wh, staged, APPLIED_TABLE, batch_id, final)
+        ready = ready.cache()
+        if not ready.isEmpty():
+            lines = staged.join(ready, list(deliveries.COPY), "left_semi")
+            rejected = deliveries.quarantine_delivery_lines(lines).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            wh.overwrite_partitions(rejected, QUARANTINE_TABLE, "batch_id")
+            delivered = deliveries.delivered_pairs(lines).select(
+                *RAW_SALES_COLUMNS, month_start("order_date").alias("order_month")
+            )
+            if "order_month" in wh.read("raw_sales").columns:
+                wh.upsert(delivered, "raw_sales", KEY)
+            else:
+                wh.upsert(delivered.drop("order_month"), "raw_sales", KEY)
+            wh.overwrite_partitions(ready.withColumn("batch_id", F.lit(batch_id).cast("bigint")), APPLIED_TABLE, "batch_id")
+        _keep_buffered(wh, staged, waiting, BUFFER_TABLE)
     finally:
-        batch.unpersist()
+        staged.unpersist()
+
+
+def _flush_id() -> int:
+    # Flushes run outside the stream; a fresh negative id keeps each one apart
+    # from stream batches and from earlier flushes.
+    return -time.time_ns()
+
+
+def flush_deliveries(wh: Warehouse) -> None:
+    """Apply every copy still buffered, e.g. after an ``availableNow`` stream stopped."""
+    empty = wh.spark.createDataFrame([], DELIVERY_SCHEMA)
+    apply_delivery_batch(wh, empty, _flush_id(), final=True)
 
 
 def ingest_deliveries(wh: Warehouse, stream: DataFrame, checkpoint: str, available_now: bool = True):
@@ -99,44 +149,51 @@ def ingest_deliveries(wh: Warehouse, stream: DataFrame, checkpoint: str, availab
     return w.start()
 
 
-def apply_kpi_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Add one micro-batch of valid first-copy lines to the running daily totals.
+def apply_kpi_batch(wh: Warehouse, batch: DataFrame, batch_id: int, final: bool = False) -> None:
+    """Add the complete first-arrival copies seen so far to the running daily totals.
 
-    Each batch's per-order contribution is stored in a table partitioned by
-    (order month, batch id); a replayed batch overwrites its own partitions,
-    so nothing is counted twice.  The daily totals of the months the batch
-    touched are then re-derived from those months' contributions only
+    Each applied copy set's per-order contribution is stored in a table
+    partitioned by (order month, batch id); a replayed batch overwrites its
+    own partitions, so nothing is counted twice.  The daily totals of the
+    months touched are then re-derived from those months' contributions only
     (partition pruning), so late lines update their old day in place.
     """
-    batch = batch.cache()
+    staged = _staged(wh, batch, KPI_BUFFER_TABLE).cache()
     try:
-        copies = new_copies(wh, batch, KPI_FILES_TABLE, batch_id).cache()
-        if copies.isEmpty():
-            return
-        valid = deliveries.valid_lines(batch.join(copies, list(deliveries.COPY), "left_semi"))
-        contrib = valid.groupBy("order_date", "order_id").agg(
-            F.count(F.lit(1)).cast("bigint").alias("lines"), F.sum("sales").cast("decimal(28,4)").alias("revenue")
-        ).select(
-            "order_id", "order_date", "lines", "revenue",
-            month_start("order_date").alias("order_month"), F.lit(batch_id).cast("bigint").alias("batch_id"),
-        )
-        wh.overwrite_partitions(contrib, KPI_CONTRIB_TABLE, ("order_month", "batch_id"))
-        months = contrib.select("order_month").distinct()
-        per_day = (
-            wh.read(KPI_CONTRIB_TABLE)
-            .join(months, "order_month", "left_semi")
-            .groupBy("order_month", "order_date")
-            .agg(
-                F.sum("lines").cast("bigint").alias("lines"),
-                F.count_distinct("order_id").cast("bigint").alias("orders"),
-                F.sum("revenue").cast("decimal(28,4)").alias("revenue"),
+        ready, waiting = _ready_copies(wh, staged, KPI_FILES_TABLE, batch_id, final)
+        ready = ready.cache()
+        if not ready.isEmpty():
+            valid = deliveries.valid_lines(staged.join(ready, list(deliveries.COPY), "left_semi"))
+            contrib = valid.groupBy("order_date", "order_id").agg(
+                F.count(F.lit(1)).cast("bigint").alias("lines"), F.sum("sales").cast("decimal(28,4)").alias("revenue")
+            ).select(
+                "order_id", "order_date", "lines", "revenue",
+                month_start("order_date").alias("order_month"), F.lit(batch_id).cast("bigint").alias("batch_id"),
+            )
+            wh.overwrite_partitions(contrib, KPI_CONTRIB_TABLE, ("order_month", "batch_id"))
+            months = contrib.select("order_month").distinct()
+            per_day = (
+                wh.read(KPI_CONTRIB_TABLE)
+                .join(months, "order_month", "left_semi")
+                .groupBy("order_month", "order_date")
+                .agg(
+                    F.sum("lines").cast("bigint").alias("lines"),
+                    F.count_distinct("order_id").cast("bigint").alias("orders"),
+                    F.sum("revenue").cast("decimal(28,4)").alias("revenue"),
+                )
+                .select("order_date", "lines", "orders", "revenue", "order_month")
             )
-            .select("order_date", "lines", "orders", "revenue", "order_month")
-        )
-        wh.overwrite_partitions(per_day, KPI_TABLE, "order_month")
-        wh.overwrite_partitions(copies.withColumn("batch_id", F.lit(batch_id).cast("bigint")), KPI_FILES_TABLE, "batch_id")
+            wh.overwrite_partitions(per_day, KPI_TABLE, "order_month")
+            wh.overwrite_partitions(ready.withColumn("batch_id", F.lit(batch_id).cast("bigint")), KPI_FILES_TABLE, "batch_id")
+        _keep_buffered(wh, staged, waiting, KPI_BUFFER_TABLE)
     finally:
-        batch.unpersist()
+        staged.unpersist()
+
+
+def flush_kpi(wh: Warehouse) -> None:
+    """Count every copy still buffered by the running-totals stream."""
+    empty = wh.spark.createDataFrame([], DELIVERY_SCHEMA)
+    apply_kpi_batch(wh, empty, _flush_id(), final=True)
 
 
 def stream_kpi(wh: Warehouse, stream: DataFrame, checkpoint: str, available_now: bool = True):
@@ -157,6 +214,8 @@ __all__ = [
     "DELIVERY_SCHEMA",
     "apply_delivery_batch",
     "apply_kpi_batch",
+    "flush_deliveries",
+    "flush_kpi",
     "ingest_deliveries",
     "kpi_result",
     "new_copies",

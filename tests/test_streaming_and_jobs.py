@@ -65,12 +65,53 @@ def test_stream_ingest_equals_batch_upsert(spark, scratch_dir, pieces, stop_afte
         _land_in_arrival_order(spark, lines, landing, pieces)
         stream = ingest.read_delivery_stream(spark, landing, "*.parquet")
         ingest.ingest_deliveries(wh, stream, progress).awaitTermination()
+    ingest.flush_deliveries(wh)
     expected = deliveries.upsert_deliveries(raw, lines)
     assert _table(pipeline.read_raw_sales(wh)) == _table(expected)
     applied = wh.read("delivery_files").select("file_name").distinct().count()
     assert applied == lines.select("file_name").distinct().count()
 
 
+def _land_cut_inside_copies(spark, lines, folder, pieces):
+    """Write delivered lines in arrival order as ``pieces`` files cut at arbitrary lines."""
+    ordered = lines.orderBy("received_at", "file_name", "line_no").collect()
+    size = -(-len(ordered) // pieces)
+    for i in range(pieces):
+        chunk = ordered[i * size:(i + 1) * size]
+        if not chunk:
+            continue
+        part = spark.createDataFrame(chunk, lines.schema)
+        part.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"_tmp{i}"))
+        src = [f for f in os.listdir(os.path.join(folder, f"_tmp{i}")) if f.endswith(".parquet")][0]
+        os.rename(os.path.join(folder, f"_tmp{i}", src), os.path.join(folder, f"part-{i:03d}.parquet"))
+
+
+def test_streams_cut_inside_copies_equal_the_batch_results(spark, scratch_dir):
+    d = data_dir(SCALE)
+    lines = read_delivery_lines(spark, d)
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    _land_cut_inside_copies(spark, lines, landing, 5)
+    wh = _warehouse(spark, scratch_dir)
+    raw = cleaning.clean_orders(read_order_lines(spark, d))
+    pipeline.load_raw_sales(wh, read_order_lines(spark, d))
+    stream = ingest.read_delivery_stream(spark, landing, "*.parquet", 1)
+    ingest.ingest_deliveries(wh, stream, os.path.join(scratch_dir, "p1")).awaitTermination()
+    ingest.flush_deliveries(wh)
+    assert _table(pipeline.read_raw_sales(wh)) == _table(deliveries.upsert_deliveries(raw, lines))
+    kpi_wh = _warehouse(spark, scratch_dir, "kpi")
+    stream = ingest.read_delivery_stream(spark, landing, "*.parquet", 1)
+    ingest.stream_kpi(kpi_wh, stream, os.path.join(scratch_dir, "p2")).awaitTermination()
+    ingest.flush_kpi(kpi_wh)
+    valid = deliveries.valid_lines(lines).join(deliveries.applied_copies(lines), list(deliveries.COPY), "left_semi")
+    expected = valid.groupBy("order_date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.count_distinct("order_id").cast("bigint").alias("orders"),
+        F.sum("sales").cast("decimal(28,4)").alias("revenue"),
+    )
+    assert _table(ingest.kpi_result(kpi_wh)) == _table(expected.select("order_date", "lines", "orders", "revenue"))
+
+
 def test_stream_restart_does_not_reapply(spark, scratch_dir):
     d = data_dir(SCALE)
     lines = read_delivery_lines(spark, d)
@@ -83,11 +124,13 @@ def test_stream_restart_does_not_reapply(spark, scratch_dir):
     progress = os.path.join(scratch_dir, "progress")
     stream = ingest.read_delivery_stream(spark, landing, "*.parquet", 1)
     ingest.ingest_deliveries(wh, stream, progress).awaitTermination()
+    ingest.flush_deliveries(wh)
     first = _table(wh.read("raw_sales"))
     # Replaying a batch that was already applied changes nothing.
     batch = spark.read.parquet(os.path.join(landing, "part-000.parquet"))
     ingest.apply_delivery_batch(wh, batch, 0)
     ingest.ingest_deliveries(wh, ingest.read_delivery_stream(spark, landing, "*.parquet", 1), progress).awaitTermination()
+    ingest.flush_deliveries(wh)
     assert _table(wh.read("raw_sales")) == first
 
 
@@ -100,6 +143,7 @@ def test_stream_kpi_counts_first_copies_late_lines_included(spark, scratch_dir):
     wh = _warehouse(spark, scratch_dir)
     progress = os.path.join(scratch_dir, "progress")
     ingest.stream_kpi(wh, ingest.read_delivery_stream(spark, landing, "*.parquet", 1), progress).awaitTermination()
+    ingest.flush_kpi(wh)
     valid = deliveries.valid_lines(lines).join(deliveries.applied_copies(lines), list(deliveries.COPY), "left_semi")
     expected = valid.groupBy("order_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),
