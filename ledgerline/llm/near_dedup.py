@@ -4,7 +4,8 @@ One hash of every shingle fills all bins of a signature at once (one-permutation
 hashing); empty bins copy a filled one chosen at random, the same for every
 document (optimal densification).  Documents that agree on a band of bins share
 a bucket.  Each bucket proposes a star, its smallest document with every other
-member, instead of all pairs; proposals are confirmed on the full shingle sets.
+member, instead of all pairs; proposals that sizes and sketches allow are
+confirmed on the full shingle sets.
 Buckets whose members are still unconnected then get further centres until every
 two members are compared or connected, so no link is lost to the star shape.
 """
@@ -23,11 +24,14 @@ from ledgerline.llm.byte_bpe import in_runs
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.stored import stored
 
-#: Sets with a similarity of 0.8 share a band with a probability over 0.99999.
-BANDS, ROWS = 32, 5
+#: Sets with a similarity of 0.8 share a band with a probability of 0.99999; those of 0.4 with one of 0.08.
+BANDS, ROWS = 48, 7
 BINS = BANDS * ROWS
+#: A document's sketch has the last byte of every bin.  Pairs whose sketches agree in fewer than
+#: LEAST_AGREEING bytes are over four and a half standard deviations below a similarity of 0.8.
+LEAST_AGREEING = 236
 #: Further centres that a bucket gets at once.
-CENTRES = 16
+CENTRES = 64
 
 BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 CODES = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64) * ~BLANK
@@ -98,7 +102,7 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id, n_shingles, set_id, keys``: size and identity of the shingle set, and its band keys."""
+    """``doc_id, n_shingles, set_id, keys, sketch``: size, identity, band keys and sketch of the shingle set."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,19 +110,22 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
             for run in in_runs([t or "" for t in batch.column(1).to_pylist()]):
                 sets = [shingle_set(words, shingle_words) for words in word_hashes(run)]
                 sizes = np.array([len(s) for s in sets])
-                keys = iter(band_keys(signatures([s for s in sets if len(s)])).tolist())
+                found = signatures([s for s in sets if len(s)])
+                keys, sketches = iter(band_keys(found).tolist()), iter(found.astype(np.uint8))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(at, len(run)),
                         pa.array(sizes, pa.int64()),
                         pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                         pa.array([next(keys) if n else [] for n in sizes], pa.list_(pa.int64())),
+                        pa.array([next(sketches).tobytes() if n else b"" for n in sizes], pa.binary()),
                     ],
-                    ["doc_id", "n_shingles", "set_id", "keys"],
+                    ["doc_id", "n_shingles", "set_id", "keys", "sketch"],
                 )
                 at += len(run)
 
-    return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, n_shingles long, set_id binary, keys array<long>")
+    schema = "doc_id long, n_shingles long, set_id binary, keys array<long>, sketch binary"
+    return docs.select("doc_id", "text").mapInArrow(read, schema)
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -145,32 +152,49 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: in
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def linked_components(buckets: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def proposed(members: DataFrame, centres: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of each bucket's first members with all later ones of other groups, if they can be similar.
+
+    ``members`` has ``key, node, part, nth, n_shingles, sketch``.
+    """
+
+    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, BINS) for c in ("sketch", "sketch_a"))
+            near = pa.array((left == right).sum(1) >= LEAST_AGREEING)
+            yield batch.select(["a", "b"]).filter(near)
+
+    first = members.where(F.col("nth") <= centres).select("key", *(F.col(c).alias(f"{c}_a") for c in ("node", "part", "nth", "n_shingles", "sketch")))
+    pairs = members.join(first, "key").where("nth > nth_a AND part <> part_a")
+    pairs = pairs.where(F.least("n_shingles", "n_shingles_a") * 100 >= F.greatest("n_shingles", "n_shingles_a") * percent)
+    pairs = pairs.select(F.least("node", "node_a").alias("a"), F.greatest("node", "node_a").alias("b"), "sketch", "sketch_a")
+    return pairs.mapInArrow(agree, "a long, b long").distinct()
+
+
+def linked_components(buckets: DataFrame, prints: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """``node, component`` of the linked documents among those that share buckets (``key, node``)."""
-    centre = buckets.groupBy("key").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
-    shared = stored(buckets.join(centre, "key").select("key", "node", "a"), "near-buckets")
-    pairs = shared.where("node <> a").select("a", F.col("node").alias("b")).distinct()
-    links = stored(confirmed(pairs, docs, shingle_words, percent), "near-links")
+    shared = buckets.groupBy("key").agg(F.min("node").alias("low"), F.count("*").alias("n")).where("n > 1")
+    known = prints.select(F.col("doc_id").alias("node"), "n_shingles", "sketch")
+    waiting = stored(buckets.join(shared, "key").select("key", "node", "low").join(known, "node"), "near-buckets")
+    stars = waiting.withColumn("part", F.col("node")).withColumn("nth", F.when(F.col("node") == F.col("low"), 1).otherwise(2))
+    links = stored(confirmed(proposed(stars, 1, percent), docs, shingle_words, percent), "near-links")
     groups = connected_components(links)
-    waiting = shared.where("node <> a").select("key", "node")  # each centre has met all others
+    waiting = waiting.where("node <> low").drop("low")  # each bucket's smallest member has met all others
     while True:
-        named = waiting.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("part"))
+        named = waiting.join(groups, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component")
         apart = named.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-        named = named.join(apart.select("key"), "key")
         sizes = named.groupBy("key", "part").agg(F.count("*").alias("size"))
         # Members of small groups come first, so that few have to meet a large group.
         order = Window.partitionBy("key").orderBy("size", "part", "node")
-        named = stored(named.join(sizes, ["key", "part"]).withColumn("nth", F.row_number().over(order)), "near-waiting")
+        named = named.join(apart.select("key"), "key").join(sizes, ["key", "part"])
+        named = stored(named.withColumn("nth", F.row_number().over(order)).drop("size"), "near-waiting")
         if named.isEmpty():
             return groups
-        centres = named.where(F.col("nth") <= CENTRES).select("key", F.col("node").alias("a"), F.col("part").alias("part_a"), F.col("nth").alias("nth_a"))
-        pairs = named.join(centres, "key").where("nth > nth_a AND part <> part_a")
-        pairs = pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
-        more = stored(confirmed(pairs, docs, shingle_words, percent), "near-links")
+        more = stored(confirmed(proposed(named, CENTRES, percent), docs, shingle_words, percent), "near-links")
         if not more.isEmpty():
             links = links.union(more)
             groups = connected_components(links)
-        waiting = named.where(F.col("nth") > CENTRES).select("key", "node")
+        waiting = named.where(F.col("nth") > CENTRES).drop("nth", "part")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -188,7 +212,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     sets = prints.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
     sets = stored(sets, "near-sets")
     buckets = prints.join(sets.select(F.col("node").alias("doc_id")), "doc_id").select(F.explode("keys").alias("key"), F.col("doc_id").alias("node"))
-    groups = linked_components(buckets, docs, shingle_words, percent)
+    groups = linked_components(buckets, prints, docs, shingle_words, percent)
     copies = sets.where("n > 1").select("set_id", "node")
     found = prints.select("doc_id", "n_shingles", "set_id").join(copies, "set_id", "left")
     found = found.withColumn("node", F.coalesce("node", "doc_id")).join(groups, "node", "left")
