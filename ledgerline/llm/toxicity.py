@@ -154,6 +154,8 @@ class Scorer:
 
     def margins(self, texts: list[str]) -> np.ndarray:
         """Each text's margin, which is that of its most toxic passage; 0 without words."""
+        if not texts:
+            return np.zeros(0)
         passages = [passages_of(t) for t in texts]
         found = cached(self.words, [w for ps in passages for ws, _ in ps for w in ws], self.word_margins)
         stops = np.cumsum([len(ws) for ps in passages for ws, _ in ps])
