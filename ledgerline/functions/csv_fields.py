@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
-QUOTED_FIELD_PATTERN = r'^"(?:[^"]|"")*"$'
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
+QUOTED_FIELD_PATTERN = r'^"[^"]*+(?:""[^"]*+)*+"$'
 
 
 def strip_line_end(line: Column) -> Column:

@@ -49,7 +49,7 @@ def require_columns(df: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) ->
     names = dict(zip(REQUIRED_FIELDS, REQUIRED_NAMES))
     for c in required:
         if c not in df.columns:
-            raise LoadError(f"Missing required column: {names.get(c, c)}")
+            raise LoadError(f"The export has no column {names.get(c, c)!r}")
 
 
 def parsed_fields(df: DataFrame, order_col: str = "row_id") -> DataFrame:
@@ -161,15 +161,15 @@ def clean_orders(order_lines: DataFrame, check: str | bool = True) -> DataFrame:
     kept = drop_incomplete(parsed_fields(order_lines, order_col))
     if check == "lazy":
         kept = kept.where(
-            F.when(F.col("_negative"), F.raise_error(F.lit("Found rows with negative Sales; aborting load")))
+            F.when(F.col("_negative"), F.raise_error(F.lit("A complete line has an amount below zero")))
             .otherwise(F.lit(True))
         )
     elif check:
         n, neg = load_guard_counts(kept)
         if neg > 0:
-            raise LoadError(f"Found {neg} rows with negative Sales")
+            raise LoadError(f"{neg} complete lines have an amount below zero; nothing was loaded")
         if n == 0:
-            raise LoadError("No rows left after cleaning; aborting load")
+            raise LoadError("The export holds no complete line; nothing was loaded")
     return merge_duplicates(kept.drop("_negative"), order_col=order_col)
 
 

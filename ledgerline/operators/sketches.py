@@ -8,8 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,61 +44,13 @@ def approx_quantiles(df: DataFrame, col: str = "sales", qs: Sequence[float] = DE
     )
 
 
-def misra_gries_summarizer(col: str, capacity: int):
-    """Per-task Misra-Gries summary of ``col`` as a ``mapInPandas`` function.
+def approx_top_items(df: DataFrame, col: str, k: int = 20, tracked: int = 100_000) -> DataFrame:
+    """The ``k`` most frequent values with their estimated counts, ranked by estimate.
 
-    Built inside this factory so Spark ships it by value; executors need only
-    NumPy and pandas.
+    Each task keeps a mergeable summary that follows up to ``tracked`` values;
+    with no more distinct values than that the counts are exact, and otherwise
+    they are off by a few rows in ``tracked`` at most.
     """
-
-    def reduce(counts: pd.Series) -> pd.Series:
-        # Keep at most ``capacity`` counters: subtract the next-largest count from all.
-        if len(counts) <= capacity:
-            return counts
-        ordered = counts.sort_values(ascending=False)
-        kept = ordered.iloc[:capacity] - ordered.iloc[capacity]
-        return kept[kept > 0]
-
-    def summarize(batches):
-        acc = pd.Series(dtype="int64")
-        for pdf in batches:
-            vc = pdf[col].dropna().value_counts()
-            acc = reduce(acc.add(vc, fill_value=0).astype("int64"))
-        yield pd.DataFrame({"item": acc.index.astype(str), "cnt": acc.to_numpy(dtype=np.int64)})
-
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, col: str, capacity: int = 2000) -> DataFrame:
-    """Misra-Gries frequent items of ``col``: (item, est) with est <= exact.
-
-    Each task summarizes its rows into at most ``capacity`` counters; the
-    summaries are mergeable, so they are added per item (a shuffle of at most
-    ``capacity`` rows per task) and reduced again.  Every estimate is below
-    the exact count by at most N / (capacity + 1).
-    """
-    summarize = misra_gries_summarizer(col, capacity)
-
-    partial = df.select(col).mapInPandas(summarize, "item string, cnt bigint")
-    merged = partial.groupBy("item").agg(F.sum("cnt").alias("cnt"))
-    # Reduce the merged summary to ``capacity`` counters: subtract the count
-    # just below the top ``capacity`` from every counter.
-    cut_row = merged.orderBy(F.col("cnt").desc(), F.col("item").asc()).offset(capacity).limit(1)
-    cut = cut_row.select(F.col("cnt").alias("_cut"), F.lit(1).alias("_one"))
-    reduced = (
-        merged.withColumn("_one", F.lit(1))
-        .join(F.broadcast(cut), "_one", "left")
-        .select("item", (F.col("cnt") - F.coalesce(F.col("_cut"), F.lit(0))).alias("est"))
-        .where("est > 0")
-    )
-    return reduced
-
-
-def approx_top_items(df: DataFrame, col: str, k: int = 20, capacity: int = 2000) -> DataFrame:
-    """The ``k`` most frequent values by Misra-Gries estimate, ranked 1..k."""
-    hh = heavy_hitters(df, col, capacity)
-    return (
-        hh.orderBy(F.col("est").desc(), F.col("item").asc())
-        .limit(k)
-        .select(F.col("item").alias(col), F.col("est").cast("bigint").alias("lines_est"))
-    )
+    top = df.where(F.col(col).isNotNull()).agg(F.expr(f"approx_top_k({col}, {k}, {tracked})").alias("top"))
+    hits = top.select(F.explode("top").alias("hit")).select(F.col("hit.item").alias(col), F.col("hit.count").alias("lines_est"))
+    return hits.orderBy(F.desc("lines_est"), col)

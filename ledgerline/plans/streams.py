@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans.pipeline import fresh_warehouse, load_raw_sales, read_raw_sales
 from ledgerline.session import fresh_dir
-from ledgerline.sources.files import read_order_lines
+from ledgerline.sources.files import read_order_lines, table_path
 from ledgerline.streaming import ingest
 
-DELIVERY_FILE_GLOB = "delivery_lines.parquet"
-
 
 def stream_ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export, stream the delivered lines into raw_sales, return the final table."""
     wh = fresh_warehouse(spark, "stream-ingest")
     load_raw_sales(wh, read_order_lines(spark, data_dir))
-    stream = ingest.read_delivery_stream(spark, data_dir, DELIVERY_FILE_GLOB)
+    stream = ingest.read_delivery_table(spark, table_path(data_dir, "delivery_lines"))
     q = ingest.ingest_deliveries(wh, stream, fresh_dir(spark, "stream-ingest-progress"))
     q.awaitTermination()
     ingest.flush_deliveries(wh)
@@ -26,7 +24,7 @@ def stream_ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_kpi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered lines into running daily totals, return them."""
     wh = fresh_warehouse(spark, "stream-kpi")
-    stream = ingest.read_delivery_stream(spark, data_dir, DELIVERY_FILE_GLOB)
+    stream = ingest.read_delivery_table(spark, table_path(data_dir, "delivery_lines"))
     q = ingest.stream_kpi(wh, stream, fresh_dir(spark, "stream-kpi-progress"))
     q.awaitTermination()
     ingest.flush_kpi(wh)

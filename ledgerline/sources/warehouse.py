@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.session import checkpoint_root
+from ledgerline.session import checkpoint_root, fresh_dir
 
 # Typed 18-column landing table of the export.  Text columns are STRING:
 # declared widths such as VARCHAR(200) would make Spark reject the long product
@@ -66,17 +66,16 @@ class Warehouse:
     def replace(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
         """Replace schema and rows of a table (idempotent full load).
 
-        When the new rows are computed from the table itself, they are first
-        cut from their lineage with a reliable checkpoint in the shared
-        checkpoint folder, because Spark cannot overwrite a table it reads.
+        All rows are computed and written beside the table first, so input or
+        code that fails leaves the old table as it was.  The table then takes
+        the finished files' rows, which may stem from the table itself.
         """
-        def write(frame: DataFrame) -> None:
-            w = frame.write.mode("overwrite").format("parquet")
-            if partition_by:
-                w = w.partitionBy(*partition_by)
-            w.saveAsTable(self.name(table))
-
-        _overwrite_safely(self.spark, df, write)
+        finished = fresh_dir(self.spark, f"incoming-{table}")
+        df.write.parquet(finished)
+        written = self.spark.read.schema(df.schema).parquet(finished).write.mode("overwrite").format("parquet")
+        if partition_by:
+            written = written.partitionBy(*partition_by)
+        written.saveAsTable(self.name(table))
 
     def refresh(self, df: DataFrame, table: str, schema: str) -> None:
         """Keep the table and its schema, swap its rows (views survive)."""
@@ -133,18 +132,18 @@ class Warehouse:
         p = parts[0]
         old_parts = current.select(*keys, p).join(touched_keys, list(keys), "left_semi").select(p)
         touched = old_parts.unionByName(incoming.select(p)).distinct()
-        kept = current.join(F.broadcast(touched), p, "left_semi").join(touched_keys, list(keys), "left_anti")
+        # Partition values are bounded by the partition count; as literals they
+        # keep the scan to the touched partitions.
+        values = [r[p] for r in touched.collect()]
+        kept = current.where(F.col(p).isin(values)).join(touched_keys, list(keys), "left_anti")
         # The new contents of the touched partitions, cut from the table they
         # were computed from with a reliable checkpoint in the shared folder.
         checkpoint_root(self.spark)
         out = kept.unionByName(incoming).select(*cols).checkpoint(eager=True)
-        # Partition values are bounded by the partition count; the driver
-        # keeps them to drop touched partitions that end up empty.
-        touched_values = {str(r[p]) for r in touched.collect()}
         filled = {str(r[p]) for r in out.select(p).distinct().collect()}
         self.overwrite_partitions(out, table, p)
-        for v in sorted(touched_values - filled):
-            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({p} = '{v}')")
+        for v in sorted(set(map(str, values)) - filled):
+            self.drop_partition(table, p, v)
 
     def upsert_partitions(self, rows: DataFrame, table: str, partition_col: str, values) -> None:
         """Make the partitions ``values`` of ``table`` hold exactly ``rows``.
@@ -157,7 +156,11 @@ class Warehouse:
         filled = {str(r[0]) for r in rows.select(partition_col).distinct().collect()}
         self.overwrite_partitions(rows, table, partition_col)
         for v in sorted(set(map(str, values)) - filled):
-            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({partition_col} = '{v}')")
+            self.drop_partition(table, partition_col, v)
+
+    def drop_partition(self, table: str, column: str, value: object) -> None:
+        """Drop one partition, if it is there."""
+        self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({column} = '{value}')")
 
     def append(self, df: DataFrame, table: str) -> None:
         """Add rows to a table, creating it on first use."""

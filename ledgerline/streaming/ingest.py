@@ -50,6 +50,15 @@ KPI_CONTRIB_TABLE = "stream_kpi_contributions"
 KPI_TABLE = "stream_kpi_daily"
 
 
+def read_delivery_table(spark: SparkSession, path: str) -> DataFrame:
+    """A stored table of delivered lines as a stream, whether it is one Parquet file or a folder of them."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    files = spark.read.schema(DELIVERY_SCHEMA).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}"):
+        return read_delivery_stream(spark, folder, name)
+    return read_delivery_stream(spark, path, "*.parquet")
+
+
 def read_delivery_stream(spark: SparkSession, folder: str, glob: str = "*", max_files_per_trigger: int | None = None
                          ) -> DataFrame:
     """Delivered lines as a stream of the Parquet files landing in ``folder``."""
@@ -75,12 +84,24 @@ def new_copies(wh: Warehouse, lines: DataFrame, log_table: str, batch_id: int) -
     return arrivals.join(_applied_file_names(wh, log_table, batch_id), "file_name", "left_anti")
 
 
-def _staged(wh: Warehouse, batch: DataFrame, buffer_table: str) -> DataFrame:
-    """Lines still buffered from earlier batches plus this batch's lines."""
+def _staged(wh: Warehouse, batch: DataFrame, buffer_table: str, batch_id: int) -> DataFrame:
+    """The lines that the batch before this one left waiting, plus this batch's lines.
+
+    What each batch leaves is a partition of its own and goes only when a later
+    batch starts, so a batch that runs again after a stop finds the same lines.
+    A flush (a negative id) takes what the last batch left.
+    """
     lines = batch.select(*DELIVERY_COLUMNS)
-    if wh.exists(buffer_table):
-        lines = wh.read(buffer_table).select(*DELIVERY_COLUMNS).unionByName(lines)
-    return lines
+    if not wh.exists(buffer_table):
+        return lines
+    left = sorted(r[0] for r in wh.read(buffer_table).select("batch_id").distinct().collect())
+    earlier = [i for i in left if i < batch_id or batch_id < 0]
+    for i in earlier[:-1]:
+        wh.drop_partition(buffer_table, "batch_id", i)
+    if not earlier:
+        return lines
+    waiting = wh.read(buffer_table).where(F.col("batch_id") == earlier[-1])
+    return waiting.select(*DELIVERY_COLUMNS).unionByName(lines)
 
 
 def _ready_copies(wh: Warehouse, staged: DataFrame, log_table: str, batch_id: int, final: bool):
@@ -100,14 +121,17 @@ def _ready_copies(wh: Warehouse, staged: DataFrame, log_table: str, batch_id: in
     return ready, waiting
 
 
-def _keep_buffered(wh: Warehouse, staged: DataFrame, waiting: DataFrame, buffer_table: str) -> None:
+def _keep_buffered(wh: Warehouse, staged: DataFrame, waiting: DataFrame, buffer_table: str, batch_id: int) -> None:
+    if batch_id < 0:
+        return  # a flush leaves nothing waiting, and applied names are never taken again
     keep = deliveries.distinct_lines(staged.join(waiting, list(deliveries.COPY), "left_semi"))
-    wh.replace(keep.select(*DELIVERY_COLUMNS), buffer_table)
+    keep = keep.select(*DELIVERY_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"))
+    wh.overwrite_partitions(keep, buffer_table, "batch_id")
 
 
 def apply_delivery_batch(wh: Warehouse, batch: DataFrame, batch_id: int, final: bool = False) -> None:
     """Merge the complete copies seen so far into ``raw_sales``, idempotently."""
-    staged = _staged(wh, batch, BUFFER_TABLE).cache()
+    staged = _staged(wh, batch, BUFFER_TABLE, batch_id).cache()
     try:
         ready, waiting = _ready_copies(wh, staged, APPLIED_TABLE, batch_id, final)
         ready = ready.cache()
@@ -123,7 +147,7 @@ def apply_delivery_batch(wh: Warehouse, batch: DataFrame, batch_id: int, final:
             else:
                 wh.upsert(delivered.drop("order_month"), "raw_sales", KEY)
             wh.overwrite_partitions(ready.withColumn("batch_id", F.lit(batch_id).cast("bigint")), APPLIED_TABLE, "batch_id")
-        _keep_buffered(wh, staged, waiting, BUFFER_TABLE)
+        _keep_buffered(wh, staged, waiting, BUFFER_TABLE, batch_id)
     finally:
         staged.unpersist()
 
@@ -158,7 +182,7 @@ def apply_kpi_batch(wh: Warehouse, batch: DataFrame, batch_id: int, final: bool
     months touched are then re-derived from those months' contributions only
     (partition pruning), so late lines update their old day in place.
     """
-    staged = _staged(wh, batch, KPI_BUFFER_TABLE).cache()
+    staged = _staged(wh, batch, KPI_BUFFER_TABLE, batch_id).cache()
     try:
         ready, waiting = _ready_copies(wh, staged, KPI_FILES_TABLE, batch_id, final)
         ready = ready.cache()
@@ -185,7 +209,7 @@ def apply_kpi_batch(wh: Warehouse, batch: DataFrame, batch_id: int, final: bool
             )
             wh.overwrite_partitions(per_day, KPI_TABLE, "order_month")
             wh.overwrite_partitions(ready.withColumn("batch_id", F.lit(batch_id).cast("bigint")), KPI_FILES_TABLE, "batch_id")
-        _keep_buffered(wh, staged, waiting, KPI_BUFFER_TABLE)
+        _keep_buffered(wh, staged, waiting, KPI_BUFFER_TABLE, batch_id)
     finally:
         staged.unpersist()
 
@@ -220,5 +244,6 @@ __all__ = [
     "kpi_result",
     "new_copies",
     "read_delivery_stream",
+    "read_delivery_table",
     "stream_kpi",
 ]

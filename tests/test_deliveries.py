@@ -9,7 +9,9 @@ from decimal import Decimal
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerline.functions.csv_fields import split_csv_line
 from ledgerline.functions.parsing import MISSING_TOKENS
 from ledgerline.operators import cleaning, deliveries
 from ledgerline.schemas import EXPORT_COLUMNS, RAW_SALES_SCHEMA, REQUIRED_NAMES
@@ -181,3 +183,9 @@ def test_lag_profile_agrees_with_late_lines(spark):
     for r in valid:
         p = prof[(r["file_name"], r["received_at"])]
         assert p["lines"] == r["count"] and p["min_lag_days"] <= p["avg_lag_days"] <= p["max_lag_days"]
+
+
+def test_very_long_quoted_field(spark):
+    long = 'x""y,' * 25_000
+    df = spark.createDataFrame([(f'1,"{long}",2',)], "line string").select(split_csv_line(F.col("line")).alias("f"))
+    assert df.first()["f"] == ["1", long.replace('""', '"'), "2"]

@@ -68,12 +68,12 @@ def test_missing_required_column_fails_naming_it(golden):
 
 def test_negative_kept_row_aborts_even_if_merged_total_positive(golden):
     bad = golden.withColumn("sales", F.when(F.col("row_id") == 2, F.lit("-1")).otherwise(F.col("sales")))
-    with pytest.raises(cleaning.LoadError, match="Found 1 rows"):
+    with pytest.raises(cleaning.LoadError, match="1 complete lines"):
         cleaning.clean_orders(bad)
 
 
 def test_only_incomplete_rows_aborts(golden):
-    with pytest.raises(cleaning.LoadError, match="No rows left"):
+    with pytest.raises(cleaning.LoadError, match="no complete line"):
         cleaning.clean_orders(golden.where(F.col("row_id") >= 8))
 
 
@@ -133,7 +133,7 @@ def test_duplicate_profiles_treat_missing_keys_as_one(golden):
 def test_lazy_guard_fails_when_the_query_runs(golden):
     bad = golden.withColumn("sales", F.when(F.col("row_id") == 2, F.lit("-1")).otherwise(F.col("sales")))
     lazy = cleaning.clean_orders(bad, check="lazy")
-    with pytest.raises(Exception, match="negative Sales"):
+    with pytest.raises(Exception, match="below zero"):
         lazy.collect()
     assert cleaning.clean_orders(golden, check="lazy").count() == 6
 

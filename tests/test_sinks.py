@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import cleaning
@@ -75,3 +76,14 @@ def test_partitioned_upsert_rewrites_only_touched_months_and_drops_emptied_ones(
     parts = sorted(r[0] for r in spark.sql(f"SHOW PARTITIONS {wh.name('t')}").collect())
     assert parts == ["order_month=2024-02-01", "order_month=2024-03-01", "order_month=2024-04-01"]
     assert wh.read("t").schema.simpleString().startswith("struct<order_id:string") and schema
+
+
+def test_failed_replacement_leaves_the_old_table(spark, scratch_dir):
+    wh = Warehouse(spark, f"f_{uuid.uuid4().hex[:8]}", os.path.join(scratch_dir, "wh"))
+    wh.replace(spark.range(5), "kept")
+    broken = spark.range(100).withColumn("id", F.when(F.col("id") == 99, F.raise_error(F.lit("stop"))).otherwise(F.col("id")))
+    with pytest.raises(Exception, match="stop"):
+        wh.replace(broken, "kept")
+    assert wh.row_count("kept") == 5
+    wh.replace(wh.read("kept").where("id > 2"), "kept")  # rows computed from the table itself
+    assert wh.row_count("kept") == 2

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import shutil
 import uuid
 
 import pytest
@@ -255,3 +257,37 @@ def test_strict_quality_report_raises_after_reporting(spark):
     assert report.where("passed").count() < 17
     with pytest.raises(quality.QualityError, match="sales_non_negative"):
         quality.quality_report(raw, kpi, cohort, dim, fc, allowed, strict=True)
+
+
+def _copy(name, day, amount):
+    """A made-up delivered file with one order line."""
+    at = dt.datetime(2024, 10, day)
+    return [(name, at, 1, "Order ID,Order Date,Ship Date,Customer ID,Product ID,Sales"),
+            (name, at, 2, f"SO-1,01/10/2024,02/10/2024,CU-1,P-{name},{amount}")]
+
+
+def test_repeated_batch_finds_what_earlier_batches_left_waiting(spark, scratch_dir):
+    wh = _warehouse(spark, scratch_dir)
+    batch = lambda *copies: spark.createDataFrame([line for c in copies for line in c], ingest.DELIVERY_SCHEMA)
+    ingest.apply_kpi_batch(wh, batch(_copy("a", 1, 10)), 0)
+    for _ in range(2):  # the second time as after a stop before the batch was committed
+        ingest.apply_kpi_batch(wh, batch(_copy("b", 2, 5)), 1)
+        assert [float(r["revenue"]) for r in ingest.kpi_result(wh).collect()] == [10]
+    ingest.apply_kpi_batch(wh, batch(_copy("a", 3, 99)), 2)  # a file sent again counts once
+    ingest.flush_kpi(wh)
+    assert [float(r["revenue"]) for r in ingest.kpi_result(wh).collect()] == [15]
+
+
+def test_delivery_table_streams_from_a_file_and_from_a_folder(spark, scratch_dir):
+    lines = spark.createDataFrame(_copy("a", 1, 10), ingest.DELIVERY_SCHEMA)
+    folder = os.path.join(scratch_dir, "lines.parquet")
+    lines.coalesce(1).write.parquet(folder)
+    part = next(f for f in os.listdir(folder) if f.endswith(".parquet"))
+    single = os.path.join(scratch_dir, "single")
+    os.makedirs(single)
+    shutil.copy(os.path.join(folder, part), os.path.join(single, "lines.parquet"))
+    for path in (folder, os.path.join(single, "lines.parquet")):
+        wh = _warehouse(spark, scratch_dir, f"s{len(path)}")
+        ingest.stream_kpi(wh, ingest.read_delivery_table(spark, path), os.path.join(scratch_dir, uuid.uuid4().hex)).awaitTermination()
+        ingest.flush_kpi(wh)
+        assert [float(r["revenue"]) for r in ingest.kpi_result(wh).collect()] == [10]
