@@ -6,8 +6,9 @@ document (optimal densification).  Documents that agree on a band of bins share
 a bucket.  Each bucket proposes a star, its smallest document with every other
 member, instead of all pairs; proposals that sizes and sketches allow are
 confirmed on the full shingle sets.
-Buckets whose members are still unconnected then get further centres until every
-two members are compared or connected, so no link is lost to the star shape.
+Members of a bucket that are still unconnected then meet again by their rarest
+shingles, where every two that could be linked are compared or connected, so no
+link is lost to the star shape.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ BINS = BANDS * ROWS
 #: A document's sketch has the last byte of every bin.  Pairs whose sketches agree in fewer than
 #: LEAST_AGREEING bytes are over four and a half standard deviations below a similarity of 0.8.
 LEAST_AGREEING = 236
-#: Further centres that a bucket gets at once.
-CENTRES = 64
+#: Members of a bucket of rare shingles that meet all others in the first round; each round takes four times as many.
+CENTRES = 512
 
 BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 CODES = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64) * ~BLANK
@@ -128,34 +129,46 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(read, schema)
 
 
+def shingles_of(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
+    """``node, shingles``: the full shingle sets of the documents in ``nodes`` (``node``)."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for run in in_runs([t or "" for t in batch.column(1).to_pylist()]):
+                sets = [shingle_set(words, shingle_words).view(np.int64) for words in word_hashes(run)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(run)), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
+                at += len(run)
+
+    wanted = docs.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    return wanted.select("doc_id", "text").mapInArrow(read, "node long, shingles array<long>")
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets have ``percent`` or more of their union in common."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, own = None, np.zeros(0, np.uint64)
         for batch in batches:
-            a, b, text_a, text_b = (c for c in batch.columns)
-            found = []
-            for i, (x, y) in enumerate(zip(a.to_pylist(), b.to_pylist())):
-                if x != last:
-                    last, own = x, shingle_set(word_hashes([text_a[i].as_py()])[0], shingle_words)
-                other = shingle_set(word_hashes([text_b[i].as_py()])[0], shingle_words)
+            sets = [(c.values.to_numpy(), c.offsets.to_numpy()) for c in (batch.column("set_a"), batch.column("set_b"))]
+            near = np.zeros(len(batch), bool)
+            for i in range(len(batch)):
+                own, other = (values[at[i] : at[i + 1]] for values, at in sets)
                 common = len(np.intersect1d(own, other, assume_unique=True))
-                if 100 * common >= percent * (len(own) + len(other) - common):
-                    found.append((x, y))
-            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+                near[i] = 100 * common >= percent * (len(own) + len(other) - common)
+            yield batch.select(["a", "b"]).filter(pa.array(near))
 
-    texts = docs.select("doc_id", "text")
-    both = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
-        texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"
+    pairs = stored(pairs, "near-pairs")
+    sets = shingles_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), shingle_words)
+    both = pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b").join(
+        sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a"
     )
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    return both.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
 
 
-def proposed(members: DataFrame, centres: int, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of each bucket's first members with all later ones of other groups, if they can be similar.
+def star_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of each bucket's smallest member with every other one, if sizes and sketches allow a link.
 
-    ``members`` has ``key, node, part, nth, n_shingles, sketch``.
+    ``members`` has ``key, node, low, n_shingles, sketch``.
     """
 
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,37 +177,70 @@ def proposed(members: DataFrame, centres: int, percent: int) -> DataFrame:
             near = pa.array((left == right).sum(1) >= LEAST_AGREEING)
             yield batch.select(["a", "b"]).filter(near)
 
-    first = members.where(F.col("nth") <= centres).select("key", *(F.col(c).alias(f"{c}_a") for c in ("node", "part", "nth", "n_shingles", "sketch")))
-    pairs = members.join(first, "key").where("nth > nth_a AND part <> part_a")
+    centres = members.where("node = low").select("key", *(F.col(c).alias(f"{c}_a") for c in ("n_shingles", "sketch")))
+    pairs = members.where("node > low").join(centres, "key")
     pairs = pairs.where(F.least("n_shingles", "n_shingles_a") * 100 >= F.greatest("n_shingles", "n_shingles_a") * percent)
-    pairs = pairs.select(F.least("node", "node_a").alias("a"), F.greatest("node", "node_a").alias("b"), "sketch", "sketch_a")
-    return pairs.mapInArrow(agree, "a long, b long").distinct()
+    return pairs.select(F.col("low").alias("a"), F.col("node").alias("b"), "sketch", "sketch_a").mapInArrow(agree, "a long, b long").distinct()
 
 
-def linked_components(buckets: DataFrame, prints: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """``node, component`` of the linked documents among those that share buckets (``key, node``)."""
-    shared = buckets.groupBy("key").agg(F.min("node").alias("low"), F.count("*").alias("n")).where("n > 1")
-    known = prints.select(F.col("doc_id").alias("node"), "n_shingles", "sketch")
-    waiting = stored(buckets.join(shared, "key").select("key", "node", "low").join(known, "node"), "near-buckets")
-    stars = waiting.withColumn("part", F.col("node")).withColumn("nth", F.when(F.col("node") == F.col("low"), 1).otherwise(2))
-    links = stored(confirmed(proposed(stars, 1, percent), docs, shingle_words, percent), "near-links")
-    groups = connected_components(links)
-    waiting = waiting.where("node <> low").drop("low")  # each bucket's smallest member has met all others
+def rare_buckets(sets: DataFrame, percent: int) -> DataFrame:
+    """Buckets ``key, node, n, rest`` of documents that share one of their rarest shingles.
+
+    Order every set from its rarest shingle to its most frequent one; ``rest``
+    counts the shingles from ``key`` on.  The first shingle that two sets share
+    has all that they share in the rest of both, so linked documents meet in a
+    bucket where both rests are as large as a link needs.
+    """
+    entries = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("key"))
+    shared = entries.groupBy("key").agg(F.count("*").alias("frequency")).where("frequency > 1")
+    order = Window.partitionBy("node").orderBy(F.desc("frequency"), F.desc("key"))
+    ranked = entries.join(shared, "key").withColumn("rest", F.row_number().over(order))
+    return ranked.where(F.col("rest") * 100 >= F.col("n") * percent).select("key", "node", "n", "rest")
+
+
+def remaining_links(buckets: DataFrame, links: DataFrame, groups: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``node, component`` after comparing all members of ``rare_buckets`` that no links connect yet.
+
+    Each round compares some members of every bucket with all later ones.
+    Members of small groups come first, so that few have to meet a large group.
+    """
+    # Of two linked documents, the smaller one has so many shingles in common with the other.
+    leads = F.col("rest") * (100 + percent) >= F.col("n") * 2 * percent
+    whole, part = Window.partitionBy("key"), Window.partitionBy("key", "part")
+    waiting, centres = buckets.withColumn("leads", leads), CENTRES
     while True:
         named = waiting.join(groups, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component")
-        apart = named.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-        sizes = named.groupBy("key", "part").agg(F.count("*").alias("size"))
-        # Members of small groups come first, so that few have to meet a large group.
-        order = Window.partitionBy("key").orderBy("size", "part", "node")
-        named = named.join(apart.select("key"), "key").join(sizes, ["key", "part"])
-        named = stored(named.withColumn("nth", F.row_number().over(order)).drop("size"), "near-waiting")
+        apart = (F.min("part").over(whole) < F.max("part").over(whole)) & F.max("leads").over(whole)
+        named = named.withColumn("apart", apart).where("apart").withColumn("size", F.count("*").over(part))
+        order = whole.orderBy(F.desc("leads"), "size", "part", "node")
+        named = stored(named.withColumn("nth", F.row_number().over(order)).drop("apart", "size"), "near-waiting")
         if named.isEmpty():
             return groups
-        more = stored(confirmed(proposed(named, CENTRES, percent), docs, shingle_words, percent), "near-links")
+        first = named.where((F.col("nth") <= centres) & F.col("leads"))
+        first = first.select("key", *(F.col(c).alias(f"{c}_a") for c in ("node", "part", "nth", "n", "rest")))
+        enough = F.least("rest", "rest_a") * (100 + percent) >= (F.col("n") + F.col("n_a")) * percent
+        pairs = named.join(first, "key").where((F.col("nth") > F.col("nth_a")) & (F.col("part") != F.col("part_a")) & enough)
+        pairs = pairs.select(F.least("node", "node_a").alias("a"), F.greatest("node", "node_a").alias("b")).distinct()
+        more = stored(confirmed(pairs, docs, shingle_words, percent), "near-links")
         if not more.isEmpty():
             links = links.union(more)
             groups = connected_components(links)
-        waiting = named.where(F.col("nth") > CENTRES).drop("nth", "part")
+        waiting, centres = named.where(F.col("nth") > centres).drop("nth", "part"), centres * 4
+
+
+def linked_components(buckets: DataFrame, prints: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``node, component`` of the linked documents among those that share buckets (``key, node``)."""
+    shared = buckets.groupBy("key").agg(F.min("node").alias("low"), F.count("*").alias("n")).where("n > 1")
+    known = prints.select(F.col("doc_id").alias("node"), "n_shingles", "sketch")
+    members = stored(buckets.join(shared, "key").select("key", "node", "low").join(known, "node"), "near-buckets")
+    links = stored(confirmed(star_pairs(members, percent), docs, shingle_words, percent), "near-links")
+    groups = connected_components(links)
+    # Each bucket's smallest member has met all others; those may still have links among themselves.
+    others = members.where("node > low").select("key", "node").join(groups, "node", "left").withColumn("part", F.coalesce("component", "node"))
+    apart = others.groupBy("key").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
+    nodes = stored(others.join(apart, "key", "left_semi").select("node").distinct(), "near-apart")
+    rare = stored(rare_buckets(shingles_of(docs, nodes, shingle_words), percent), "near-rare")
+    return remaining_links(rare, links, groups, docs, shingle_words, percent)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
