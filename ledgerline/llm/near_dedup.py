@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.byte_bpe import in_runs
@@ -129,6 +129,26 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(read, schema)
 
 
+def texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``doc_id, text`` of the documents in ``nodes`` (``node``).
+
+    The wanted ids first travel to the texts as bits at hashed positions, two
+    bytes an id.  While Spark finds that table small enough to broadcast, only
+    texts that pass it are shuffled; beyond that, all are.
+    """
+    places = max(1, nodes.count()) * 16
+
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(places))
+
+    wanted = nodes.select(place("node").alias("place"))
+    bits = wanted.groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    passing = docs.select("doc_id", "text", place("doc_id").alias("place")).withColumn("bucket", F.bitmap_bucket_number("place"))
+    byte = F.expr("cast(conv(hex(substring(bits, cast(bitmap_bit_position(place) div 8 as int) + 1, 1)), 16, 10) as int)")
+    passing = passing.join(stored(bits, "near-wanted"), "bucket").where(F.getbit(byte, F.bitmap_bit_position("place").cast("int") % 8) == 1)
+    return passing.select("doc_id", "text").join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+
+
 def shingles_of(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
     """``node, shingles``: the full shingle sets of the documents in ``nodes`` (``node``)."""
 
@@ -140,8 +160,7 @@ def shingles_of(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFr
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(run)), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
                 at += len(run)
 
-    wanted = docs.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    return wanted.select("doc_id", "text").mapInArrow(read, "node long, shingles array<long>")
+    return texts_of(docs, nodes).mapInArrow(read, "node long, shingles array<long>")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
