@@ -31,6 +31,19 @@ def made_up_docs() -> list[tuple[int, str | None, str, int]]:
     return [(i * 3 % 1000 + 1, t, "clash", 1) for i, t in enumerate(texts)]
 
 
+def made_up_family() -> list[tuple[int, str, str, int]]:
+    """Edited versions of one text, most of them too far from each other for a link, and edits of those."""
+    pick = random.Random(5)
+    words = [f"w{i}" for i in range(2000)]
+    texts = [pick.choices(words, k=120)]
+    for i in range(160):
+        own = list(texts[0] if i < 120 else texts[pick.randrange(1, 120)])
+        for _ in range(10 if i < 120 else 4):
+            own[pick.randrange(len(own))] = pick.choice(words)
+        texts.append(own)
+    return [(i, " ".join(t), "clash", 1) for i, t in enumerate(texts)]
+
+
 def test_exact_duplicates(spark):
     rows = made_up_docs()
     plain = {i: re.sub(r"[\x20\x09-\x0D]+", " ", t or "") for i, t, *_ in rows}
@@ -43,9 +56,9 @@ def test_exact_duplicates(spark):
     assert exact_dedup.exact_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
-@pytest.mark.parametrize("size", [2, 5])
-def test_near_duplicates(spark, size):
-    rows = made_up_docs()
+@pytest.mark.parametrize(("made_up", "size"), [(made_up_docs, 2), (made_up_docs, 5), (made_up_family, 2)])
+def test_near_duplicates(spark, made_up, size):
+    rows = made_up()
 
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
