@@ -7,7 +7,8 @@ corpus.  Every task trains the network on masked positions of its own documents
 and the results are averaged, weighted by positions, in a tree.
 
 The network predicts one of CLASSES word classes; a word's share of its class is
-taken from the counts.  Words beyond the vocabulary form a class of their own.
+taken from the counts.  Words beyond the vocabulary form a class of their own,
+of any size: their counts stay in a table that is joined to the documents' words.
 """
 
 from __future__ import annotations
@@ -40,7 +41,10 @@ COUNT_WORDS = 200_000
 
 
 class Vocabulary(NamedTuple):
-    """The most frequent words, the class of each and its log-share of that class; the last entry is for all others."""
+    """The most frequent words, the class of each and its log-share of that class.
+
+    The last entry is for all other words; the logarithm of a word's own count completes its share.
+    """
 
     number: dict[str, int]
     classes: np.ndarray
@@ -69,11 +73,11 @@ def word_counts(docs: DataFrame) -> DataFrame:
 def build_vocabulary(counts: DataFrame, size: int) -> Vocabulary:
     """The ``size`` most frequent words in classes of about equal weight."""
     top = counts.orderBy(F.desc("n"), "word").limit(size).toPandas()
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     n = top["n"].to_numpy(np.float64)
     classes = np.minimum((np.cumsum(n) - n) / max(n.sum(), 1) * (CLASSES - 1), CLASSES - 2).astype(np.int64)
     share = n / np.bincount(classes, n, CLASSES)[classes] if len(n) else n
-    others = max(1, distinct - len(top))
+    others = max(1, total - int(n.sum()))
     return Vocabulary(
         {w: i for i, w in enumerate(top["word"])},
         np.append(classes, CLASSES - 1),
@@ -174,19 +178,28 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary, rate: float = 1.0) ->
     return [w.reshape(s.shape) for w, s in zip(np.split(weights, np.cumsum([s.size for s in start])[:-1]), start)]
 
 
+def other_words(texts: list[str], vocabulary: Vocabulary) -> list[Counter[str]]:
+    """Each text's words beyond the vocabulary."""
+    return [Counter(w for w in text.lower().split() if w not in vocabulary.number) for text in texts]
+
+
 def score_documents(docs: DataFrame, vocabulary_size: int = 4096) -> DataFrame:
     """``doc_id, n_words, log_likelihood, mean_log_likelihood`` of every document's whole text.
 
     A null or empty text has no words, a likelihood of 0 and no mean.  Repeated
     documents count as often as they occur, and other columns are not read.
     """
-    vocabulary = build_vocabulary(stored(word_counts(docs), "lm-words"), vocabulary_size)
+    counts_of_all = stored(word_counts(docs), "lm-words")
+    vocabulary = build_vocabulary(counts_of_all, vocabulary_size)
     shared = docs.sparkSession.sparkContext.broadcast((train_network(docs, vocabulary), vocabulary))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
         network, words = shared.value
+        row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            sizes, sums = [], []
+            sizes, sums, others = [], [], []
             for run in in_runs([t or "" for t in batch.column(1).to_pylist()]):
                 line, places, counts = word_windows(run, words)
                 found = np.zeros(len(places) + 1)
@@ -198,10 +211,23 @@ def score_documents(docs: DataFrame, vocabulary_size: int = 4096) -> DataFrame:
                 total = np.cumsum(found)
                 sizes.append(counts)
                 sums.append(total[stops] - total[stops - counts])
+                others += other_words(run, words)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.concatenate(sizes or [[]]), pa.int64()), pa.array(np.concatenate(sums or [[]]), pa.float64())],
-                ["doc_id", "n_words", "log_likelihood"],
+                [
+                    pa.array(range(row, row + len(batch)), pa.int64()),
+                    batch.column(0),
+                    pa.array(np.concatenate(sizes or [[]]), pa.int64()),
+                    pa.array(np.concatenate(sums or [[]]), pa.float64()),
+                    pa.array([list(o.items()) for o in others], pa.map_(pa.string(), pa.int64())),
+                ],
+                ["row", "doc_id", "n_words", "predicted", "others"],
             )
-
-    scored = docs.select("doc_id", "text").mapInArrow(score, "doc_id long, n_words long, log_likelihood double")
-    return scored.withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
+            row += len(batch)
+
+    schema = "row long, doc_id long, n_words long, predicted double, others map<string, long>"
+    scored = stored(docs.select("doc_id", "text").mapInArrow(score, schema), "lm-scores")
+    others = scored.select("row", F.explode("others").alias("word", "times")).join(counts_of_all, "word")
+    shares = others.groupBy("row").agg(F.sum(F.col("times") * F.log("n")).alias("shares"))
+    likelihood = F.col("predicted") + F.coalesce("shares", F.lit(0.0))
+    whole = scored.drop("others").join(shares, "row", "left").select("doc_id", "n_words", likelihood.alias("log_likelihood"))
+    return whole.withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))

@@ -92,3 +92,11 @@ def test_language_model_prefers_known_order(spark):
     assert found[1000]["log_likelihood"] > found[1001]["log_likelihood"] + 30
     assert tuple(found[1002])[1:] == tuple(found[1003])[1:] == (0, 0.0, None)
     assert lm_score.score_documents(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_words_beyond_the_vocabulary_keep_their_counts(spark):
+    texts = ["common " * 50, "often " * 20, "once", "common often", None]
+    rows = [(i, t, "x", 0) for i, t in enumerate(texts)] + [(2, "often", "x", 0)]
+    found = lm_score.score_documents(spark.createDataFrame(rows, DOCS), vocabulary_size=1).collect()
+    alone = sorted(r["log_likelihood"] for r in found if r["doc_id"] == 2)
+    assert len(found) == 6 and alone[1] - alone[0] == pytest.approx(np.log(22), abs=1e-4)
