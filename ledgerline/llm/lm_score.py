@@ -30,8 +30,6 @@ from ledgerline.llm.stored import stored
 SIDE = 2
 CLASSES = 128
 WORD_DIMS, HIDDEN = 12, 24
-#: One of so many positions is masked for training, in every document.
-MASK_EVERY = 32
 #: Positions per gradient step, and per scoring step.
 STEP, SCORE_STEP = 256, 1 << 14
 #: Models averaged by one task.
@@ -135,7 +133,7 @@ def train_step(network: list[np.ndarray], line: np.ndarray, at: np.ndarray, want
 
 
 def train_network(docs: DataFrame, vocabulary: Vocabulary, rate: float = 1.0) -> list[np.ndarray]:
-    """A network trained on masked positions of all documents."""
+    """A network trained on every position of all documents, each masked once."""
     start = initial_network(len(vocabulary.number))
     shared = docs.sparkSession.sparkContext.broadcast((start, vocabulary))
     schema = "task long, positions double, network binary"
@@ -148,8 +146,7 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary, rate: float = 1.0) ->
         for batch in batches:
             for run in in_runs([t or "" for t in batch.column(0).to_pylist()]):
                 line, places, _ = word_windows(run, words)
-                offset = positions % MASK_EVERY
-                masked = np.random.default_rng([task, positions]).permutation(places[offset::MASK_EVERY])
+                masked = np.random.default_rng([task, positions]).permutation(places)
                 for at in np.array_split(masked, -(-len(masked) // STEP)) if len(masked) else ():
                     train_step(network, line, at, words.classes[line[at]], rate)
                 positions += len(places)

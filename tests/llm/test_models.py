@@ -100,3 +100,9 @@ def test_words_beyond_the_vocabulary_keep_their_counts(spark):
     found = lm_score.score_documents(spark.createDataFrame(rows, DOCS), vocabulary_size=1).collect()
     alone = sorted(r["log_likelihood"] for r in found if r["doc_id"] == 2)
     assert len(found) == 6 and alone[1] - alone[0] == pytest.approx(np.log(22), abs=1e-4)
+
+
+def test_every_position_is_a_target(spark):
+    rows = [(i, "start" + " next" * 31, "x", 0) for i in range(4000)]
+    found = lm_score.score_documents(spark.createDataFrame(rows, DOCS).coalesce(1)).first()
+    assert found["mean_log_likelihood"] > -0.3
