@@ -6,9 +6,10 @@ words get, each predicted with itself hidden.  Word counts come from the whole
 corpus.  Every task trains the network on masked positions of its own documents
 and the results are averaged, weighted by positions, in a tree.
 
-The network predicts one of CLASSES word classes; a word's share of its class is
-taken from the counts.  Words beyond the vocabulary form a class of their own,
-of any size: their counts stay in a table that is joined to the documents' words.
+The network predicts the word's class and then, from the same hidden layer, the
+word among the members of its class.  Words beyond the vocabulary are predicted
+in groups by checksum, so that the network's size is bounded; a word's share of
+its group comes from a table of all counts that is joined to the documents' words.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections import Counter
 from collections.abc import Iterator
 from itertools import islice
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -29,24 +31,34 @@ from ledgerline.llm.stored import stored
 #: Words on each side that the network sees.
 SIDE = 2
 CLASSES = 128
+#: Groups of the words beyond the vocabulary.
+GROUPS = 4096
 WORD_DIMS, HIDDEN = 12, 24
 #: Positions per gradient step, and per scoring step.
-STEP, SCORE_STEP = 256, 1 << 14
+STEP, SCORE_STEP = 4096, 1 << 14
 #: Models averaged by one task.
 FAN_IN = 16
+#: A step moves a word's vector by the mean of its gradients, or by less if there are fewer than this.
+LEAST_SHARED = 32
 #: Distinct words that a task counts before it hands them on.
 COUNT_WORDS = 200_000
 
 
 class Vocabulary(NamedTuple):
-    """The most frequent words, the class of each and its log-share of that class.
+    """Entries that the network tells apart: the most frequent words, then groups of all others.
 
-    The last entry is for all other words; the logarithm of a word's own count completes its share.
+    Entries of one class follow each other; ``first`` has the first entry of each class.
     """
 
     number: dict[str, int]
+    groups: list[int]
+    counts: np.ndarray
     classes: np.ndarray
-    log_share: np.ndarray
+    first: np.ndarray
+
+    def entries(self, words: list[str]) -> list[int]:
+        get, groups = self.number.get, self.groups
+        return [groups[crc32(w.encode()) % GROUPS] if (n := get(w)) is None else n for w in words]
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -69,72 +81,128 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def build_vocabulary(counts: DataFrame, size: int) -> Vocabulary:
-    """The ``size`` most frequent words in classes of about equal weight."""
+    """The ``size`` most frequent words and the groups of all others, in classes of about equal weight."""
     top = counts.orderBy(F.desc("n"), "word").limit(size).toPandas()
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    n = top["n"].to_numpy(np.float64)
-    classes = np.minimum((np.cumsum(n) - n) / max(n.sum(), 1) * (CLASSES - 1), CLASSES - 2).astype(np.int64)
-    share = n / np.bincount(classes, n, CLASSES)[classes] if len(n) else n
-    others = max(1, total - int(n.sum()))
-    return Vocabulary(
-        {w: i for i, w in enumerate(top["word"])},
-        np.append(classes, CLASSES - 1),
-        np.log(np.append(share, 1 / others)).astype(np.float32),
-    )
-
-
-def initial_network(words: int, seed: int = 11) -> list[np.ndarray]:
-    """Word vectors (one for unknown words and one for the ends of a text), hidden layer and output layer."""
+    group = F.crc32(F.col("word").cast("binary")) % GROUPS
+    others = np.zeros(GROUPS, np.int64)
+    for at, n in counts.groupBy(group).agg(F.sum("n")).collect():
+        others[at] = n
+    for word, n in zip(top["word"], top["n"]):
+        others[crc32(word.encode()) % GROUPS] -= n
+    used = np.flatnonzero(others)
+    groups = np.zeros(GROUPS, np.int64)
+    groups[used] = len(top) + np.arange(len(used))
+    n = np.append(top["n"].to_numpy(np.float64), others[used])
+    classes = np.minimum((np.cumsum(n) - n) / max(n.sum(), 1) * CLASSES, CLASSES - 1).astype(np.int64)
+    return Vocabulary({w: i for i, w in enumerate(top["word"])}, groups.tolist(), n, classes, np.searchsorted(classes, np.arange(CLASSES + 1)))
+
+
+def initial_network(vocabulary: Vocabulary, seed: int = 11) -> list[np.ndarray]:
+    """Entry vectors (and one for the ends of a text), hidden layer, and output layers of classes and of their members.
+
+    The output layers start with the shares that the counts give.
+    """
     random = np.random.default_rng(seed)
-    shapes = [(words + 2, WORD_DIMS), (2 * SIDE * WORD_DIMS + 1, HIDDEN), (HIDDEN + 1, CLASSES)]
-    return [random.normal(0, 0.3 if i == 0 else s[0] ** -0.5, s).astype(np.float32) for i, s in enumerate(shapes)]
+    n, classes = vocabulary.counts, vocabulary.classes
+    weights = np.bincount(classes, n, CLASSES)
+    vectors = random.normal(0, 0.3, (len(n) + 1, WORD_DIMS))
+    inner = random.normal(0, (2 * SIDE * WORD_DIMS + 1) ** -0.5, (2 * SIDE * WORD_DIMS + 1, HIDDEN))
+    outer = np.vstack([np.zeros((HIDDEN, CLASSES)), np.log(np.maximum(weights, 0.1) / max(n.sum(), 1))])
+    members = np.column_stack([np.zeros((len(n), HIDDEN)), np.log(n / weights[classes])])
+    return [w.astype(np.float32) for w in (vectors, inner, outer, members)]
 
 
 def word_windows(texts: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts' word ids with SIDE end marks around each text, positions of the words, and words per text."""
-    unknown, end = len(vocabulary.number), len(vocabulary.number) + 1
+    """All texts' entries with SIDE end marks around each text, positions of the words, and words per text."""
+    end = len(vocabulary.counts)
     ids: list[int] = [end] * SIDE
-    sizes, get = [], vocabulary.number.get
+    sizes = []
     for text in texts:
         words = text.lower().split()
-        ids += [get(w, unknown) for w in words]
+        ids += vocabulary.entries(words)
         ids += [end] * SIDE
         sizes.append(len(words))
     line = np.array(ids, np.int32)
     return line, np.flatnonzero(line != end), np.array(sizes)
 
 
-def predict(network: list[np.ndarray], line: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Log-probabilities of the classes at some positions, from the words around them."""
-    vectors, inner, outer = network
-    around = line[at[:, None] + np.array([*range(-SIDE, 0), *range(1, SIDE + 1)])]
-    seen = vectors[around].reshape(len(at), -1)
-    hidden = np.tanh(seen @ inner[:-1] + inner[-1])
-    logits = hidden @ outer[:-1] + outer[-1]
+def log_softmax(logits: np.ndarray) -> np.ndarray:
     logits -= logits.max(1, keepdims=True)
     logits -= np.log(np.exp(logits).sum(1, keepdims=True))
-    return logits, hidden, seen, around
+    return logits
 
 
-def train_step(network: list[np.ndarray], line: np.ndarray, at: np.ndarray, wanted: np.ndarray, rate: float) -> None:
+def softmax(logits: np.ndarray) -> np.ndarray:
+    logits -= logits.max(1, keepdims=True)
+    np.exp(logits, out=logits)
+    logits /= logits.sum(1, keepdims=True)
+    return logits
+
+
+def look_around(network: list[np.ndarray], line: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hidden layer at some positions, and the vectors and entries around them that it comes from."""
+    vectors, inner = network[:2]
+    around = line[at[:, None] + np.array([*range(-SIDE, 0), *range(1, SIDE + 1)])]
+    seen = vectors[around].reshape(len(at), -1)
+    return np.tanh(seen @ inner[:-1] + inner[-1]), seen, around
+
+
+def by_class(vocabulary: Vocabulary, line: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice]]]:
+    """An order of the positions by class, and for each class with several members its places in that order and its members."""
+    classes = vocabulary.classes[line[at]]
+    stops = np.cumsum(np.bincount(classes, minlength=CLASSES)).tolist()
+    first = vocabulary.first.tolist()
+    parts = zip([0, *stops], stops, first, first[1:])
+    return np.argsort(classes.astype(np.uint8), kind="stable"), [(slice(a, b), slice(c, d)) for a, b, c, d in parts if a < b and c + 1 < d]
+
+
+def log_chances(network: list[np.ndarray], vocabulary: Vocabulary, line: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Log-probabilities of the entries at some positions, given the words around them."""
+    order, parts = by_class(vocabulary, line, at)
+    at = at[order]
+    outer, members = network[2:]
+    hidden = look_around(network, line, at)[0]
+    found = log_softmax(hidden @ outer[:-1] + outer[-1])[np.arange(len(at)), vocabulary.classes[line[at]]]
+    for rows, own in parts:
+        chances = log_softmax(hidden[rows] @ members[own, :-1].T + members[own, -1])
+        found[rows] += chances[np.arange(len(chances)), line[at[rows]] - own.start]
+    back = np.empty_like(found)
+    back[order] = found
+    return back
+
+
+def train_step(network: list[np.ndarray], vocabulary: Vocabulary, line: np.ndarray, at: np.ndarray, rate: float) -> None:
     """One gradient step on masked positions."""
-    vectors, inner, outer = network
-    logits, hidden, seen, around = predict(network, line, at)
-    error = np.exp(logits)
-    error[np.arange(len(at)), wanted] -= 1
+    vectors, inner, outer, members = network
+    order, parts = by_class(vocabulary, line, at)
+    at = at[order]
+    hidden, seen, around = look_around(network, line, at)
+    error = softmax(hidden @ outer[:-1] + outer[-1])
+    error[np.arange(len(at)), vocabulary.classes[line[at]]] -= 1
+    back = error @ outer[:-1].T
+    for rows, own in parts:
+        miss = softmax(hidden[rows] @ members[own, :-1].T + members[own, -1])
+        miss[np.arange(len(miss)), line[at[rows]] - own.start] -= 1
+        back[rows] += miss @ members[own, :-1]
+        miss *= rate / max(len(miss), STEP // CLASSES)
+        members[own, :-1] -= miss.T @ hidden[rows]
+        members[own, -1] -= miss.sum(0)
     error *= rate / len(at)
-    back = (error @ outer[:-1].T) * (1 - hidden**2)
+    back *= 1 - hidden**2
     into = (back @ inner[:-1].T).reshape(-1, WORD_DIMS)
+    back *= rate / len(at)
     outer[:-1] -= hidden.T @ error
     outer[-1] -= error.sum(0)
     inner[:-1] -= seen.T @ back
     inner[-1] -= back.sum(0)
-    np.subtract.at(vectors, around.ravel(), into)
+    near = around.ravel()
+    into *= (rate / np.maximum(np.bincount(near), LEAST_SHARED)[near, None]).astype(np.float32)
+    np.subtract.at(vectors.reshape(-1), (near[:, None] * WORD_DIMS + np.arange(WORD_DIMS)).ravel(), into.ravel())
 
 
 def train_network(docs: DataFrame, vocabulary: Vocabulary, rate: float = 1.0) -> list[np.ndarray]:
     """A network trained on every position of all documents, each masked once."""
-    start = initial_network(len(vocabulary.number))
+    start = initial_network(vocabulary)
     shared = docs.sparkSession.sparkContext.broadcast((start, vocabulary))
     schema = "task long, positions double, network binary"
 
@@ -148,7 +216,7 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary, rate: float = 1.0) ->
                 line, places, _ = word_windows(run, words)
                 masked = np.random.default_rng([task, positions]).permutation(places)
                 for at in np.array_split(masked, -(-len(masked) // STEP)) if len(masked) else ():
-                    train_step(network, line, at, words.classes[line[at]], rate)
+                    train_step(network, words, line, at, rate)
                 positions += len(places)
         if positions:
             data = np.concatenate([w.ravel() for w in network]).tobytes()
@@ -194,6 +262,7 @@ def score_documents(docs: DataFrame, vocabulary_size: int = 4096) -> DataFrame:
         from pyspark import TaskContext
 
         network, words = shared.value
+        log_totals = np.where(np.arange(len(words.counts)) < len(words.number), 0, np.log(words.counts))
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             sizes, sums, others = [], [], []
@@ -202,8 +271,7 @@ def score_documents(docs: DataFrame, vocabulary_size: int = 4096) -> DataFrame:
                 found = np.zeros(len(places) + 1)
                 for i in range(0, len(places), SCORE_STEP):
                     at = places[i : i + SCORE_STEP]
-                    chances = predict(network, line, at)[0][np.arange(len(at)), words.classes[line[at]]]
-                    found[i + 1 : i + 1 + len(at)] = chances + words.log_share[line[at]]
+                    found[i + 1 : i + 1 + len(at)] = log_chances(network, words, line, at) - log_totals[line[at]]
                 stops = np.cumsum(counts)
                 total = np.cumsum(found)
                 sizes.append(counts)

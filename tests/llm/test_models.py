@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -95,7 +96,9 @@ def test_language_model_prefers_known_order(spark):
 
 
 def test_words_beyond_the_vocabulary_keep_their_counts(spark):
-    texts = ["common " * 50, "often " * 20, "once", "common often", None]
+    once = "acjd"
+    assert crc32(once.encode()) % lm_score.GROUPS == crc32(b"often") % lm_score.GROUPS
+    texts = ["common " * 50, "often " * 20, once, "common often", None]
     rows = [(i, t, "x", 0) for i, t in enumerate(texts)] + [(2, "often", "x", 0)]
     found = lm_score.score_documents(spark.createDataFrame(rows, DOCS), vocabulary_size=1).collect()
     alone = sorted(r["log_likelihood"] for r in found if r["doc_id"] == 2)
@@ -106,3 +109,11 @@ def test_every_position_is_a_target(spark):
     rows = [(i, "start" + " next" * 31, "x", 0) for i in range(4000)]
     found = lm_score.score_documents(spark.createDataFrame(rows, DOCS).coalesce(1)).first()
     assert found["mean_log_likelihood"] > -0.3
+
+
+def test_context_tells_words_of_one_class_apart(spark):
+    texts = ["x " * 50 + "a " + "x " * 50, "y " * 50 + "b " + "y " * 50]
+    odd = ["x " * 50 + "b " + "x " * 50, "y " * 50 + "a " + "y " * 50]
+    rows = [(i % 2, texts[i % 2], "x", 0) for i in range(6000)] + [(2, odd[0], "x", 0), (3, odd[1], "x", 0)]
+    found = {r["doc_id"]: r["log_likelihood"] for r in lm_score.score_documents(spark.createDataFrame(rows, DOCS).coalesce(1)).collect()}
+    assert found[0] > found[2] + 1 and found[1] > found[3] + 1
