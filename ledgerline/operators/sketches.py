@@ -1,7 +1,8 @@
 """Approximate answers from mergeable sketches, in one pass with bounded state.
 
 Each sketch is built per task and merged, so the shuffle carries sketches,
-not rows, and a hot key cannot concentrate rows in one task.
+not rows, and a hot key cannot concentrate rows in one task.  The most frequent
+items are counted exactly.
 """
 
 from __future__ import annotations
@@ -44,13 +45,11 @@ def approx_quantiles(df: DataFrame, col: str = "sales", qs: Sequence[float] = DE
     )
 
 
-def approx_top_items(df: DataFrame, col: str, k: int = 20, tracked: int = 100_000) -> DataFrame:
-    """The ``k`` most frequent values with their estimated counts, ranked by estimate.
+def approx_top_items(df: DataFrame, col: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent values with their counts, ranked by count.
 
-    Each task keeps a mergeable summary that follows up to ``tracked`` values;
-    with no more distinct values than that the counts are exact, and otherwise
-    they are off by a few rows in ``tracked`` at most.
+    Every value is counted, since summaries of bounded size can't name the top
+    of a large catalogue that sells evenly.  Tasks count before the shuffle.
     """
-    top = df.where(F.col(col).isNotNull()).agg(F.expr(f"approx_top_k({col}, {k}, {tracked})").alias("top"))
-    hits = top.select(F.explode("top").alias("hit")).select(F.col("hit.item").alias(col), F.col("hit.count").alias("lines_est"))
-    return hits.orderBy(F.desc("lines_est"), col)
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("lines_est"))
+    return counts.orderBy(F.desc("lines_est"), col).limit(k)

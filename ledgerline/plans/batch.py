@@ -193,7 +193,7 @@ def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty products on the most clean lines, from one-pass frequent-item summaries."""
+    """The twenty products on the most clean lines."""
     top = sketches.approx_top_items(clean_lines(spark, data_dir), "product_id", k=20)
     rank = F.row_number().over(Window.orderBy(F.col("lines_est").desc(), F.col("product_id").asc()))
     return top.select("product_id", "lines_est", rank.cast("int").alias("rank"))

@@ -95,7 +95,7 @@ def test_sketches_meet_their_error_bounds(spark, scale):
         assert lo <= r["q"] * n + 0.01 * n and hi >= r["q"] * n - 0.01 * n
 
     counts = raw.groupBy("product_id").count().toPandas().set_index("product_id")["count"]
-    top = sketches.approx_top_items(raw, "product_id", k=20, tracked=60).collect()
+    top = sketches.approx_top_items(raw, "product_id", k=20).collect()
     twentieth = counts.sort_values(ascending=False).iloc[min(19, len(counts) - 1)]
     for r in top:
         assert abs(r["lines_est"] - counts[r["product_id"]]) <= max(0.001 * n, n / 61)
@@ -141,3 +141,9 @@ def test_top_items_of_an_even_catalogue(spark):
     even = spark.range(15_000).selectExpr("concat('P', id % 5000) AS product_id")
     top = sketches.approx_top_items(even, "product_id", k=20).collect()
     assert [r["lines_est"] for r in top] == [3] * 20
+
+
+def test_top_items_of_a_large_even_catalogue(spark):
+    even = spark.range(2_000_000).selectExpr("concat('P', id % 1000000) AS product_id")
+    top = sketches.approx_top_items(even, "product_id", k=20).collect()
+    assert [r["lines_est"] for r in top] == [2] * 20
