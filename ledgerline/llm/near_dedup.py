@@ -271,8 +271,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     shingle, and a null or empty text has none and is linked with nothing.
     Returns ``doc_id``; ``n_shingles``; ``component_id``, the smallest document
     that links lead to; ``kept``, whether that is the document itself.  Other
-    columns are not read, and an empty table gives no rows.
+    columns are not read, and an empty table gives no rows.  The signatures find
+    links from 80 percent on, so lower values are refused.
     """
+    if percent < 80:
+        raise ValueError(f"percent must be 80 or more, not {percent}")
     prints = stored(fingerprints(docs, shingle_words), "near-prints")
     sets = prints.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
     sets = stored(sets, "near-sets")

@@ -120,3 +120,8 @@ def test_large_package_directory(monkeypatch):
     members = web_archive.zip_members(file, len(file.getvalue()))
     assert [m.name for m in members] == ["a", "b"]
     assert [web_archive.read_at(file, web_archive.data_start(file, m), m.size) for m in members] == [b"a" * 300, b"b" * 300]
+
+
+def test_near_duplicates_refuse_what_signatures_would_miss(spark):
+    with pytest.raises(ValueError, match="80 or more"):
+        near_dedup.near_duplicates(spark.createDataFrame([], DOCS), percent=60)
