@@ -1,12 +1,13 @@
-"""Exact duplicates by a tree of merges over sorted digest runs.
+"""Exact duplicates by a tree of merges over runs of digests.
 
 Every task reduces its documents to a run of distinct digests, each with the
 smallest document id and the number of copies.  Runs then trade places in
 rounds, as in a binomial tree: in each round a partition keeps the digests
 whose next bits match its own number and sends the rest to the partners whose
 numbers differ in those bits only.  Equal digests merge at every level, so a
-text with any number of copies is one entry per partition at most.  After the
-last round each partition holds all that is left of its share of the digests.
+text with any number of copies is one entry per partition at most.  Spark's
+grouping merges them, in place of sorting and multiway merging.  After the last
+round each partition holds all that is left of its share of the digests.
 """
 
 from __future__ import annotations
