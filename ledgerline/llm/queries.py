@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_bpe, exact_dedup, lm_score, near_dedup, packing, quality, token_counts, topk_search, toxicity, web_archive
+from ledgerline.llm import byte_bpe, collocations, exact_dedup, filter_audit, lm_score, near_dedup, packing, quality, token_counts, topk_search, toxicity, web_archive
 from ledgerline.sources import read_table
 
 
@@ -94,3 +94,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Masked pseudo-likelihood of every document under a model of the whole corpus."""
     return lm_score.score_documents(read_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove per language, in every order of applying them."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def common_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations.find_collocations(read_table(spark, data_dir, "documents"))

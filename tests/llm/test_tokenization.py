@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from sentencepiece import SentencePieceProcessor
@@ -33,7 +34,7 @@ def test_byte_bpe_equals_library_and_decodes():
     texts, bpe = odd_texts(5000), byte_bpe.byte_bpe(RANKS)
     for text, (ids, offsets) in zip(texts, bpe.encode(texts)):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text), repr(text)
-        assert bpe.decode(ids, offsets) == text.encode()
+        assert bpe.tokens.decode(ids, offsets) == text.encode()
 
 
 def test_encoding_tables(spark):
@@ -44,6 +45,17 @@ def test_encoding_tables(spark):
     assert byte_bpe.encode_documents(docs.limit(0), RANKS).count() == 0
 
 
+def test_large_batches_and_long_texts_are_decoded_in_parts(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "RUN_TOKENS", 100)
+    texts = odd_texts(500)
+    encoded = byte_bpe.byte_bpe(RANKS).encode(texts)
+    batch = pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in zip(*encoded)], ["ids", "offsets"])
+    parts = list(byte_bpe.in_parts(batch, 0, 400))
+    assert len(parts) > 20 and pa.Table.from_batches(parts).to_pylist() == batch.to_pylist()
+    assert all(sum(map(len, p.column(0).to_pylist()[:-1])) < 400 for p in parts)
+    assert [byte_bpe.token_bytes(RANKS).decode(*row) for row in encoded] == [text.encode() for text in texts]
+
+
 def test_word_tokens_equal_library():
     library = Tokenizer.from_file(WORDS)
     library.encode_special_tokens = True
