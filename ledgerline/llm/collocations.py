@@ -14,7 +14,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.stored import stored
@@ -34,29 +34,30 @@ STRIPES = "lang string, prefix string, next string, n long"
 Links = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def _spot(first, second):
-    """The sieve's bit for two words, given by their checksums; works on columns and on arrays."""
-    return (first * 1_000_003 + second) % SIEVE_BITS
+def _pair_code(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
+    """A 40-bit code of two words, given by their checksums."""
+    return (first * 1_000_003 + second) % (1 << 40)
 
 
-def _checksum(word: Column) -> Column:
-    return F.crc32(word.cast("binary"))
-
-
-def build_sieve(spots: DataFrame) -> np.ndarray:
-    """One byte per eight bits, set at every value of the column ``spot``.
+def build_sieve(codes: DataFrame) -> np.ndarray:
+    """One byte per eight bits, set at every value of the column ``code``, modulo the number of bits.
 
     A member is never refused. What else gets through is counted in vain, so a
     fuller sieve costs time and changes no result.
     """
-    at = F.col("spot") + 1
-    blocks = spots.groupBy(F.bitmap_bucket_number(at).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
+    at = F.col("code") % SIEVE_BITS + 1
+    blocks = codes.groupBy(F.bitmap_bucket_number(at).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
     sieve = np.zeros((SIEVE_BITS >> 15, 1 << 12), np.uint8)
     for row in blocks.toLocalIterator():
         sieve[row["block"] - 1] = np.frombuffer(row["bits"], np.uint8)
     return sieve.ravel()
 
 
+def _has(sieve: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    spots = codes % SIEVE_BITS
+    return (sieve[spots >> 3] >> (spots & 7) & 1).astype(bool)
+
+
 def _runs(texts: list[str | None]) -> Iterator[bytes]:
     """Lower-cased pieces in runs of about RUN_BYTES; a long text is cut between pieces."""
     run, size = [], 0
@@ -74,14 +75,24 @@ def _runs(texts: list[str | None]) -> Iterator[bytes]:
     yield PIECE_END.join(run)
 
 
-def _count_run(run: bytes, links: Links | None, shortest: int, longest: int) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray]]:
-    """Prefixes, next words and counts of the run's phrases, one block per length."""
+def _split_run(run: bytes) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
+    """Word numbers, the words they stand for, which are words at all, and each word's checksum."""
     tokens = pa.array(run.replace(PIECE_END, b" " + PIECE_END + b" ").split(), pa.binary()).dictionary_encode()
     ids, words = tokens.indices.to_numpy(), tokens.dictionary
-    inside = ids != words.index(PIECE_END).as_py()
+    sums = np.fromiter(map(crc32, words.to_pylist()), np.int64, len(words))
+    return ids, words, ids != words.index(PIECE_END).as_py(), sums[ids]
+
+
+def _linked(inside: np.ndarray, sums: np.ndarray, links: Links) -> np.ndarray:
+    """Where a word and the next one are neighbours in a piece that ``links`` lets through."""
+    return inside[:-1] & inside[1:] & links(sums[:-1], sums[1:])
+
+
+def _count_run(run: bytes, links: Links | None, shortest: int, longest: int) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray]]:
+    """Prefixes, next words and counts of the run's phrases, one block per length."""
+    ids, words, inside, sums = _split_run(run)
     if links:
-        sums = np.fromiter(map(crc32, words.to_pylist()), np.int64, len(words))[ids]
-        linked = np.append(inside[:-1] & inside[1:] & links(sums[:-1], sums[1:]), False)
+        linked = np.append(_linked(inside, sums, links), False)
     starts = np.flatnonzero(inside)
     codes = ids[starts].astype(np.int64)
     for length in range(1, longest + 1):
@@ -113,35 +124,44 @@ def count_stripes(docs: DataFrame, links: Links | None, shortest: int, longest:
     return texts.mapInArrow(count, STRIPES).groupBy("lang", "prefix", "next").agg(F.sum("n").alias("n"))
 
 
+def count_pair_codes(docs: DataFrame, links: Links) -> DataFrame:
+    """How often the pairs of each ``code`` occur, in all languages together."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in _runs(batch.column(0).to_pylist()):
+                _, _, inside, sums = _split_run(run)
+                at = np.flatnonzero(_linked(inside, sums, links))
+                codes, counts = np.unique(_pair_code(sums[at], sums[at + 1]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts, pa.int64())], ["code", "n"])
+
+    return docs.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+
+
 def common_stripes(docs: DataFrame, least: int, longest: int) -> tuple[DataFrame, DataFrame]:
     """The stripe entries that occur ``least`` times or more, and each language's number of words.
 
     A phrase is never more common than its words and its pairs. So pairs are
-    counted where both words are common, and longer phrases where all pairs are;
-    sieves of a fixed size tell which.
+    counted where both words are common, first by short codes, and phrases
+    where all their pairs may be. Sieves of a fixed size tell which.
     """
     context = docs.sparkSession.sparkContext
     words = stored(count_stripes(docs, None, 1, 1), "collocation-words")
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     common = words.where(F.col("n") >= least)
-    word_sieve = context.broadcast(build_sieve(common.select(_spot(_checksum(F.col("next")), F.lit(0)).alias("spot"))))
-
-    def has(sieve: np.ndarray, spots: np.ndarray) -> np.ndarray:
-        return (sieve[spots >> 3] >> (spots & 7) & 1).astype(bool)
+    word_code = (F.crc32(F.col("next").cast("binary")) * 1_000_003) % (1 << 40)
+    word_sieve = context.broadcast(build_sieve(common.select(word_code.alias("code"))))
 
     def both_common(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        return has(word_sieve.value, _spot(first, 0)) & has(word_sieve.value, _spot(second, 0))
+        return _has(word_sieve.value, _pair_code(first, 0)) & _has(word_sieve.value, _pair_code(second, 0))
 
-    pairs = stored(count_stripes(docs, both_common, 2, 2).where(F.col("n") >= least), "collocation-pairs")
-    if longest < 3:
-        return common.unionByName(pairs), totals
-    pair_sieve = context.broadcast(build_sieve(pairs.select(_spot(_checksum(F.col("prefix")), _checksum(F.col("next"))).alias("spot"))))
+    pair_sieve = context.broadcast(build_sieve(count_pair_codes(docs, both_common).where(F.col("n") >= least)))
 
     def common_pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        return has(pair_sieve.value, _spot(first, second))
+        return both_common(first, second) & _has(pair_sieve.value, _pair_code(first, second))
 
-    longer = stored(count_stripes(docs, common_pair, 3, longest).where(F.col("n") >= least), "collocation-phrases")
-    return common.unionByName(pairs).unionByName(longer), totals
+    phrases = stored(count_stripes(docs, common_pair, 2, longest).where(F.col("n") >= least), "collocation-phrases")
+    return common.unionByName(phrases), totals
 
 
 def find_collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int = 2000) -> DataFrame:

@@ -80,7 +80,7 @@ def test_long_texts_are_cut_between_pieces(monkeypatch):
 def test_a_sieve_never_refuses_a_member(spark):
     spots = np.random.default_rng(1).integers(0, collocations.SIEVE_BITS, 500)
     spots[:2] = 0, collocations.SIEVE_BITS - 1
-    sieve = collocations.build_sieve(spark.createDataFrame([(int(x),) for x in spots], "spot long"))
+    sieve = collocations.build_sieve(spark.createDataFrame([(int(x),) for x in spots], "code long"))
     assert np.unpackbits(sieve, bitorder="little").nonzero()[0].tolist() == sorted(set(spots.tolist()))
 
 
