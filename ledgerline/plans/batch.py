@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators import cleaning, profiling, reports, sketches, star
+from ledgerline.operators import baskets, cleaning, customers, profiling, reports, sketches, star
+from ledgerline.session import checkpoint_root
 from ledgerline.sources.files import read_order_lines
 
 
@@ -24,6 +25,17 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_orders(read_order_lines(spark, data_dir), check="lazy")
 
 
+def clean_lines_once(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Columns of the clean lines, written to the shared checkpoint folder.
+
+    For queries that read the clean lines several times: the export is parsed
+    and merged once.
+    """
+    checkpoint_root(spark)
+    lines = clean_lines(spark, data_dir)
+    return (lines.select(*columns) if columns else lines).checkpoint(eager=True)
+
+
 def fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts per order and product (without the surrogate id), from the clean lines."""
     return star.fact_lines(clean_lines(spark, data_dir))
@@ -150,6 +162,21 @@ def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.customer_concentration(fact(spark, data_dir))
 
 
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every product, the five products most often bought in the same order."""
+    return baskets.bought_together(clean_lines_once(spark, data_dir, "order_id", "product_id"))
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer names, segments and addresses with the periods in which they held."""
+    return customers.customer_history(clean_lines(spark, data_dir))
+
+
+def customer_return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's chance of ordering again within 90 days, and whether they did."""
+    return customers.customer_return_forecast(clean_lines_once(spark, data_dir, "customer_id", "order_date"))
+
+
 def rolling_28d_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per calendar day: revenue, trailing 28-day revenue and active customers."""
     return reports.rolling_28d_revenue(fact(spark, data_dir))

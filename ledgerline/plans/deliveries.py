@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import deliveries, star
-from ledgerline.plans.batch import clean_lines
+from ledgerline.operators import deliveries, star, versions
+from ledgerline.plans.batch import clean_lines, clean_lines_once
 from ledgerline.session import checkpoint_root
 from ledgerline.sources.files import read_delivery_lines
 
@@ -64,3 +64,8 @@ def incremental_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     old_kpi = star.kpi_daily(star.fact_lines(raw))
     new_fact = star.fact_lines(deliveries.upsert_deliveries(raw, lines))
     return star.refresh_kpi_days(old_kpi, new_fact, deliveries.changed_days(raw, lines))
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a day's revenue by delivered files, with the amount before and after."""
+    return versions.revenue_restatements(clean_lines_once(spark, data_dir), read_delivery_lines(spark, data_dir))

@@ -128,6 +128,13 @@ def run_checks(wh: Warehouse, allowed: DataFrame, strict: bool = False) -> DataF
     return stored
 
 
+def store_quality_history(wh: Warehouse, report: DataFrame) -> DataFrame:
+    """Keep each run's checks under its run date; a repeated run replaces its own report only."""
+    columns = ["check_name", "violations", "passed", "failing_since", "run_date"]
+    wh.overwrite_partitions(report.select(*columns), "quality_history", "run_date")
+    return wh.read("quality_history").select("run_date", *columns[:-1])
+
+
 def check_report_not_empty(wh: Warehouse) -> int:
     """The final check of the daily run: the report view must have rows."""
     n = wh.row_count(REPORT_VIEW)
