@@ -184,22 +184,25 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: in
     return both.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
 
 
-def star_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of each bucket's smallest member with every other one, if sizes and sketches allow a link.
+def likely(pairs: DataFrame, prints: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs ``a, b`` whose sizes and sketches allow a link.
 
-    ``members`` has ``key, node, low, n_shingles, sketch``.
+    Sketches are fetched for distinct pairs only, however many buckets propose one.
     """
 
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, BINS) for c in ("sketch", "sketch_a"))
+            left, right = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, BINS) for c in ("sketch_a", "sketch_b"))
             near = pa.array((left == right).sum(1) >= LEAST_AGREEING)
             yield batch.select(["a", "b"]).filter(near)
 
-    centres = members.where("node = low").select("key", *(F.col(c).alias(f"{c}_a") for c in ("n_shingles", "sketch")))
-    pairs = members.where("node > low").join(centres, "key")
-    pairs = pairs.where(F.least("n_shingles", "n_shingles_a") * 100 >= F.greatest("n_shingles", "n_shingles_a") * percent)
-    return pairs.select(F.col("low").alias("a"), F.col("node").alias("b"), "sketch", "sketch_a").mapInArrow(agree, "a long, b long").distinct()
+    pairs = stored(pairs.distinct(), "near-proposals")
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    known = stored(prints.select("doc_id", "n_shingles", "sketch").join(nodes, "doc_id"), "near-sketches")
+    for side in ("a", "b"):
+        pairs = pairs.join(known.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
+    pairs = pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+    return pairs.select("a", "b", "sketch_a", "sketch_b").mapInArrow(agree, "a long, b long")
 
 
 def rare_buckets(sets: DataFrame, percent: int) -> DataFrame:
@@ -217,7 +220,7 @@ def rare_buckets(sets: DataFrame, percent: int) -> DataFrame:
     return ranked.where(F.col("rest") * 100 >= F.col("n") * percent).select("key", "node", "n", "rest")
 
 
-def remaining_links(buckets: DataFrame, links: DataFrame, groups: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def remaining_links(buckets: DataFrame, links: DataFrame, groups: DataFrame, prints: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """``node, component`` after comparing all members of ``rare_buckets`` that no links connect yet.
 
     Each round compares some members of every bucket with all later ones.
@@ -239,8 +242,8 @@ def remaining_links(buckets: DataFrame, links: DataFrame, groups: DataFrame, doc
         first = first.select("key", *(F.col(c).alias(f"{c}_a") for c in ("node", "part", "nth", "n", "rest")))
         enough = F.least("rest", "rest_a") * (100 + percent) >= (F.col("n") + F.col("n_a")) * percent
         pairs = named.join(first, "key").where((F.col("nth") > F.col("nth_a")) & (F.col("part") != F.col("part_a")) & enough)
-        pairs = pairs.select(F.least("node", "node_a").alias("a"), F.greatest("node", "node_a").alias("b")).distinct()
-        more = stored(confirmed(pairs, docs, shingle_words, percent), "near-links")
+        pairs = pairs.select(F.least("node", "node_a").alias("a"), F.greatest("node", "node_a").alias("b"))
+        more = stored(confirmed(likely(pairs, prints, percent), docs, shingle_words, percent), "near-links")
         if not more.isEmpty():
             links = links.union(more)
             groups = connected_components(links)
@@ -250,16 +253,16 @@ def remaining_links(buckets: DataFrame, links: DataFrame, groups: DataFrame, doc
 def linked_components(buckets: DataFrame, prints: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """``node, component`` of the linked documents among those that share buckets (``key, node``)."""
     shared = buckets.groupBy("key").agg(F.min("node").alias("low"), F.count("*").alias("n")).where("n > 1")
-    known = prints.select(F.col("doc_id").alias("node"), "n_shingles", "sketch")
-    members = stored(buckets.join(shared, "key").select("key", "node", "low").join(known, "node"), "near-buckets")
-    links = stored(confirmed(star_pairs(members, percent), docs, shingle_words, percent), "near-links")
+    members = stored(buckets.join(shared, "key").select("key", "node", "low"), "near-buckets")
+    stars = members.where("node > low").select(F.col("low").alias("a"), F.col("node").alias("b"))
+    links = stored(confirmed(likely(stars, prints, percent), docs, shingle_words, percent), "near-links")
     groups = connected_components(links)
     # Each bucket's smallest member has met all others; those may still have links among themselves.
     others = members.where("node > low").select("key", "node").join(groups, "node", "left").withColumn("part", F.coalesce("component", "node"))
     apart = others.groupBy("key").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
     nodes = stored(others.join(apart, "key", "left_semi").select("node").distinct(), "near-apart")
     rare = stored(rare_buckets(shingles_of(docs, nodes, shingle_words), percent), "near-rare")
-    return remaining_links(rare, links, groups, docs, shingle_words, percent)
+    return remaining_links(rare, links, groups, prints, docs, shingle_words, percent)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

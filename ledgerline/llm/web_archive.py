@@ -16,6 +16,7 @@ import re
 import struct
 import zipfile
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
@@ -92,7 +93,7 @@ def data_start(file: BinaryIO, member: Member) -> int:
     return member.header_at + 30 + names + extras
 
 
-def warc_record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def warc_record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """A response record, or a revisit record without payload, compressed on its own."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
@@ -100,6 +101,7 @@ def warc_record(page_id: int, url: str | None, payload: bytes, digest: str, refe
     fields = [
         ("WARC-Type", "response" if refers_to is None else "revisit"),
         ("WARC-Record-ID", f"<{PAGE_URN}{page_id}>"),
+        ("WARC-Date", date),
         ("WARC-Target-URI", address),
         ("WARC-Payload-Digest", f"sha1:{digest}"),
         ("Content-Type", "application/http; msgtype=response"),
@@ -148,13 +150,17 @@ def mark_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     return pages.join(revisits, "page_id", "left")
 
 
-def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: str | None = None) -> DataFrame:
     """Write every page as a record; returns ``path`` and ``records`` of each package.
 
     Each attempt of a task writes a package under a name of its own, and only
     packages of finished tasks are returned, so retries leave no record twice.
-    A null payload counts as empty, a null address as ``about:blank``.
+    A null payload counts as empty, a null address as ``about:blank``; an empty
+    table gives packages without records. A payload of any length is one record.
+    ``date`` is the records' date, such as ``2024-05-31T12:00:00Z``, by default
+    the time of the call.
     """
+    date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import uuid
@@ -168,7 +174,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
                 for batch in batches:
                     for row in batch.to_pylist():
                         digest = base64.b32encode(bytes.fromhex(row["sha1"])).decode()
-                        data = warc_record(row["page_id"], row["url"], row["html"].encode("utf-8", "replace"), digest, row["refers_to"])
+                        data = warc_record(row["page_id"], row["url"], row["html"].encode("utf-8", "replace"), digest, row["refers_to"], date)
                         records.write(data)
                         index.append({"page_id": row["page_id"], "offset": at, "length": len(data)})
                         at += len(data)

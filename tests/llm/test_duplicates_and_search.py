@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import gzip
 import hashlib
 import io
 import random
@@ -105,10 +107,20 @@ def test_archives_round_trip(spark, scratch_dir):
     assert {i: (r["record_type"], r["refers_to"]) for i, r in found.items()} == {
         1: ("response", None), 2: ("revisit", 1), 3: ("response", None), 4: ("revisit", 3), 5: ("response", None)
     }
+    digest = lambda html: base64.b32encode(hashlib.sha1((html or "").encode()).digest()).decode()
+    assert {i: r["payload_digest"] for i, r in found.items()} == {page[0]: digest(page[2]) for page in pages}
     assert bytes(found[5]["payload"]) == pages[4][2].encode() and found[2]["payload_bytes"] == 10
     assert web_archive.read_archives(web_archive.write_archives(table.limit(0), f"{scratch_dir}/none")).count() == 0
 
 
+def test_records_have_all_fields_that_warc_requires():
+    for refers_to in (None, 7):
+        head = gzip.decompress(web_archive.warc_record(9, "http://a.example/", b"x" * 3_000_000, "D", refers_to, "2024-05-31T12:00:00Z"))
+        fields = web_archive.parse_headers(head.partition(b"\r\n\r\n")[0])
+        assert {"warc-type", "warc-record-id", "warc-date", "content-length"} <= fields.keys()
+        assert fields["warc-date"] == "2024-05-31T12:00:00Z"
+
+
 def test_large_package_directory(monkeypatch):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 100)  # small files then get the fields of files over 4 GB
     monkeypatch.setattr(zipfile, "ZIP_FILECOUNT_LIMIT", 1)
