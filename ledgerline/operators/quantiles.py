@@ -3,157 +3,98 @@
 The q-quantile of n sorted values x0..x(n-1) is at position (n-1)q, linearly
 interpolated between its two neighbours.  Spark's ``percentile`` finds it by
 merging every distinct value of a group into one buffer, which one task must
-hold; here the two neighbour ranks are found by selection instead:
-
-1. one aggregate gives each group's count, minimum and maximum;
-2. each round, values inside a still-open interval are counted into
-   ``buckets`` equal-width buckets (a grouped aggregate of at most
-   intervals x buckets rows); the bucket holding the wanted rank becomes the
-   next interval, narrowed to the bucket's own minimum and maximum;
-3. once an interval holds at most ``collect_limit`` values, those values
-   are fetched sorted and the rank is read off.
-
-Every pass is a filter and an aggregate spread over all tasks.  What reaches
-the driver is bounded by groups x ranks x buckets per round and by
-``collect_limit`` values per rank at the end, never by the data size.
+hold; here the neighbours are found by radix selection:
+
+1. every value gets a 64-bit key that sorts as the value does;
+2. values are counted per group and leading 16 bits of the key, and the bits
+   that hold a wanted rank are chosen;
+3. three more rounds count the next 16 bits among values that share the bits
+   chosen so far, until the whole key, and so the value, is known.
+
+Four grouped counts find any rank, whatever the values.  What reaches the
+driver is one row per group, quantile and round.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import LongType
+
+DIGIT_BITS = 16
+WANTED = "_group string, q double, upper boolean, rank long, n long, prefix long"
+
+
+def sort_keys(values: np.ndarray) -> np.ndarray:
+    """Signed 64-bit integers in the order of the given doubles; both zeros are equal."""
+    bits = (np.asarray(values, np.float64) + 0.0).view(np.int64)
+    return bits ^ ((bits >> 63) & np.int64(0x7FFFFFFFFFFFFFFF))
+
+
+def key_values(keys: np.ndarray) -> np.ndarray:
+    """The doubles of :func:`sort_keys`."""
+    keys = np.asarray(keys, np.int64)
+    return (keys ^ ((keys >> 63) & np.int64(0x7FFFFFFFFFFFFFFF))).view(np.float64)
 
-GROUP = "_qgroup"
-VALUE = "_qvalue"
-
-
-def _targets(stats, qs):
-    """Per group: the ranks needed and, per q, (lower rank, upper rank, fraction)."""
-    plan = {}
-    for g, n, lo, hi in stats:
-        per_q = []
-        ranks = set()
-        for q in qs:
-            pos = (n - 1) * q
-            k = int(math.floor(pos + 1e-12))
-            k = min(max(k, 0), n - 1)
-            k2 = min(k + 1, n - 1)
-            frac = pos - k
-            per_q.append((q, k, k2, frac))
-            ranks.update((k, k2))
-        plan[g] = (n, lo, hi, per_q, sorted(ranks))
-    return plan
-
-
-def exact_quantiles(df: DataFrame, value_col: str, qs: Sequence[float], group_col: str | None = None,
-                    buckets: int = 1024, collect_limit: int = 100_000, max_rounds: int = 12) -> DataFrame:
+
+@pandas_udf(LongType())
+def _sort_key(values: pd.Series) -> pd.Series:
+    return pd.Series(sort_keys(values.to_numpy()))
+
+
+def _counted(keyed: DataFrame, digit: Column) -> DataFrame:
+    """Values per group, prefix and digit, with how many of the group and prefix come before."""
+    counts = keyed.groupBy("_group", "prefix", digit.alias("digit")).agg(F.count(F.lit(1)).alias("count"))
+    whole = Window.partitionBy("_group", "prefix")
+    before = whole.orderBy("digit").rowsBetween(Window.unboundedPreceding, -1)
+    return counts.withColumn("before", F.coalesce(F.sum("count").over(before), F.lit(0))).withColumn("total", F.sum("count").over(whole))
+
+
+def exact_quantiles(df: DataFrame, value_col: str, qs: Sequence[float], group_col: str | None = None) -> DataFrame:
     """Rows (group, q, value) of exact interpolated quantiles of ``value_col`` (as double).
 
-    NULL values are ignored; groups without values get no rows.  ``group_col``
-    may be None for one global group.
+    NULL and NaN values are ignored; groups without values get no rows.
+    ``group_col`` may be None for one global group.
     """
     spark = df.sparkSession
-    g = F.col(group_col).cast("string") if group_col else F.lit("")
-    v = df.select(g.alias(GROUP), F.col(value_col).cast("double").alias(VALUE)).where(
-        F.col(VALUE).isNotNull() & ~F.isnan(F.col(VALUE))
-    )
-    if group_col:
-        v = v.where(F.col(GROUP).isNotNull())
-    stats = [
-        (r[GROUP], int(r["n"]), r["lo"], r["hi"])
-        for r in v.groupBy(GROUP).agg(F.count(F.lit(1)).alias("n"), F.min(VALUE).alias("lo"), F.max(VALUE).alias("hi")).collect()
-    ]
-    plan = _targets(stats, qs)
-    # Open searches: (group, rank) -> [lo, hi, values below lo, values inside].
-    search = {}
-    found: dict[tuple[str, int], float] = {}
-    for grp, (n, lo, hi, _, ranks) in plan.items():
-        for k in ranks:
-            if lo == hi:
-                found[(grp, k)] = lo
-            else:
-                search[(grp, k)] = [lo, hi, 0, n]
-
-    for _ in range(max_rounds):
-        if not search:
-            break
-        small = {key: s for key, s in search.items() if s[3] <= collect_limit}
-        large = {key: s for key, s in search.items() if s[3] > collect_limit}
-        if small:
-            _finish_by_collect(spark, v, small, found)
-            for key in small:
-                search.pop(key)
-        if large:
-            _refine(spark, v, large, found, buckets)
-            for key in [k for k in large if k in found]:
-                search.pop(key)
-    if search:
-        _finish_by_collect(spark, v, search, found)
-
+    group = F.col(group_col).cast("string") if group_col else F.lit("")
+    values = df.select(group.alias("_group"), F.col(value_col).cast("double").alias("_value"))
+    values = values.where(F.col("_group").isNotNull() & F.col("_value").isNotNull() & ~F.isnan("_value"))
+    keyed = values.select("_group", _sort_key("_value").alias("key"))
+
+    def chosen(counts: DataFrame) -> list[tuple]:
+        """The wanted ranks with the digit that holds each, and the rank among the values that have it."""
+        here = counts.where((F.col("before") <= F.col("rank")) & (F.col("rank") < F.col("before") + F.col("count")))
+        prefix = F.shiftleft("prefix", DIGIT_BITS).bitwiseOR(F.col("digit"))
+        return here.select("_group", "q", "upper", (F.col("rank") - F.col("before")).alias("rank"), "n", prefix.alias("prefix")).collect()
+
+    first = _counted(keyed.withColumn("prefix", F.lit(0).cast("long")), F.shiftright("key", 64 - DIGIT_BITS))
+    place = F.floor((F.col("total") - 1) * F.col("q") + F.lit(1e-12))
+    first = first.select("*", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q")).select(
+        "*", F.inline(F.array(
+            F.struct(F.lit(False).alias("upper"), place.alias("rank")),
+            F.struct(F.lit(True).alias("upper"), F.least(place + 1, F.col("total") - 1).alias("rank")),
+        ))
+    ).withColumn("n", F.col("total"))
+    wanted = chosen(first)
+    for left in range(64 - 2 * DIGIT_BITS, -1, -DIGIT_BITS):
+        ranks = F.broadcast(spark.createDataFrame(wanted, WANTED))  # two rows per group and quantile
+        prefixes = F.broadcast(ranks.select("_group", "prefix").distinct())
+        digit = F.shiftright("key", left).bitwiseAND(F.lit((1 << DIGIT_BITS) - 1))
+        alike = keyed.withColumn("prefix", F.shiftright("key", left + DIGIT_BITS)).join(prefixes, ["_group", "prefix"])
+        wanted = chosen(_counted(alike, digit).join(ranks, ["_group", "prefix"]))
+
+    found = {(r["_group"], r["q"], r["upper"]): float(key_values([r["prefix"]])[0]) for r in wanted}
     rows = []
-    for grp, (_, _, _, per_q, _) in plan.items():
-        for q, k, k2, frac in per_q:
-            a, b = found[(grp, k)], found[(grp, k2)]
-            rows.append((grp, float(q), a + (b - a) * frac if frac else a))
-    out = spark.createDataFrame(rows, f"{GROUP} string, q double, value double")
-    return out.withColumnRenamed(GROUP, group_col or "group")
-
-
-def _intervals_frame(spark, searches):
-    """Distinct open intervals per group as a small DataFrame with an id."""
-    distinct = {}
-    for (grp, _), (lo, hi, _, _) in searches.items():
-        distinct.setdefault((grp, lo, hi), len(distinct))
-    rows = [(iid, grp, lo, hi) for (grp, lo, hi), iid in distinct.items()]
-    frame = spark.createDataFrame(rows, f"_iid int, {GROUP} string, _lo double, _hi double")
-    return frame, distinct
-
-
-def _inside(v: DataFrame, frame: DataFrame) -> DataFrame:
-    # The interval table holds at most (groups x ranks) rows, known on the
-    # driver, so broadcasting it is bounded.
-    return v.join(F.broadcast(frame), GROUP).where((F.col(VALUE) >= F.col("_lo")) & (F.col(VALUE) <= F.col("_hi")))
-
-
-def _refine(spark, v, searches, found, buckets):
-    frame, ids = _intervals_frame(spark, searches)
-    width = F.col("_hi") - F.col("_lo")
-    b = F.least(F.floor((F.col(VALUE) - F.col("_lo")) / width * F.lit(buckets)), F.lit(buckets - 1)).cast("int")
-    hist = (
-        _inside(v, frame)
-        .groupBy("_iid", b.alias("_b"))
-        .agg(F.count(F.lit(1)).alias("c"), F.min(VALUE).alias("mn"), F.max(VALUE).alias("mx"))
-        .collect()
-    )
-    per = {}
-    for r in hist:
-        per.setdefault(r["_iid"], []).append((r["_b"], int(r["c"]), r["mn"], r["mx"]))
-    for key, s in searches.items():
-        grp, k = key
-        lo, hi, below, _ = s
-        cells = sorted(per.get(ids[(grp, lo, hi)], []))
-        acc = below
-        for _, c, mn, mx in cells:
-            if acc + c > k:
-                if mn == mx:
-                    found[key] = mn
-                else:
-                    s[0], s[1], s[2], s[3] = mn, mx, acc, c
-                break
-            acc += c
-
-
-def _finish_by_collect(spark, v, searches, found):
-    frame, ids = _intervals_frame(spark, searches)
-    rows = _inside(v, frame).select("_iid", VALUE).collect()
-    values = {}
-    for r in rows:
-        values.setdefault(r["_iid"], []).append(r[VALUE])
-    for vals in values.values():
-        vals.sort()
-    for key, (lo, hi, below, _) in searches.items():
-        grp, k = key
-        found[key] = values[ids[(grp, lo, hi)]][k - below]
+    for r in wanted:
+        if not r["upper"]:
+            low, high = found[r["_group"], r["q"], False], found[r["_group"], r["q"], True]
+            part = (r["n"] - 1) * r["q"]
+            part -= np.floor(part + 1e-12)
+            rows.append((r["_group"], r["q"], low + (high - low) * float(part) if part > 1e-12 else low))
+    return spark.createDataFrame(rows, "_group string, q double, value double").withColumnRenamed("_group", group_col or "group")

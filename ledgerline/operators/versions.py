@@ -132,7 +132,8 @@ def quality_report_history(raw: DataFrame, lines: DataFrame, runs: DataFrame, al
     There is one run per calendar day (UTC) from the first received file to
     the last.  Each sees the files and forecasts up to its day, so later ones
     never change it.  ``failing_since`` is the first day of the unbroken series
-    of failures that a failed check is in.  A check of an empty table fails.
+    of failures that a failed check is in.  A check of an empty table fails,
+    but for the two that look at column names only.
     """
     received = utc_date(F.col("received_at"))
     span = distinct_lines(lines).agg(F.min(received).alias("lo"), F.max(received).alias("hi")).where("lo IS NOT NULL")
@@ -174,9 +175,9 @@ def quality_report_history(raw: DataFrame, lines: DataFrame, runs: DataFrame, al
         "unique_lines": counted(filled, 0),  # a merge leaves one version per pair
         "kpi_not_empty": counted(filled, 0),
         "kpi_no_nulls": counted(filled, F.least(F.col("t.undated"), F.lit(1))),
-        "cohort_columns": counted(filled, 0),
+        "cohort_columns": F.lit(0).cast("bigint"),
         "retention_non_negative": counted(filled, 0),
-        "forecast_columns": counted(forecast, 0),
+        "forecast_columns": F.lit(0).cast("bigint"),
         "forecast_extends": counted(forecast, unless(F.col("f.last") > F.col("latest"))),
         "forecast_no_nulls": counted(forecast, F.col("f.missing")),
         "segments": counted(filled, F.col("segment")),

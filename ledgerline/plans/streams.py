@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.plans.pipeline import fresh_warehouse, load_raw_sales, read_raw_sales
 from ledgerline.session import fresh_dir
 from ledgerline.sources.files import read_order_lines, table_path
-from ledgerline.streaming import ingest
+from ledgerline.streaming import ingest, quarantine
 
 
 def stream_ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +29,11 @@ def stream_kpi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     q.awaitTermination()
     ingest.flush_kpi(wh)
     return ingest.kpi_result(wh)
+
+
+def stream_quarantine_delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the delivered lines into the quarantine's side table, return every rejected line."""
+    wh = fresh_warehouse(spark, "stream-quarantine")
+    stream = ingest.read_delivery_table(spark, table_path(data_dir, "delivery_lines"))
+    quarantine.quarantine_deliveries(wh, stream, fresh_dir(spark, "stream-quarantine-progress")).awaitTermination()
+    return quarantine.quarantined_lines(wh)

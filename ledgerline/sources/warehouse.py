@@ -9,13 +9,14 @@ they keep working when the tables under them are replaced.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.session import checkpoint_root, fresh_dir
+from ledgerline.session import checkpoint_root
 
 # Typed 18-column landing table of the export.  Text columns are STRING:
 # declared widths such as VARCHAR(200) would make Spark reject the long product
@@ -42,6 +43,10 @@ LANDING_TABLE_DDL = """
 """
 
 
+#: Ends the name that a table has while its new version takes its place.
+REPLACED = "__replaced"
+
+
 class Warehouse:
     """A catalog database of Parquet tables at a given folder."""
 
@@ -50,6 +55,7 @@ class Warehouse:
         self.database = database
         self.location = location
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+        self._finish_switches()
 
     def name(self, table: str) -> str:
         """The quoted catalog name of a table of this database."""
@@ -66,16 +72,37 @@ class Warehouse:
     def replace(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
         """Replace schema and rows of a table (idempotent full load).
 
-        All rows are computed and written beside the table first, so input or
-        code that fails leaves the old table as it was.  The table then takes
-        the finished files' rows, which may stem from the table itself.
+        All rows are written once, to a new folder under a name of their own;
+        then the names are switched.  A job that stops before leaves the old
+        table, and so does input or code that fails; one that stops between the
+        two renames is finished by the next ``Warehouse`` of this database.
+        Rows may stem from the table itself.  The files of the old version stay
+        in its folder, for readers that are still at work; remove them when no
+        job runs.
         """
-        finished = fresh_dir(self.spark, f"incoming-{table}")
-        df.write.parquet(finished)
-        written = self.spark.read.schema(df.schema).parquet(finished).write.mode("overwrite").format("parquet")
+        version = uuid.uuid4().hex
+        new, old = f"{table}__new_{version}", f"{table}{REPLACED}"
+        written = df.write.format("parquet").option("path", f"{self.location.rstrip('/')}/{table}-{version}")
         if partition_by:
             written = written.partitionBy(*partition_by)
-        written.saveAsTable(self.name(table))
+        written.saveAsTable(self.name(new))
+        if self.exists(table):
+            self._rename(table, old)
+        self._rename(new, table)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(old)}")
+
+    def _rename(self, table: str, to: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name(table)} RENAME TO {self.name(to)}")
+
+    def _finish_switches(self) -> None:
+        """Give tables their name back where a replacement stopped between its two renames."""
+        for row in self.spark.sql(f"SHOW TABLES IN `{self.database}` LIKE '*{REPLACED}'").collect():
+            old = row["tableName"]
+            table = old.removesuffix(REPLACED)
+            if self.exists(table):
+                self.spark.sql(f"DROP TABLE {self.name(old)}")
+            else:
+                self._rename(old, table)
 
     def refresh(self, df: DataFrame, table: str, schema: str) -> None:
         """Keep the table and its schema, swap its rows (views survive)."""

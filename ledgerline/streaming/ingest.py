@@ -29,8 +29,6 @@ order and product, which grows with the business, not with a time window.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,9 +130,9 @@ def _keep_buffered(wh: Warehouse, staged: DataFrame, waiting: DataFrame, buffer_
 def apply_delivery_batch(wh: Warehouse, batch: DataFrame, batch_id: int, final: bool = False) -> None:
     """Merge the complete copies seen so far into ``raw_sales``, idempotently."""
     staged = _staged(wh, batch, BUFFER_TABLE, batch_id).cache()
+    ready, waiting = _ready_copies(wh, staged, APPLIED_TABLE, batch_id, final)
+    ready = ready.cache()
     try:
-        ready, waiting = _ready_copies(wh, staged, APPLIED_TABLE, batch_id, final)
-        ready = ready.cache()
         if not ready.isEmpty():
             lines = staged.join(ready, list(deliveries.COPY), "left_semi")
             rejected = deliveries.quarantine_delivery_lines(lines).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -149,19 +147,23 @@ def apply_delivery_batch(wh: Warehouse, batch: DataFrame, batch_id: int, final:
             wh.overwrite_partitions(ready.withColumn("batch_id", F.lit(batch_id).cast("bigint")), APPLIED_TABLE, "batch_id")
         _keep_buffered(wh, staged, waiting, BUFFER_TABLE, batch_id)
     finally:
+        ready.unpersist()
         staged.unpersist()
 
 
-def _flush_id() -> int:
-    # Flushes run outside the stream; a fresh negative id keeps each one apart
-    # from stream batches and from earlier flushes.
-    return -time.time_ns()
+def _flush_id(wh: Warehouse, buffer_table: str) -> int:
+    """A negative id that only flushes after the same stream batch share.
+
+    A flush that runs again after a stop so overwrites what it wrote before.
+    """
+    last = wh.read(buffer_table).agg(F.max("batch_id")).first()[0] if wh.exists(buffer_table) else None
+    return -2 - (-1 if last is None else last)
 
 
 def flush_deliveries(wh: Warehouse) -> None:
     """Apply every copy still buffered, e.g. after an ``availableNow`` stream stopped."""
     empty = wh.spark.createDataFrame([], DELIVERY_SCHEMA)
-    apply_delivery_batch(wh, empty, _flush_id(), final=True)
+    apply_delivery_batch(wh, empty, _flush_id(wh, BUFFER_TABLE), final=True)
 
 
 def ingest_deliveries(wh: Warehouse, stream: DataFrame, checkpoint: str, available_now: bool = True):
@@ -183,9 +185,9 @@ def apply_kpi_batch(wh: Warehouse, batch: DataFrame, batch_id: int, final: bool
     (partition pruning), so late lines update their old day in place.
     """
     staged = _staged(wh, batch, KPI_BUFFER_TABLE, batch_id).cache()
+    ready, waiting = _ready_copies(wh, staged, KPI_FILES_TABLE, batch_id, final)
+    ready = ready.cache()
     try:
-        ready, waiting = _ready_copies(wh, staged, KPI_FILES_TABLE, batch_id, final)
-        ready = ready.cache()
         if not ready.isEmpty():
             valid = deliveries.valid_lines(staged.join(ready, list(deliveries.COPY), "left_semi"))
             contrib = valid.groupBy("order_date", "order_id").agg(
@@ -211,13 +213,14 @@ def apply_kpi_batch(wh: Warehouse, batch: DataFrame, batch_id: int, final: bool
             wh.overwrite_partitions(ready.withColumn("batch_id", F.lit(batch_id).cast("bigint")), KPI_FILES_TABLE, "batch_id")
         _keep_buffered(wh, staged, waiting, KPI_BUFFER_TABLE, batch_id)
     finally:
+        ready.unpersist()
         staged.unpersist()
 
 
 def flush_kpi(wh: Warehouse) -> None:
     """Count every copy still buffered by the running-totals stream."""
     empty = wh.spark.createDataFrame([], DELIVERY_SCHEMA)
-    apply_kpi_batch(wh, empty, _flush_id(), final=True)
+    apply_kpi_batch(wh, empty, _flush_id(wh, KPI_BUFFER_TABLE), final=True)
 
 
 def stream_kpi(wh: Warehouse, stream: DataFrame, checkpoint: str, available_now: bool = True):

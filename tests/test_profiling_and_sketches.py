@@ -15,7 +15,7 @@ from ledgerline.sources.files import read_order_lines
 from tests.conftest import data_dir
 
 
-def test_exact_quantiles_through_several_rounds(spark):
+def test_exact_quantiles_equal_numpy(spark):
     rng = np.random.default_rng(11)
     groups = {
         "wide": np.concatenate([rng.normal(0, 100, 3000), np.full(400, 7.25), [-1e6, 1e6]]),
@@ -23,11 +23,13 @@ def test_exact_quantiles_through_several_rounds(spark):
         "one": np.array([42.0]),
         "same": np.full(50, -3.5),
         "two": np.array([1.0, 2.0]),
+        "skewed": np.exp(rng.normal(0, 12, 2000)) * rng.choice([-1, 1], 2000),
+        "zeros": np.array([-0.0, 0.0, -1e-308, 1e-308, 0.0]),
     }
     rows = [(g, float(x)) for g, xs in groups.items() for x in xs] + [("wide", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     qs = (0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0)
-    got = {(r["g"], r["q"]): r["value"] for r in exact_quantiles(df, "v", qs, "g", buckets=4, collect_limit=20).collect()}
+    got = {(r["g"], r["q"]): r["value"] for r in exact_quantiles(df, "v", qs, "g").collect()}
     for g, xs in groups.items():
         for q in qs:
             assert got[(g, q)] == pytest.approx(float(np.quantile(xs, q)), rel=1e-12, abs=1e-9), (g, q)

@@ -87,3 +87,28 @@ def test_failed_replacement_leaves_the_old_table(spark, scratch_dir):
     assert wh.row_count("kept") == 5
     wh.replace(wh.read("kept").where("id > 2"), "kept")  # rows computed from the table itself
     assert wh.row_count("kept") == 2
+
+
+def test_a_replacement_stopped_at_any_step_leaves_the_old_or_the_new_table(spark, scratch_dir, monkeypatch):
+    database, folder = f"r_{uuid.uuid4().hex[:8]}", os.path.join(scratch_dir, "wh")
+    wh = Warehouse(spark, database, folder)
+    rows = lambda n: spark.range(n).withColumn("part", F.col("id") % 2)
+    for step in range(3):
+        wh.replace(rows(5), "t", partition_by=["part"])
+        rename, done = wh._rename, []
+
+        def stop(table, to):
+            if len(done) == step:
+                raise RuntimeError("stopped")
+            done.append(table)
+            rename(table, to)
+
+        monkeypatch.setattr(wh, "_rename", stop)
+        if step < 2:
+            with pytest.raises(RuntimeError, match="stopped"):
+                wh.replace(rows(7), "t", partition_by=["part"])
+        else:
+            wh.replace(rows(7), "t", partition_by=["part"])
+        wh = Warehouse(spark, database, folder)
+        assert wh.row_count("t") == (5 if step < 2 else 7)
+        assert wh.read("t").where("part = 1").count() == (2 if step < 2 else 3)

@@ -14,7 +14,7 @@ from ledgerline.operators import cleaning, deliveries, quality, star
 from ledgerline.plans import pipeline
 from ledgerline.sources.files import read_delivery_lines, read_domain_values, read_forecast_runs, read_order_lines
 from ledgerline.sources.warehouse import Warehouse
-from ledgerline.streaming import ingest
+from ledgerline.streaming import ingest, quarantine
 from tests.conftest import data_dir
 
 SCALE = "sf0.001"
@@ -278,6 +278,43 @@ def test_repeated_batch_finds_what_earlier_batches_left_waiting(spark, scratch_d
     assert [float(r["revenue"]) for r in ingest.kpi_result(wh).collect()] == [15]
 
 
+def test_a_flush_that_stopped_half_way_counts_nothing_twice(spark, scratch_dir, monkeypatch):
+    wh = _warehouse(spark, scratch_dir)
+    ingest.apply_kpi_batch(wh, spark.createDataFrame(_copy("a", 1, 10), ingest.DELIVERY_SCHEMA), 0)
+    write = wh.overwrite_partitions
+
+    def stop(rows, table, by):
+        if table == ingest.KPI_FILES_TABLE:
+            raise RuntimeError("stopped")
+        write(rows, table, by)
+
+    monkeypatch.setattr(wh, "overwrite_partitions", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        ingest.flush_kpi(wh)
+    monkeypatch.undo()
+    for _ in range(2):
+        ingest.flush_kpi(wh)
+        assert [float(r["revenue"]) for r in ingest.kpi_result(wh).collect()] == [10]
+
+
+def test_quarantine_stream_is_the_same_however_it_is_cut(spark, scratch_dir):
+    # Made-up files: a header after its lines, lines stored twice, a file without header, one without a required column.
+    head = "Order ID,Order Date,Ship Date,Customer ID,Product ID,Sales"
+    good, bad, short = "SO-1,01/10/2024,02/10/2024,CU-1,P-1,5", "SO-1,32/10/2024,02/10/2024,CU-1,P-1,5", "SO-1"
+    files = {"a": {1: head, 2: good, 3: bad, 4: short}, "b": {2: good, 3: bad}, "c": {1: "Order ID,Sales", 2: "SO-1,5"}, "d": {1: head, 2: good}}
+    lines = [(name, dt.datetime(2024, 10, 1), n, text) for name, body in files.items() for n, text in body.items()]
+    late = sorted(lines, key=lambda line: (line[2] == 1, line[0]))
+    expected = sorted(map(tuple, deliveries.quarantine_delivery_lines(spark.createDataFrame(lines, ingest.DELIVERY_SCHEMA)).collect()))
+    assert len(expected) == 5
+    for case, (rows, size) in enumerate([(lines, 100), (late + lines[:4], 3), (lines + late, 4)]):
+        wh = _warehouse(spark, scratch_dir, f"q{case}")
+        for batch_id, at in enumerate(range(0, len(rows), size)):
+            batch = spark.createDataFrame(rows[at : at + size], ingest.DELIVERY_SCHEMA)
+            for _ in range(1 + batch_id % 2):  # every other batch runs again, as after a stop
+                quarantine.judge_batch(wh, batch, batch_id)
+        assert sorted(map(tuple, quarantine.quarantined_lines(wh).collect())) == expected, case
+
+
 def test_delivery_table_streams_from_a_file_and_from_a_folder(spark, scratch_dir):
     lines = spark.createDataFrame(_copy("a", 1, 10), ingest.DELIVERY_SCHEMA)
     folder = os.path.join(scratch_dir, "lines.parquet")

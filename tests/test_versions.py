@@ -48,6 +48,7 @@ def days_of(first, last):
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
+COLUMN_CHECKS = {"cohort_columns", "forecast_columns"}  # these don't read rows
 DAYS = days_of(dt.date(2024, 2, 1), dt.date(2024, 2, 6))
 
 
@@ -78,11 +79,11 @@ def test_quality_history_equals_daily_reports(spark, tables):
             assert got[day, name] == (violations, passed, since[name]), (day, name)
 
 
-def test_history_of_an_empty_export_fails_every_check_but_none_crashes(spark, tables):
+def test_history_of_an_empty_export_fails_every_check_of_rows(spark, tables):
     raw, lines, runs, allowed = tables
     rows = versions.quality_report_history(raw.limit(0), lines.where("line_no = 1"), runs.limit(0), allowed).collect()
-    assert len(rows) == 17 * len(DAYS) and not any(r["passed"] for r in rows)
-    assert {r["failing_since"] for r in rows} == {DAYS[0]}
+    assert len(rows) == 17 * len(DAYS) and {r["check_name"] for r in rows if r["passed"]} == COLUMN_CHECKS
+    assert {r["failing_since"] for r in rows if not r["passed"]} == {DAYS[0]}
     assert versions.quality_report_history(raw, lines.limit(0), runs, allowed).collect() == []
     assert versions.revenue_restatements(raw, lines.limit(0)).collect() == []
 
@@ -102,4 +103,4 @@ def test_no_check_passes_on_an_empty_table(spark, tables):
     fact = star.fact_lines(empty)
     stored = forecast_runs.stored_forecast(runs.limit(0))
     report = quality.quality_report(empty, star.kpi_daily(fact), star.cohort_analysis(fact), star.dim_customer(empty), stored, allowed)
-    assert {r["check_name"] for r in report.where("passed").collect()} == set()
+    assert {r["check_name"] for r in report.where("passed").collect()} == COLUMN_CHECKS
