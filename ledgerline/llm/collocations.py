@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.sieve import build_sieve, has
 from ledgerline.llm.stored import stored
 
 #: Ends a piece; no UTF-8 text holds this byte.
@@ -25,8 +26,6 @@ PIECE_END = b"\xff"
 LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + PIECE_END * 10)
 #: Bytes of text whose phrases are counted together.
 RUN_BYTES = 1 << 22
-#: Bits of a sieve, whatever the size of the corpus: 16 MB.
-SIEVE_BITS = 1 << 27
 #: 1000 a n / (l r), rounded down; products of counts up to 17 digits stay exact.
 CUT_SCORE = "(CAST(a AS DECIMAL(17, 0)) * CAST(n AS DECIMAL(17, 0)) * 1000BD) div (CAST(l AS DECIMAL(17, 0)) * CAST(r AS DECIMAL(17, 0)))"
 STRIPES = "lang string, prefix string, next string, n long"
@@ -39,25 +38,6 @@ def _pair_code(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
     return (first * 1_000_003 + second) % (1 << 40)
 
 
-def build_sieve(codes: DataFrame) -> np.ndarray:
-    """One byte per eight bits, set at every value of the column ``code``, modulo the number of bits.
-
-    A member is never refused. What else gets through is counted in vain, so a
-    fuller sieve costs time and changes no result.
-    """
-    at = F.col("code") % SIEVE_BITS + 1
-    blocks = codes.groupBy(F.bitmap_bucket_number(at).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
-    sieve = np.zeros((SIEVE_BITS >> 15, 1 << 12), np.uint8)
-    for row in blocks.toLocalIterator():
-        sieve[row["block"] - 1] = np.frombuffer(row["bits"], np.uint8)
-    return sieve.ravel()
-
-
-def _has(sieve: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    spots = codes % SIEVE_BITS
-    return (sieve[spots >> 3] >> (spots & 7) & 1).astype(bool)
-
-
 def _runs(texts: list[str | None]) -> Iterator[bytes]:
     """Lower-cased pieces in runs of about RUN_BYTES; a long text is cut between pieces."""
     run, size = [], 0
@@ -153,12 +133,12 @@ def common_stripes(docs: DataFrame, least: int, longest: int) -> tuple[DataFrame
     word_sieve = context.broadcast(build_sieve(common.select(word_code.alias("code"))))
 
     def both_common(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        return _has(word_sieve.value, _pair_code(first, 0)) & _has(word_sieve.value, _pair_code(second, 0))
+        return has(word_sieve.value, _pair_code(first, 0)) & has(word_sieve.value, _pair_code(second, 0))
 
     pair_sieve = context.broadcast(build_sieve(count_pair_codes(docs, both_common).where(F.col("n") >= least)))
 
     def common_pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        return both_common(first, second) & _has(pair_sieve.value, _pair_code(first, second))
+        return both_common(first, second) & has(pair_sieve.value, _pair_code(first, second))
 
     phrases = stored(count_stripes(docs, common_pair, 2, longest).where(F.col("n") >= least), "collocation-phrases")
     return common.unionByName(phrases), totals

@@ -15,14 +15,16 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.byte_bpe import in_runs
 from ledgerline.llm.components import connected_components
+from ledgerline.llm.sieve import build_sieve, has
 from ledgerline.llm.stored import stored
 
 #: Sets with a similarity of 0.8 share a band with a probability of 0.99999; those of 0.4 with one of 0.08.
@@ -129,38 +131,25 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(read, schema)
 
 
-def texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``doc_id, text`` of the documents in ``nodes`` (``node``).
+def shingles_of(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
+    """``node, shingles``: the full shingle sets of the documents in ``nodes`` (``node``).
 
-    The wanted ids first travel to the texts as bits at hashed positions, two
-    bytes an id.  While Spark finds that table small enough to broadcast, only
-    texts that pass it are shuffled; beyond that, all are.
+    A sieve of the wanted ids goes to the texts, so no text travels.
     """
-    places = max(1, nodes.count()) * 16
-
-    def place(column: str) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(places))
-
-    wanted = nodes.select(place("node").alias("place"))
-    bits = wanted.groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
-    passing = docs.select("doc_id", "text", place("doc_id").alias("place")).withColumn("bucket", F.bitmap_bucket_number("place"))
-    byte = F.expr("cast(conv(hex(substring(bits, cast(bitmap_bit_position(place) div 8 as int) + 1, 1)), 16, 10) as int)")
-    passing = passing.join(stored(bits, "near-wanted"), "bucket").where(F.getbit(byte, F.bitmap_bit_position("place").cast("int") % 8) == 1)
-    return passing.select("doc_id", "text").join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-
-
-def shingles_of(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
-    """``node, shingles``: the full shingle sets of the documents in ``nodes`` (``node``)."""
+    codes = nodes.select(F.crc32(F.col("node").cast("string").cast("binary")).alias("code"))
+    wanted = docs.sparkSession.sparkContext.broadcast(build_sieve(codes))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = 0
+            ids = np.fromiter((crc32(str(i).encode()) for i in batch.column(0).to_pylist()), np.int64, len(batch))
+            batch, at = batch.filter(pa.array(has(wanted.value, ids))), 0
             for run in in_runs([t or "" for t in batch.column(1).to_pylist()]):
                 sets = [shingle_set(words, shingle_words).view(np.int64) for words in word_hashes(run)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(run)), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
                 at += len(run)
 
-    return texts_of(docs, nodes).mapInArrow(read, "node long, shingles array<long>")
+    found = docs.select("doc_id", "text").mapInArrow(read, "node long, shingles array<long>")
+    return found.join(nodes, "node", "left_semi")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from ledgerline.llm import collocations
+from ledgerline.llm import collocations, sieve
 
 
 def found_by_hand(docs, least, longest=5, top=2000):
@@ -78,10 +78,10 @@ def test_long_texts_are_cut_between_pieces(monkeypatch):
 
 
 def test_a_sieve_never_refuses_a_member(spark):
-    spots = np.random.default_rng(1).integers(0, collocations.SIEVE_BITS, 500)
-    spots[:2] = 0, collocations.SIEVE_BITS - 1
-    sieve = collocations.build_sieve(spark.createDataFrame([(int(x),) for x in spots], "code long"))
-    assert np.unpackbits(sieve, bitorder="little").nonzero()[0].tolist() == sorted(set(spots.tolist()))
+    spots = np.random.default_rng(1).integers(0, sieve.SIEVE_BITS, 500)
+    spots[:2] = 0, sieve.SIEVE_BITS - 1
+    bits = sieve.build_sieve(spark.createDataFrame([(int(x),) for x in spots], "code long"))
+    assert np.unpackbits(bits, bitorder="little").nonzero()[0].tolist() == sorted(set(spots.tolist()))
 
 
 def test_scores_are_exact_where_products_pass_64_bits(spark):
