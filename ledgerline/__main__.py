@@ -15,11 +15,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from ledgerline.plans import batch, checks, deliveries, forecasting, pipeline, streams
+from ledgerline.plans import batch, checks, deliveries, forecasting, pipeline, streams, tables
 from ledgerline.session import local_session
 
-QUERY_MODULES = (batch, forecasting, checks, deliveries, streams)
-HELPERS = {"clean_lines", "fact", "kpi", "typed", "cohorts"}
+QUERY_MODULES = (batch, forecasting, checks, deliveries, streams, tables)
+HELPERS = {"clean_lines", "clean_lines_once", "fact", "kpi", "typed", "cohorts"}
 
 
 def available_queries() -> dict:

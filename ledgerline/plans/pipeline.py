@@ -87,11 +87,20 @@ def refresh_warehouse(wh: Warehouse) -> DataFrame:
     wh.replace(star.dim_product(raw), "dim_product")
     wh.replace(star.fact_sales(raw), "fact_sales")
     fact = wh.read("fact_sales")
-    wh.replace(stored_kpi_rows(star.kpi_daily(fact)), "kpi_daily", partition_by=[RAW_PARTITION])
+    _replace_kpi_daily(wh, fact)
     wh.replace(star.cohort_analysis(fact), "cohort_analysis")
     return table_counts(wh, DERIVED_TABLES, "table_name")
 
 
+def _replace_kpi_daily(wh: Warehouse, fact: DataFrame) -> None:
+    wh.replace(stored_kpi_rows(star.kpi_daily(fact)), "kpi_daily", partition_by=[RAW_PARTITION])
+
+
+def rebuild_kpi_daily(wh: Warehouse) -> None:
+    """Rebuild only the daily KPIs from ``raw_sales``."""
+    _replace_kpi_daily(wh, star.fact_lines(read_raw_sales(wh)))
+
+
 def seed_forecast(wh: Warehouse, runs: DataFrame) -> None:
     """Create ``forecast_revenue`` from the latest stored run if it does not exist yet."""
     if not wh.exists("forecast_revenue"):
