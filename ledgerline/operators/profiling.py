@@ -290,43 +290,6 @@ def box_stats(typed: DataFrame, by: str = "segment", col: str = "sales") -> Data
     return out.select(F.col("_g").alias(by), "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
 
-def total_intervals(typed: DataFrame, dims: Sequence[str] = ("category", "region"), col: str = "sales",
-                    z: float = 1.959963984540054) -> DataFrame:
-    """Group totals with a 95% interval for the total of a resample.
-
-    A bootstrap resample of n values drawn with replacement has a total whose
-    distribution tends to a normal with mean ``total`` and deviation
-    ``sqrt(n) * population std`` of the values; the interval is that normal's
-    2.5% and 97.5% points.  This is exact in the limit, deterministic, and
-    costs one pass instead of one pass per resample.
-    """
-    parts = []
-    for d in dims:
-        g = (
-            typed.where(F.col(d).isNotNull() & F.col(col).isNotNull())
-            .groupBy(F.col(d).alias("value"))
-            .agg(
-                F.count(F.lit(1)).alias("n"),
-                F.sum(F.col(col)).cast("double").alias("total"),
-                F.stddev_pop(F.col(col).cast("double")).alias("sd"),
-            )
-        )
-        se = F.sqrt(F.col("n").cast("double")) * F.coalesce(F.col("sd"), F.lit(0.0))
-        parts.append(
-            g.select(
-                F.lit(d).alias("dimension"),
-                "value",
-                "total",
-                (F.col("total") - F.lit(z) * se).alias("lower"),
-                (F.col("total") + F.lit(z) * se).alias("upper"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def table_schema(df: DataFrame) -> DataFrame:
     """1-based position, name and lower-case SQL type of each column."""
     spark = df.sparkSession

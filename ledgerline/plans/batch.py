@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators import baskets, cleaning, customers, profiling, reports, sketches, star
+from ledgerline.operators import baskets, cleaning, customers, profiling, reports, resampling, sketches, star
 from ledgerline.session import checkpoint_root
 from ledgerline.sources.files import read_order_lines
 
@@ -300,7 +300,7 @@ def box_stats_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_total_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category and region totals with 95% intervals for resampled totals."""
-    return profiling.total_intervals(typed(spark, data_dir))
+    return resampling.total_intervals(typed(spark, data_dir))
 
 
 def cohort_table_schema(spark: SparkSession, data_dir: str) -> DataFrame:

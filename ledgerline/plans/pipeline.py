@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from ledgerline.operators import cleaning, deliveries, forecast, forecast_runs, quality, star
 from ledgerline.functions.parsing import month_start
 from ledgerline.schemas import FORECAST_SCHEMA, KEY, KPI_COLUMNS, RAW_SALES_COLUMNS
-from ledgerline.session import checkpoint_root, fresh_dir
-from ledgerline.sources.files import read_delivery_lines, read_domain_values, read_forecast_runs, read_order_lines
+from ledgerline.session import fresh_dir
+from ledgerline.sources.files import read_delivery_lines, read_domain_values, read_forecast_runs, read_order_lines, read_orders_csv
 from ledgerline.sources.warehouse import Warehouse
 
 DERIVED_TABLES = ("dim_customer", "dim_product", "fact_sales", "kpi_daily", "cohort_analysis")
@@ -45,6 +45,8 @@ class PipelineError(RuntimeError):
 
 
 RAW_PARTITION = "order_month"
+APPLIED, UNFINISHED = "delivery_files", "delivery_unfinished"
+COPIES_SCHEMA = "file_name string, received_at timestamp"
 
 
 def stored_raw_rows(df: DataFrame) -> DataFrame:
@@ -170,6 +172,26 @@ def daily_refresh(wh: Warehouse, order_lines: DataFrame, runs: DataFrame, allowe
     return table_counts(wh, ("raw_sales", *DERIVED_TABLES, "forecast_revenue", REPORT_VIEW))
 
 
+def daily_run_from_files(wh: Warehouse, export_path: str, lines: DataFrame, allowed: DataFrame, strict: bool = False) -> DataFrame:
+    """The whole daily run from the shop's files: the CSV export and the files delivered since.
+
+    Deliveries are merged into the freshly loaded table, all of them, so a
+    rerun on the same files gives the same tables.  Returns the report view.
+    """
+    load_raw_sales(wh, read_orders_csv(wh.spark, export_path, multi_line=True))
+    for table in (APPLIED, UNFINISHED):
+        wh.replace(wh.spark.createDataFrame([], COPIES_SCHEMA), table)
+    apply_deliveries(wh, lines)
+    refresh_warehouse(wh)
+    if not wh.exists("forecast_revenue"):
+        wh.refresh(wh.spark.createDataFrame([], FORECAST_SCHEMA), "forecast_revenue", FORECAST_SCHEMA)
+    refresh_forecast(wh)
+    publish_report_view(wh)
+    run_checks(wh, allowed, strict)
+    check_report_not_empty(wh)
+    return wh.read(REPORT_VIEW)
+
+
 def apply_deliveries(wh: Warehouse, lines: DataFrame, refresh_kpi: bool = False) -> DataFrame:
     """Merge delivered files into ``raw_sales`` in place, once per file name.
 
@@ -179,29 +201,42 @@ def apply_deliveries(wh: Warehouse, lines: DataFrame, refresh_kpi: bool = False)
     this run goes to ``delivery_changes``.  With ``refresh_kpi`` the stored
     ``kpi_daily`` is then updated for the changed days only.  Rerunning
     applies nothing new.
+
+    What changes is stored before the merge, with the copies it is for.  A run
+    that stopped during the merge is finished from there, so its log and its
+    changed days stay whole.
     """
-    done = wh.read("delivery_files").select("file_name") if wh.exists("delivery_files") else None
+    if wh.exists(UNFINISHED) and not wh.read(UNFINISHED).isEmpty():
+        _finish_merge(wh, lines, refresh_kpi)
+    done = wh.read(APPLIED).select("file_name") if wh.exists(APPLIED) else None
     first = deliveries.applied_copies(lines)
     todo = first.join(done, "file_name", "left_anti") if done is not None else first
-    todo = todo.cache()
     if todo.isEmpty():
         return read_raw_sales(wh)
+    wh.replace(todo, f"{UNFINISHED}_next")
+    todo = wh.read(f"{UNFINISHED}_next")
     mine = lines.join(todo, list(deliveries.COPY), "left_semi")
     rejected = deliveries.quarantine_delivery_lines(mine).select("line_no", "reason", *deliveries.COPY)
     wh.overwrite_partitions(rejected, "delivery_quarantine", deliveries.COPY)
     before = read_raw_sales(wh)
     wh.replace(deliveries.upsert_change_log(before, mine), "delivery_changes")
-    days = None
-    if refresh_kpi:
-        checkpoint_root(wh.spark)
-        days = deliveries.changed_days(before, mine).checkpoint(eager=True)
-    wh.upsert(stored_raw_rows(deliveries.delivered_pairs(mine)), "raw_sales", KEY)
-    if days is not None:
-        refresh_kpi_days(wh, days)
-    wh.append(todo, "delivery_files")
+    wh.replace(deliveries.changed_days(before, mine), "delivery_days")
+    wh.replace(todo, UNFINISHED)
+    _finish_merge(wh, lines, refresh_kpi)
     return read_raw_sales(wh)
 
 
+def _finish_merge(wh: Warehouse, lines: DataFrame, refresh_kpi: bool) -> None:
+    """Merge the copies in ``delivery_unfinished`` and record them."""
+    todo = wh.read(UNFINISHED)
+    mine = lines.join(todo, list(deliveries.COPY), "left_semi")
+    wh.upsert(stored_raw_rows(deliveries.delivered_pairs(mine)), "raw_sales", KEY)
+    if refresh_kpi:
+        refresh_kpi_days(wh, wh.read("delivery_days"))
+    wh.append(todo, APPLIED)
+    wh.replace(todo.limit(0), UNFINISHED)
+
+
 def refresh_kpi_days(wh: Warehouse, days: DataFrame) -> DataFrame:
     """Bring the stored ``kpi_daily`` up to date for the order dates in ``days``.
 

@@ -11,11 +11,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from ledgerline.functions.csv_fields import split_csv_line
 from ledgerline.schemas import EXPORT_COLUMNS
 
 
 FILE_ORDER = "_file_order"
+#: Holds the text of rows whose number of fields is not the header's.
+BROKEN = "_broken_row"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -58,19 +62,24 @@ def read_orders_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
     When the file has no ``Row ID``, a ``_file_order`` column records each
     line's place in the files, so "first in file order" stays defined.
     ``multi_line`` allows quoted line breaks at the cost of file splitting.
+    In a row with fewer fields than the header the last ones are NULL; a row
+    with more makes the query fail, and so do files with different headers.
     A missing or unreadable path raises.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("mode", "PERMISSIVE")
-        .option("inferSchema", False)
-        .csv(path)
-    )
+    # Rows are split into all their fields, whatever is selected: else no row would be too long.
+    options = {
+        "header": True, "escape": '"', "multiLine": multi_line, "enforceSchema": False,
+        "columnPruning": False, "columnNameOfCorruptRecord": BROKEN,
+    }
+    names = spark.read.options(**options).csv(path).columns
+    schema = StructType([StructField(name, StringType()) for name in (*names, BROKEN)])
+    df = spark.read.options(**options).schema(schema).csv(path)
+    too_long = F.size(split_csv_line(F.col(BROKEN))) > len(names)
+    said = F.concat(F.lit("A row has more fields than the header; it starts with "), F.coalesce(F.col(f"`{names[0]}`"), F.lit("an empty field")))
+    df = df.where(F.when(too_long, F.raise_error(said)).otherwise(F.lit(True)))
     rename = dict(EXPORT_COLUMNS)
-    cols = [F.col(f"`{c}`").alias(rename.get(c, c)) for c in df.columns]
-    if "Row ID" not in df.columns:
+    cols = [F.col(f"`{c}`").alias(rename.get(c, c)) for c in names]
+    if "Row ID" not in names:
         # Without a line number, file order is captured at the scan, before
         # any shuffle: file, split start, then position within the split.
         cols.append(

@@ -175,3 +175,28 @@ def test_file_order_survives_many_splits_without_row_id(spark, scratch_dir):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert (row["ship_mode"], row["customer_name"], row["sales"]) == ("Express", "First", Decimal("3000.0000"))
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_a_row_with_too_many_fields_fails_the_load(spark, scratch_dir, multi_line):
+    head, rows = GOLDEN_CSV.split("\n", 1)
+    path = os.path.join(scratch_dir, "short.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(f"{head}\n{rows}11,O9,05/01/2021,06/01/2021\n")
+    short = {r["row_id"]: r for r in read_orders_csv(spark, path, multi_line).collect()}
+    assert len(short) == 11 and short[11]["ship_date"] == "06/01/2021" and short[11]["sales"] is None
+    with open(path, "a", encoding="utf-8") as f:
+        f.write("12" + rows.split("\n")[0][1:] + ',"one, more"\n')
+    with pytest.raises(Exception, match="more fields than the header"):
+        cleaning.clean_orders(read_orders_csv(spark, path, multi_line))
+    with pytest.raises(Exception, match="more fields than the header"):
+        read_orders_csv(spark, path, multi_line).count()
+
+
+def test_order_periods_and_ordered_reports(golden):
+    fact = star.fact_lines(cleaning.clean_orders(golden))
+    periods = {tuple(r) for r in star.order_periods(fact).collect()}
+    months = {r["customer_id"]: r["cohort_month"] for r in star.first_purchase(fact).collect()}
+    assert months == {"C1": dt.date(2021, 1, 1), "C2": dt.date(2021, 1, 1), "C3": dt.date(2021, 3, 1)}
+    assert {(c, m) for c, _, m in periods} == set(months.items())
+    assert ("C1", dt.date(2021, 2, 1), dt.date(2021, 1, 1)) in periods

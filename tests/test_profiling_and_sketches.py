@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from ledgerline.operators import cleaning, profiling, reports, sketches, star
+from ledgerline.operators import cleaning, profiling, reports, resampling, sketches, star
 from ledgerline.operators.quantiles import exact_quantiles
 from ledgerline.schemas import TEXT_FIELDS
 from ledgerline.sources.files import read_order_lines
@@ -69,7 +69,7 @@ def test_bootstrap_bounds_agree_with_resampling(spark):
     rng = np.random.default_rng(5)
     vals = rng.gamma(2.0, 40.0, 1500)
     df = spark.createDataFrame([("Kitchen", "West", float(x)) for x in vals], "category string, region string, sales double")
-    row = [r for r in profiling.total_intervals(df).collect() if r["dimension"] == "category"][0]
+    row = [r for r in resampling.total_intervals(df).collect() if r["dimension"] == "category"][0]
     boots = np.array([rng.choice(vals, len(vals)).sum() for _ in range(1000)])
     se = math.sqrt(len(vals)) * vals.std()
     assert row["total"] == pytest.approx(vals.sum(), rel=1e-12)

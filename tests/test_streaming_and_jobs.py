@@ -328,3 +328,20 @@ def test_delivery_table_streams_from_a_file_and_from_a_folder(spark, scratch_dir
         ingest.stream_kpi(wh, ingest.read_delivery_table(spark, path), os.path.join(scratch_dir, uuid.uuid4().hex)).awaitTermination()
         ingest.flush_kpi(wh)
         assert [float(r["revenue"]) for r in ingest.kpi_result(wh).collect()] == [10]
+
+
+def test_a_merge_that_stopped_half_way_keeps_its_log(spark, scratch_dir, monkeypatch):
+    d = data_dir("sf0.001")
+    logs = []
+    for stops in (False, True):
+        wh = _warehouse(spark, scratch_dir, f"m{stops}")
+        pipeline.load_raw_sales(wh, read_order_lines(spark, d))
+        pipeline.rebuild_kpi_daily(wh)
+        if stops:
+            monkeypatch.setattr(pipeline, "refresh_kpi_days", lambda *_: 1 / 0)  # after the merge, before it is recorded
+            with pytest.raises(ZeroDivisionError):
+                pipeline.apply_deliveries(wh, read_delivery_lines(spark, d), refresh_kpi=True)
+            monkeypatch.undo()
+        pipeline.apply_deliveries(wh, read_delivery_lines(spark, d), refresh_kpi=True)
+        logs.append([_table(wh.read("delivery_changes")), _table(pipeline.read_kpi_daily(wh)), _table(pipeline.read_raw_sales(wh))])
+    assert logs[0] == logs[1] and logs[0][0]
