@@ -58,11 +58,6 @@ def parse_day_first_date(c) -> Column:
     )
 
 
-def is_plain_number(c) -> Column:
-    """True when the trimmed text is a plain decimal number."""
-    return F.trim(_col(c)).rlike(PLAIN_NUMBER_PATTERN)
-
-
 def parse_amount(c, dtype: str = AMOUNT_TYPE) -> Column:
     """Parse a money amount written as a plain decimal number, else NULL."""
     t = F.trim(_col(c))

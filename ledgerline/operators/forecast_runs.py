@@ -41,11 +41,6 @@ def actual_vs_forecast(kpi: DataFrame, forecast: DataFrame) -> DataFrame:
     )
 
 
-def forecast_span(forecast: DataFrame) -> DataFrame:
-    """First and last day of a forecast table."""
-    return forecast.agg(F.min("ds").alias("forecast_start"), F.max("ds").alias("forecast_end"))
-
-
 def forecast_range(runs: DataFrame) -> DataFrame:
     """Per run: run date, first and last forecast day, distinct days."""
     return runs.groupBy("run_id").agg(

@@ -75,7 +75,3 @@ PRODUCT_COLUMNS = ("product_id", "category", "sub_category", "product_name")
 COHORT_COLUMNS = ("cohort_month", "order_month", "customers", "retained_customers")
 FORECAST_COLUMNS = ("ds", "yhat", "yhat_lower", "yhat_upper")
 KPI_COLUMNS = ("order_date", "total_orders", "unique_customers", "total_revenue", "avg_order_value")
-
-# Allowed values of the business checks when no domain table is given.
-DEFAULT_SEGMENTS = ("Consumer", "Corporate", "Home Office")
-DEFAULT_REGIONS = ("West", "East", "Central", "South")

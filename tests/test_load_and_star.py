@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators import cleaning, profiling, star
+from ledgerline.operators import cleaning, profiling, reports, star
 from ledgerline.sources.files import read_orders_csv
 
 # A made-up export: a split line (rows 1-2), a zero sale, an impossible date
@@ -200,3 +200,6 @@ def test_order_periods_and_ordered_reports(golden):
     assert months == {"C1": dt.date(2021, 1, 1), "C2": dt.date(2021, 1, 1), "C3": dt.date(2021, 3, 1)}
     assert {(c, m) for c, _, m in periods} == set(months.items())
     assert ("C1", dt.date(2021, 2, 1), dt.date(2021, 1, 1)) in periods
+    undated = star.kpi_daily(fact).unionByName(star.kpi_daily(fact.withColumn("order_date", F.lit(None).cast("date"))))
+    dates = [r["order_date"] for r in reports.ordered_report(undated, "order_date").collect()]
+    assert dates[-1] is None and dates[:-1] == sorted(dates[:-1])

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import cleaning, deliveries, forecast_runs, quality, star, versions
 from ledgerline.plans import pipeline
-from ledgerline.sources.files import read_order_lines
 from ledgerline.sources.warehouse import Warehouse
-from tests.conftest import data_dir
 
 HEADER = "Order ID,Order Date,Ship Date,Customer ID,Segment,Region,Product ID,Sales"
 # Made-up files: corrections, a moved order date, an order from a day without lines, a re-sent file, a bad line.
