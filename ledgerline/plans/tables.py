@@ -97,9 +97,9 @@ def upsert_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change log that merging the delivered files writes."""
+    """The change log of merging the delivered files, in table ``delivery_changes``."""
     wh = _loaded(spark, data_dir)
-    pipeline.apply_deliveries(wh, read_delivery_lines(spark, data_dir))
+    wh.replace(delivered.upsert_change_log(pipeline.read_raw_sales(wh), read_delivery_lines(spark, data_dir)), "delivery_changes")
     return wh.read("delivery_changes")
 
 
