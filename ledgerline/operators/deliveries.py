@@ -218,16 +218,22 @@ def applied_copies(lines: DataFrame) -> DataFrame:
     return copy_arrivals(lines).where(~F.col("resent")).select(*COPY)
 
 
-def delivered_pairs(lines: DataFrame) -> DataFrame:
-    """Per order-product pair, the merged row of the last applied copy that carries it.
+def delivered_versions(lines: DataFrame) -> DataFrame:
+    """Every version of an order-product pair that an applied copy carries.
 
     Within a copy, valid lines are merged per pair as the load merges the
     export (amounts summed, first non-missing attribute by line number).
-    Across copies, the copy latest in (received_at, file_name) wins.
     """
     v = valid_lines(lines).join(applied_copies(lines), list(COPY), "left_semi")
-    merged = merge_duplicates(v, keys=(*COPY, *KEY), order_col="line_no")
-    winner = merged.groupBy(*KEY).agg(
+    return merge_duplicates(v, keys=(*COPY, *KEY), order_col="line_no")
+
+
+def delivered_pairs(lines: DataFrame) -> DataFrame:
+    """Per order-product pair, the merged row of the last applied copy that carries it.
+
+    Across copies, the copy latest in (received_at, file_name) wins.
+    """
+    winner = delivered_versions(lines).groupBy(*KEY).agg(
         F.max_by(
             F.struct(*COPY, *[c for c in RAW_SALES_COLUMNS if c not in KEY]),
             F.struct("received_at", "file_name"),

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.parsing import utc_date
-from ledgerline.operators.cleaning import merge_duplicates
-from ledgerline.operators.deliveries import COPY, applied_copies, distinct_lines, valid_lines
+from ledgerline.operators.deliveries import delivered_versions, distinct_lines
 from ledgerline.operators.forecast_runs import distinct_runs
 from ledgerline.operators.quality import CHECK_ORDER
 from ledgerline.schemas import KEY, RAW_SALES_COLUMNS
@@ -31,9 +30,7 @@ def version_log(raw: DataFrame, lines: DataFrame) -> DataFrame:
     NULL for the last.  Of several files received on one date, the one that a
     merge applies last counts.
     """
-    valid = valid_lines(lines).join(applied_copies(lines), list(COPY), "left_semi")
-    merged = merge_duplicates(valid, keys=(*COPY, *KEY), order_col="line_no")
-    arrived = merged.groupBy(*KEY, utc_date(F.col("received_at")).alias("known_from")).agg(
+    arrived = delivered_versions(lines).groupBy(*KEY, utc_date(F.col("received_at")).alias("known_from")).agg(
         F.max_by(F.struct(*VALUES), F.struct("received_at", "file_name")).alias("line")
     )
     touched = arrived.select(*KEY).distinct()

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators import baskets, cleaning, customers, profiling, reports, resampling, sketches, star
+from ledgerline.operators import baskets, cleaning, customers, demand, profiling, reports, resampling, sketches, star
 from ledgerline.session import checkpoint_root
 from ledgerline.sources.files import read_order_lines
 
@@ -177,6 +177,11 @@ def customer_return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_return_forecast(clean_lines_once(spark, data_dir, "customer_id", "order_date"))
 
 
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders of every product in the last 90 days, next to what was expected, and those expected in the next 90."""
+    return demand.product_demand_forecast(clean_lines_once(spark, data_dir, "product_id", "order_date"))
+
+
 def rolling_28d_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per calendar day: revenue, trailing 28-day revenue and active customers."""
     return reports.rolling_28d_revenue(fact(spark, data_dir))

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import cleaning, deliveries, forecast, forecast_runs, quality, star
+from ledgerline.operators import cleaning, deliveries, domain_repair, forecast, forecast_runs, quality, star, withdrawals
 from ledgerline.functions.parsing import month_start
 from ledgerline.schemas import FORECAST_SCHEMA, KEY, KPI_COLUMNS, RAW_SALES_COLUMNS
 from ledgerline.session import fresh_dir
@@ -45,7 +45,7 @@ class PipelineError(RuntimeError):
 
 
 RAW_PARTITION = "order_month"
-APPLIED, UNFINISHED = "delivery_files", "delivery_unfinished"
+APPLIED, UNFINISHED, WITHDRAWN = "delivery_files", "delivery_unfinished", "delivery_withdrawn"
 COPIES_SCHEMA = "file_name string, received_at timestamp"
 
 
@@ -75,6 +75,11 @@ def load_raw_sales(wh: Warehouse, order_lines: DataFrame) -> int:
     return wh.row_count("raw_sales")
 
 
+def repair_sales(wh: Warehouse, allowed: DataFrame) -> None:
+    """Write ``raw_sales`` with repaired segments and regions to ``repaired_sales``."""
+    wh.replace(domain_repair.repair_domains(read_raw_sales(wh), allowed), "repaired_sales")
+
+
 def land_export(wh: Warehouse, order_lines: DataFrame, table: str = "landing_sales") -> int:
     """Recreate the typed landing table and fill it with every export row, typed."""
     wh.create_landing_table(table)
@@ -195,8 +200,8 @@ def daily_run_from_files(wh: Warehouse, export_path: str, lines: DataFrame, allo
 def apply_deliveries(wh: Warehouse, lines: DataFrame, refresh_kpi: bool = False) -> DataFrame:
     """Merge delivered files into ``raw_sales`` in place, once per file name.
 
-    Copies whose file name is already recorded in ``delivery_files`` are
-    skipped; rejected lines go to ``delivery_quarantine`` (one partition per
+    Copies whose file name is already recorded in ``delivery_files``, or was
+    withdrawn, are skipped; rejected lines go to ``delivery_quarantine`` (one partition per
     copy, so a rerun rewrites rather than repeats them); the change log of
     this run goes to ``delivery_changes``.  With ``refresh_kpi`` the stored
     ``kpi_daily`` is then updated for the changed days only.  Rerunning
@@ -208,9 +213,10 @@ def apply_deliveries(wh: Warehouse, lines: DataFrame, refresh_kpi: bool = False)
     """
     if wh.exists(UNFINISHED) and not wh.read(UNFINISHED).isEmpty():
         _finish_merge(wh, lines, refresh_kpi)
-    done = wh.read(APPLIED).select("file_name") if wh.exists(APPLIED) else None
-    first = deliveries.applied_copies(lines)
-    todo = first.join(done, "file_name", "left_anti") if done is not None else first
+    todo = deliveries.applied_copies(lines)
+    for done in (APPLIED, WITHDRAWN):
+        if wh.exists(done):
+            todo = todo.join(wh.read(done), "file_name", "left_anti")
     if todo.isEmpty():
         return read_raw_sales(wh)
     wh.replace(todo, f"{UNFINISHED}_next")
@@ -237,6 +243,30 @@ def _finish_merge(wh: Warehouse, lines: DataFrame, refresh_kpi: bool) -> None:
     wh.replace(todo.limit(0), UNFINISHED)
 
 
+def withdraw_delivery(wh: Warehouse, order_lines: DataFrame, lines: DataFrame, file_name: str) -> DataFrame:
+    """Take a delivered file back from ``raw_sales``, re-sent copies included, and rebuild the derived tables.
+
+    Lines that the file brought go; lines that it replaced get the version
+    that the other merged files or the export give them.  The name is recorded
+    in ``delivery_withdrawn`` first, so no later merge brings the file back,
+    and a withdrawal that stopped is finished by repeating it.  Repeating a
+    finished one changes nothing.  Returns the row counts of the derived tables.
+    """
+    if wh.exists(UNFINISHED) and not wh.read(UNFINISHED).isEmpty():
+        _finish_merge(wh, lines, refresh_kpi=False)
+    if not wh.exists(WITHDRAWN) or wh.read(WITHDRAWN).where(F.col("file_name") == file_name).isEmpty():
+        wh.append(wh.spark.createDataFrame([(file_name,)], "file_name string"), WITHDRAWN)
+    remaining = lines.join(wh.read(WITHDRAWN), "file_name", "left_anti")
+    if wh.exists(APPLIED):
+        remaining = remaining.join(wh.read(APPLIED), "file_name", "left_semi")
+    else:
+        remaining = remaining.limit(0)
+    pairs = withdrawals.pairs_of_file(lines, file_name)
+    earlier = withdrawals.lines_without(cleaning.clean_orders(order_lines, check="lazy"), remaining, pairs)
+    wh.upsert(stored_raw_rows(earlier), "raw_sales", KEY, touched=pairs)
+    return refresh_warehouse(wh)
+
+
 def refresh_kpi_days(wh: Warehouse, days: DataFrame) -> DataFrame:
     """Bring the stored ``kpi_daily`` up to date for the order dates in ``days``.
 

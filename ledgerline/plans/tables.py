@@ -9,12 +9,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.operators import deliveries as delivered
-from ledgerline.operators import forecast_runs
+from ledgerline.operators import forecast_runs, withdrawals
 from ledgerline.plans import batch, pipeline
 from ledgerline.schemas import FORECAST_SCHEMA
-from ledgerline.sources.files import read_delivery_lines, read_forecast_runs, read_order_lines
+from ledgerline.sources.files import read_delivery_lines, read_domain_values, read_forecast_runs, read_order_lines
 from ledgerline.sources.warehouse import Warehouse
 
 
@@ -109,3 +110,27 @@ def incremental_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     pipeline.rebuild_kpi_daily(wh)
     pipeline.apply_deliveries(wh, read_delivery_lines(spark, data_dir), refresh_kpi=True)
     return pipeline.read_kpi_daily(wh)
+
+
+def withdraw_delivery_file(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
+    """What taking back each delivered file would change, in table ``withdrawal_effects``.
+
+    Then takes ``file_name`` back from the stored tables; by default the file
+    received last.
+    """
+    wh = _loaded(spark, data_dir)
+    order_lines, lines = read_order_lines(spark, data_dir), read_delivery_lines(spark, data_dir)
+    wh.replace(withdrawals.withdrawal_effects(pipeline.read_raw_sales(wh), lines), "withdrawal_effects")
+    pipeline.apply_deliveries(wh, lines)
+    if file_name is None:
+        file_name = lines.agg(F.max_by("file_name", F.struct("received_at", "file_name"))).first()[0]
+    if file_name is not None:
+        pipeline.withdraw_delivery(wh, order_lines, lines, file_name)
+    return wh.read("withdrawal_effects")
+
+
+def repair_segments_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the segment and region of each sale were repaired, from table ``repaired_sales``; ``raw_sales`` stays as exported."""
+    wh = _loaded(spark, data_dir)
+    pipeline.repair_sales(wh, read_domain_values(spark, data_dir))
+    return wh.read("repaired_sales").select("order_id", "product_id", "segment", "segment_repair", "region", "region_repair")

@@ -138,9 +138,12 @@ class Warehouse:
         """The table's partition columns, in order."""
         return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{table}") if c.isPartition]
 
-    def upsert(self, new_rows: DataFrame, table: str, keys: Sequence[str]) -> None:
+    def upsert(self, new_rows: DataFrame, table: str, keys: Sequence[str], touched: DataFrame | None = None) -> None:
         """Replace the rows of ``table`` whose key is in ``new_rows``; insert the others.
 
+        With ``touched``, a table of distinct keys that include all new ones,
+        rows with these keys that have no new row are removed.
+
         For a table partitioned on one column, only partitions that hold an
         old or a new version of a touched key are rewritten (dynamic
         partition overwrite), and partitions left without rows are dropped;
@@ -150,7 +153,7 @@ class Warehouse:
         current = self.read(table)
         cols = current.columns
         incoming = new_rows.select(*cols)
-        touched_keys = incoming.select(*keys)
+        touched_keys = incoming.select(*keys) if touched is None else touched.select(*keys)
         parts = self.partition_columns(table)
         if not parts:
             merged = current.join(touched_keys, list(keys), "left_anti").unionByName(incoming)
@@ -158,10 +161,10 @@ class Warehouse:
             return
         p = parts[0]
         old_parts = current.select(*keys, p).join(touched_keys, list(keys), "left_semi").select(p)
-        touched = old_parts.unionByName(incoming.select(p)).distinct()
+        touched_parts = old_parts.unionByName(incoming.select(p)).distinct()
         # Partition values are bounded by the partition count; as literals they
         # keep the scan to the touched partitions.
-        values = [r[p] for r in touched.collect()]
+        values = [r[p] for r in touched_parts.collect()]
         kept = current.where(F.col(p).isin(values)).join(touched_keys, list(keys), "left_anti")
         # The new contents of the touched partitions, cut from the table they
         # were computed from with a reliable checkpoint in the shared folder.

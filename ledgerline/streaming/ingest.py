@@ -40,6 +40,7 @@ from ledgerline.sources.warehouse import Warehouse
 DELIVERY_SCHEMA = "file_name string, received_at timestamp, line_no bigint, line string"
 DELIVERY_COLUMNS = ("file_name", "received_at", "line_no", "line")
 APPLIED_TABLE = "delivery_files"
+WITHDRAWN_TABLE = "delivery_withdrawn"
 BUFFER_TABLE = "delivery_buffer"
 KPI_BUFFER_TABLE = "stream_kpi_buffer"
 QUARANTINE_TABLE = "delivery_quarantine"
@@ -128,7 +129,9 @@ def _keep_buffered(wh: Warehouse, staged: DataFrame, waiting: DataFrame, buffer_
 
 
 def apply_delivery_batch(wh: Warehouse, batch: DataFrame, batch_id: int, final: bool = False) -> None:
-    """Merge the complete copies seen so far into ``raw_sales``, idempotently."""
+    """Merge the complete copies seen so far into ``raw_sales``, idempotently.  Withdrawn files stay out."""
+    if wh.exists(WITHDRAWN_TABLE):
+        batch = batch.join(wh.read(WITHDRAWN_TABLE), "file_name", "left_anti")
     staged = _staged(wh, batch, BUFFER_TABLE, batch_id).cache()
     ready, waiting = _ready_copies(wh, staged, APPLIED_TABLE, batch_id, final)
     ready = ready.cache()
