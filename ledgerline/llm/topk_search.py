@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-QUERY_FRAGMENT = 1_024
+#: Every vector travels once per fragment of the other side, so both are as large as a task can hold.
+QUERY_FRAGMENT = 16_384
 CANDIDATE_FRAGMENT = 16_384
 
 LONG = np.iinfo(np.int64)
