@@ -47,9 +47,8 @@ def copy_headers(lines: DataFrame) -> DataFrame:
     Positions are computed once per copy, so each data line only indexes its
     fields; this keeps the per-line code small enough for the JIT compiler.
     """
-    d = distinct_lines(lines)
-    copies = d.select(*COPY).distinct()
-    heads = d.where(F.col("line_no") == 1).select(*COPY, split_csv_line(strip_line_end(F.col("line"))).alias("header"))
+    copies = lines.select(*COPY).distinct()
+    heads = distinct_lines(lines.where(F.col("line_no") == 1)).select(*COPY, split_csv_line(strip_line_end(F.col("line"))).alias("header"))
     h = copies.join(heads, list(COPY), "left").select(
         *COPY, F.coalesce(F.col("header"), F.array().cast("array<string>")).alias("header")
     )
@@ -162,7 +161,7 @@ def copy_arrivals(lines: DataFrame) -> DataFrame:
 
     The window runs over copies (one row per file arrival), not lines.
     """
-    copies = distinct_lines(lines).select(*COPY).distinct()
+    copies = lines.select(*COPY).distinct()
     first = F.min("received_at").over(Window.partitionBy("file_name"))
     return copies.select(*COPY, (F.col("received_at") > first).alias("resent"))
 

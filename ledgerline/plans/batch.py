@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators import baskets, cleaning, customers, demand, profiling, reports, resampling, sketches, star
+from ledgerline.schemas import CUSTOMER_COLUMNS, PRODUCT_COLUMNS
 from ledgerline.session import checkpoint_root
 from ledgerline.sources.files import read_order_lines
 
@@ -138,7 +139,7 @@ def ship_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer and product ids with more than one dimension row."""
-    raw = clean_lines(spark, data_dir)
+    raw = clean_lines_once(spark, data_dir, *CUSTOMER_COLUMNS, *PRODUCT_COLUMNS)
     return reports.dimension_conflicts(star.dim_customer(raw), star.dim_product(raw))
 
 
@@ -184,7 +185,7 @@ def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_28d_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per calendar day: revenue, trailing 28-day revenue and active customers."""
-    return reports.rolling_28d_revenue(fact(spark, data_dir))
+    return reports.rolling_28d_revenue(clean_lines_once(spark, data_dir, "customer_id", "order_date", "sales"))
 
 
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
