@@ -19,11 +19,13 @@ from collections.abc import Iterator
 from datetime import datetime, timezone
 from typing import BinaryIO, NamedTuple
 
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.sieve import SIEVE_BITS, build_sieve, has
 from ledgerline.llm.stored import stored
 from ledgerline.session import fresh_dir
 
@@ -141,13 +143,25 @@ def parse_record(data: bytes) -> dict:
 
 
 def mark_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """Pages with ``sha1`` and ``refers_to``, the smallest page with an equal payload of ``least_bytes`` or more."""
+    """Pages with ``sha1`` and ``refers_to``, the smallest page with an equal payload of ``least_bytes`` or more.
+
+    A sieve of the revisits' ids goes to the pages; only pages that it lets
+    through are joined with the revisits, so other payloads are never shuffled.
+    """
     html = F.coalesce("html", F.lit("")).alias("html")
     pages = pages.select("page_id", "url", html).withColumn("sha1", F.sha1("html"))
     prints = pages.select("page_id", F.col("sha1").alias("print"), F.octet_length("html").alias("n")).where(F.col("n") >= least_bytes)
     groups = prints.groupBy("print", "n").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1")
-    revisits = prints.join(groups, ["print", "n"]).where("page_id <> refers_to").select("page_id", "refers_to")
-    return pages.join(revisits, "page_id", "left")
+    revisits = stored(prints.join(groups, ["print", "n"]).where("page_id <> refers_to").select("page_id", "refers_to"), "revisits")
+    code = F.pmod("page_id", F.lit(SIEVE_BITS))
+    sieve = pages.sparkSession.sparkContext.broadcast(build_sieve(revisits.select(code.alias("code"))))
+
+    @F.pandas_udf("boolean")
+    def may_revisit(codes: pd.Series) -> pd.Series:
+        return pd.Series(has(sieve.value, codes.to_numpy()))
+
+    responses = pages.where(~may_revisit(code)).withColumn("refers_to", F.lit(None).cast("long"))
+    return responses.unionByName(pages.where(may_revisit(code)).join(revisits, "page_id", "left"))
 
 
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: str | None = None) -> DataFrame:
