@@ -307,8 +307,3 @@ def box_stats_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_total_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category and region totals with 95% intervals for resampled totals."""
     return resampling.total_intervals(typed(spark, data_dir))
-
-
-def cohort_table_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Columns and types of the cohort table, in order."""
-    return profiling.table_schema(cohorts(spark, data_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import deliveries as delivered
-from ledgerline.operators import forecast_runs, withdrawals
+from ledgerline.operators import forecast_runs, profiling, withdrawals
 from ledgerline.plans import batch, pipeline
 from ledgerline.schemas import FORECAST_SCHEMA
 from ledgerline.sources.files import read_delivery_lines, read_domain_values, read_forecast_runs, read_order_lines
@@ -68,6 +68,11 @@ def cohort_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, data_dir, "cohort_analysis", batch.cohort_analysis)
 
 
+def cohort_table_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns and types that table ``cohort_analysis`` was stored with, in order."""
+    return profiling.table_schema(cohort_analysis(spark, data_dir))
+
+
 def forecast_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the forecast on the stored KPIs and refresh table ``forecast_revenue``, which stays as it was without a series."""
     wh = pipeline.fresh_warehouse(spark, "table")

@@ -173,7 +173,7 @@ class Warehouse:
         filled = {str(r[p]) for r in out.select(p).distinct().collect()}
         self.overwrite_partitions(out, table, p)
         for v in sorted(set(map(str, values)) - filled):
-            self.drop_partition(table, p, v)
+            self.drop_partition(table, **{p: v})
 
     def upsert_partitions(self, rows: DataFrame, table: str, partition_col: str, values) -> None:
         """Make the partitions ``values`` of ``table`` hold exactly ``rows``.
@@ -186,11 +186,12 @@ class Warehouse:
         filled = {str(r[0]) for r in rows.select(partition_col).distinct().collect()}
         self.overwrite_partitions(rows, table, partition_col)
         for v in sorted(set(map(str, values)) - filled):
-            self.drop_partition(table, partition_col, v)
+            self.drop_partition(table, **{partition_col: v})
 
-    def drop_partition(self, table: str, column: str, value: object) -> None:
-        """Drop one partition, if it is there."""
-        self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({column} = '{value}')")
+    def drop_partition(self, table: str, **values: object) -> None:
+        """Drop the partition with these values of all partition columns, if it is there."""
+        spec = ", ".join(f"{column} = '{value}'" for column, value in values.items())
+        self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({spec})")
 
     def append(self, df: DataFrame, table: str) -> None:
         """Add rows to a table, creating it on first use."""

@@ -96,7 +96,7 @@ def _staged(wh: Warehouse, batch: DataFrame, buffer_table: str, batch_id: int) -
     left = sorted(r[0] for r in wh.read(buffer_table).select("batch_id").distinct().collect())
     earlier = [i for i in left if i < batch_id or batch_id < 0]
     for i in earlier[:-1]:
-        wh.drop_partition(buffer_table, "batch_id", i)
+        wh.drop_partition(buffer_table, batch_id=i)
     if not earlier:
         return lines
     waiting = wh.read(buffer_table).where(F.col("batch_id") == earlier[-1])
@@ -178,6 +178,23 @@ def ingest_deliveries(wh: Warehouse, stream: DataFrame, checkpoint: str, availab
     return w.start()
 
 
+def _forget_attempt(wh: Warehouse, batch_id: int) -> None:
+    """Drop what an earlier, stopped attempt of this batch contributed; a flush may have counted some of its copies since."""
+    if wh.exists(KPI_CONTRIB_TABLE):
+        own = wh.read(KPI_CONTRIB_TABLE).where(F.col("batch_id") == batch_id)
+        for row in own.select("order_month").distinct().collect():
+            wh.drop_partition(KPI_CONTRIB_TABLE, order_month=row["order_month"], batch_id=batch_id)
+
+
+def _counted_contributions(wh: Warehouse, batch_id: int) -> DataFrame:
+    """Contributions of this batch and of those that were recorded as finished."""
+    contributions, own = wh.read(KPI_CONTRIB_TABLE), F.col("batch_id") == batch_id
+    if not wh.exists(KPI_FILES_TABLE):
+        return contributions.where(own)
+    finished = wh.read(KPI_FILES_TABLE).select("batch_id").distinct()
+    return contributions.where(~own).join(finished, "batch_id", "left_semi").unionByName(contributions.where(own))
+
+
 def apply_kpi_batch(wh: Warehouse, batch: DataFrame, batch_id: int, final: bool = False) -> None:
     """Add the complete first-arrival copies seen so far to the running daily totals.
 
@@ -199,10 +216,11 @@ def apply_kpi_batch(wh: Warehouse, batch: DataFrame, batch_id: int, final: bool
                 "order_id", "order_date", "lines", "revenue",
                 month_start("order_date").alias("order_month"), F.lit(batch_id).cast("bigint").alias("batch_id"),
             )
+            _forget_attempt(wh, batch_id)
             wh.overwrite_partitions(contrib, KPI_CONTRIB_TABLE, ("order_month", "batch_id"))
             months = contrib.select("order_month").distinct()
             per_day = (
-                wh.read(KPI_CONTRIB_TABLE)
+                _counted_contributions(wh, batch_id)
                 .join(months, "order_month", "left_semi")
                 .groupBy("order_month", "order_date")
                 .agg(

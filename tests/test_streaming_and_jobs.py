@@ -297,6 +297,32 @@ def test_a_flush_that_stopped_half_way_counts_nothing_twice(spark, scratch_dir,
         assert [float(r["revenue"]) for r in ingest.kpi_result(wh).collect()] == [10]
 
 
+def test_a_flush_after_a_stopped_batch_counts_nothing_twice(spark, scratch_dir, monkeypatch):
+    wh = _warehouse(spark, scratch_dir)
+    first = spark.createDataFrame(_copy("a", 1, 10), ingest.DELIVERY_SCHEMA)
+    # The second file's order is of another month, so that the two never share a partition.
+    other = [(*line[:3], line[3].replace("01/10/2024", "01/09/2024")) for line in _copy("b", 2, 5)]
+    second = spark.createDataFrame(other + _copy("c", 3, 1), ingest.DELIVERY_SCHEMA)
+    revenue = lambda: sum(float(r["revenue"]) for r in ingest.kpi_result(wh).collect())
+    ingest.apply_kpi_batch(wh, first, 0)
+    write = wh.overwrite_partitions
+
+    def stop(rows, table, by):
+        if table == ingest.KPI_FILES_TABLE:
+            raise RuntimeError("stopped")
+        write(rows, table, by)
+
+    monkeypatch.setattr(wh, "overwrite_partitions", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        ingest.apply_kpi_batch(wh, second, 1)
+    monkeypatch.undo()
+    ingest.flush_kpi(wh)
+    ingest.apply_kpi_batch(wh, second, 1)  # the stream starts again with the batch that it hadn't finished
+    assert revenue() == 15
+    ingest.flush_kpi(wh)
+    assert revenue() == 16
+
+
 def test_quarantine_stream_is_the_same_however_it_is_cut(spark, scratch_dir):
     # Made-up files: a header after its lines, lines stored twice, a file without header, one without a required column.
     head = "Order ID,Order Date,Ship Date,Customer ID,Product ID,Sales"
