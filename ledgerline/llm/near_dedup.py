@@ -33,7 +33,7 @@ BINS = BANDS * ROWS
 #: A document's sketch has the last byte of every bin.  Pairs whose sketches agree in fewer than
 #: LEAST_AGREEING bytes are over four and a half standard deviations below a similarity of 0.8.
 LEAST_AGREEING = 236
-#: Members of a bucket of rare shingles that meet all others in the first round; each round takes four times as many.
+#: About so many members of a bucket of rare shingles meet all others in the first round; each round takes four times as many.
 CENTRES = 512
 
 BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -212,31 +212,31 @@ def rare_buckets(sets: DataFrame, percent: int) -> DataFrame:
 def remaining_links(buckets: DataFrame, links: DataFrame, groups: DataFrame, prints: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """``node, component`` after comparing all members of ``rare_buckets`` that no links connect yet.
 
-    Each round compares some members of every bucket with all later ones.
-    Members of small groups come first, so that few have to meet a large group.
+    Each round compares about ``centres`` members of every bucket, chosen by a
+    hash, with all that are left.  Buckets are only counted and joined, never
+    ranked, so a very large one can be split over tasks.
     """
     # Of two linked documents, the smaller one has so many shingles in common with the other.
     leads = F.col("rest") * (100 + percent) >= F.col("n") * 2 * percent
-    whole, part = Window.partitionBy("key"), Window.partitionBy("key", "part")
     waiting, centres = buckets.withColumn("leads", leads), CENTRES
     while True:
         named = waiting.join(groups, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component")
-        apart = (F.min("part").over(whole) < F.max("part").over(whole)) & F.max("leads").over(whole)
-        named = named.withColumn("apart", apart).where("apart").withColumn("size", F.count("*").over(part))
-        order = whole.orderBy(F.desc("leads"), "size", "part", "node")
-        named = stored(named.withColumn("nth", F.row_number().over(order)).drop("apart", "size"), "near-waiting")
+        counts = named.groupBy("key").agg(F.min("part").alias("least"), F.max("part").alias("most"), F.count_if("leads").alias("leaders"))
+        apart = counts.where("least < most and leaders > 0").select("key", F.ceil(F.col("leaders") / centres).alias("turns"))
+        turn = F.pmod(F.xxhash64(F.lit(centres), "key", "node"), "turns")
+        named = stored(named.join(apart, "key").withColumn("first", F.col("leads") & (turn == 0)).drop("turns"), "near-waiting")
         if named.isEmpty():
             return groups
-        first = named.where((F.col("nth") <= centres) & F.col("leads"))
-        first = first.select("key", *(F.col(c).alias(f"{c}_a") for c in ("node", "part", "nth", "n", "rest")))
+        first = named.where("first").select("key", *(F.col(c).alias(f"{c}_a") for c in ("node", "part", "n", "rest")))
         enough = F.least("rest", "rest_a") * (100 + percent) >= (F.col("n") + F.col("n_a")) * percent
-        pairs = named.join(first, "key").where((F.col("nth") > F.col("nth_a")) & (F.col("part") != F.col("part_a")) & enough)
+        once = ~F.col("first") | (F.col("node") > F.col("node_a"))
+        pairs = named.join(first, "key").where(once & (F.col("part") != F.col("part_a")) & enough)
         pairs = pairs.select(F.least("node", "node_a").alias("a"), F.greatest("node", "node_a").alias("b"))
         more = stored(confirmed(likely(pairs, prints, percent), docs, shingle_words, percent), "near-links")
         if not more.isEmpty():
             links = links.union(more)
             groups = connected_components(links)
-        waiting, centres = named.where(F.col("nth") > centres).drop("nth", "part"), centres * 4
+        waiting, centres = named.where("not first").drop("first", "part"), centres * 4
 
 
 def linked_components(buckets: DataFrame, prints: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:

@@ -58,8 +58,9 @@ def test_exact_duplicates(spark):
     assert exact_dedup.exact_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
-@pytest.mark.parametrize(("made_up", "size"), [(made_up_docs, 2), (made_up_docs, 5), (made_up_family, 2)])
-def test_near_duplicates(spark, made_up, size):
+@pytest.mark.parametrize(("made_up", "size", "centres"), [(made_up_docs, 2, 512), (made_up_docs, 5, 512), (made_up_family, 2, 512), (made_up_family, 2, 8)])
+def test_near_duplicates(spark, monkeypatch, made_up, size, centres):
+    monkeypatch.setattr(near_dedup, "CENTRES", centres)  # few centres take several rounds
     rows = made_up()
 
     def shingles(text):
