@@ -223,7 +223,6 @@ def remaining_links(buckets: DataFrame, links: DataFrame, groups: DataFrame, pri
         named = waiting.join(groups, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component")
         counts = named.groupBy("key").agg(F.min("part").alias("least"), F.max("part").alias("most"), F.count_if("leads").alias("leaders"))
         apart = counts.where("least < most and leaders > 0").select("key", F.ceil(F.col("leaders") / centres).alias("turns"))
-        apart = stored(apart, "near-apart-keys")  # a join with a table of its own can be split where a key is frequent
         turn = F.pmod(F.xxhash64(F.lit(centres), "key", "node"), "turns")
         named = stored(named.join(apart, "key").withColumn("first", F.col("leads") & (turn == 0)).drop("turns"), "near-waiting")
         if named.isEmpty():
