@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.parsing import is_missing, parse_day_first_date
 from ledgerline.operators.quantiles import exact_quantiles
+from ledgerline.operators.repeats import split_repeated
 from ledgerline.schemas import DATE_FIELDS, KEY, TEXT_FIELDS
 
 NUMERIC_FIELDS = ("row_id", "postal_code", "sales")
@@ -132,10 +133,13 @@ def describe_categorical(typed: DataFrame, columns: Sequence[str] = TEXT_FIELDS)
 
 
 def duplicate_row_count(raw: DataFrame) -> DataFrame:
-    """Rows that are exact copies of an earlier row (NULLs compare equal)."""
-    return raw.agg(
-        (F.count(F.lit(1)) - F.count_distinct(F.struct(*raw.columns))).cast("bigint").alias("duplicates")
-    )
+    """Rows that are exact copies of an earlier row (NULLs compare equal).
+
+    Only rows whose hash repeats are compared in full.
+    """
+    alike, _ = split_repeated(raw, raw.columns)
+    copies = alike.groupBy(*raw.columns).agg((F.count(F.lit(1)) - 1).alias("_more"))
+    return copies.agg(F.coalesce(F.sum("_more"), F.lit(0)).cast("bigint").alias("duplicates"))
 
 
 def invalid_date_counts(raw: DataFrame, columns: Sequence[str] = DATE_FIELDS) -> DataFrame:
@@ -152,12 +156,13 @@ def _key_cols(keys: Sequence[str]) -> list[Column]:
 def duplicate_key_rows(raw: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Every export row whose key occurs on two or more rows, first one included.
 
-    Missing key values (NULL or a missing token) count as one value.  Key
+    Missing key values (NULL or a missing token) count as one value.  Rows
+    whose key surely occurs once are left out first, so they never travel.  Key
     counts come from a partially aggregated ``groupBy``; the rows are then
     matched to the repeated keys with a null-safe equi-join, which adaptive
     execution splits when one key holds many rows.
     """
-    tagged = raw.select("*", *_key_cols(keys))
+    tagged, _ = split_repeated(raw.select("*", *_key_cols(keys)), [f"_k_{k}" for k in keys])
     kcols = [f"_k_{k}" for k in keys]
     repeated = tagged.groupBy(*kcols).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(
         *[F.col(c).alias(c + "_r") for c in kcols]
