@@ -13,7 +13,7 @@ from ledgerline.sources.files import read_delivery_lines, read_domain_values, re
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seventeen checks over clean lines, KPIs, cohorts, customers and the stored forecast."""
     raw = clean_lines_once(spark, data_dir)
-    fact = star.fact_lines(raw)
+    fact = star.fact_lines(raw, merged=True)
     return quality.quality_report(
         raw,
         star.kpi_daily(fact),
@@ -33,7 +33,7 @@ def unexpected_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the clean lines, facts, KPIs, stored forecast and cohorts."""
     raw = clean_lines_once(spark, data_dir)
-    fact = star.fact_lines(raw)
+    fact = star.fact_lines(raw, merged=True)
     return quality.row_count_report([
         ("raw_sales", raw),
         ("fact_sales", fact),
@@ -46,14 +46,14 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue totals of the clean lines, the facts and the KPIs."""
     raw = clean_lines_once(spark, data_dir)
-    fact = star.fact_lines(raw)
+    fact = star.fact_lines(raw, merged=True)
     return quality.revenue_totals(raw, fact, star.kpi_daily(fact))
 
 
 def check_revenue_reconciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether clean-line and KPI revenue agree within one millionth."""
     raw = clean_lines(spark, data_dir)
-    return quality.revenue_reconciliation(raw, star.kpi_daily(star.fact_lines(raw)))
+    return quality.revenue_reconciliation(raw, star.kpi_daily(star.fact_lines(raw, merged=True)))
 
 
 def quality_report_history(spark: SparkSession, data_dir: str) -> DataFrame:

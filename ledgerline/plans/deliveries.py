@@ -61,8 +61,8 @@ def incremental_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_root(spark)
     raw = clean_lines(spark, data_dir).checkpoint(eager=True)
     lines = read_delivery_lines(spark, data_dir)
-    old_kpi = star.kpi_daily(star.fact_lines(raw))
-    new_fact = star.fact_lines(deliveries.upsert_deliveries(raw, lines))
+    old_kpi = star.kpi_daily(star.fact_lines(raw, merged=True))
+    new_fact = star.fact_lines(deliveries.upsert_deliveries(raw, lines), merged=True)
     return star.refresh_kpi_days(old_kpi, new_fact, deliveries.changed_days(raw, lines))
 
 

@@ -105,7 +105,7 @@ def _replace_kpi_daily(wh: Warehouse, fact: DataFrame) -> None:
 
 def rebuild_kpi_daily(wh: Warehouse) -> None:
     """Rebuild only the daily KPIs from ``raw_sales``."""
-    _replace_kpi_daily(wh, star.fact_lines(read_raw_sales(wh)))
+    _replace_kpi_daily(wh, star.fact_lines(read_raw_sales(wh), merged=True))
 
 
 def seed_forecast(wh: Warehouse, runs: DataFrame) -> None:
@@ -281,7 +281,7 @@ def refresh_kpi_days(wh: Warehouse, days: DataFrame) -> DataFrame:
     if not months:
         return read_kpi_daily(wh)
     in_months = F.col(RAW_PARTITION).isin([F.lit(m).cast("date") for m in months])
-    facts = star.fact_lines(wh.read("raw_sales").where(in_months).select(*RAW_SALES_COLUMNS))
+    facts = star.fact_lines(wh.read("raw_sales").where(in_months).select(*RAW_SALES_COLUMNS), merged=True)
     fresh = star.kpi_daily(facts.join(days, "order_date", "left_semi"))
     untouched = wh.read("kpi_daily").where(in_months).join(days, "order_date", "left_anti").select(*KPI_COLUMNS)
     wh.upsert_partitions(stored_kpi_rows(untouched.unionByName(fresh)), "kpi_daily", RAW_PARTITION, months)

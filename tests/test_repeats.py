@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators import profiling, repeats
+from ledgerline.operators import cleaning, profiling, repeats, star
 from ledgerline.schemas import EXPORT_FIELDS
 from tests.shuffles import shuffled_bytes
 
@@ -58,3 +60,11 @@ def test_exact_copies_are_counted_without_shuffling_the_others(export):
     counted = profiling.duplicate_row_count(export)
     assert shuffled_bytes(counted) < 40 * LINES
     assert counted.first()["duplicates"] == REPEATED
+
+
+def test_clean_lines_and_their_facts_are_made_without_shuffling_single_rows(export):
+    clean = cleaning.clean_orders(export, check="lazy")
+    assert shuffled_bytes(clean) < 40 * LINES
+    assert clean.count() == LINES
+    assert clean.agg(F.sum("sales"), F.min("postal_code"), F.max("postal_code")).first()[:] == (Decimal("2.5") * (LINES + REPEATED), 5401, 5401)
+    assert shuffled_bytes(star.fact_sales(clean)) < 120 * LINES
