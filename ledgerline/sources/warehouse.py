@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.repeats import split_members
 from ledgerline.session import checkpoint_root
 
 # Typed 18-column landing table of the export.  Text columns are STRING:
@@ -160,18 +161,23 @@ class Warehouse:
             self.replace(merged, table)
             return
         p = parts[0]
-        old_parts = current.select(*keys, p).join(touched_keys, list(keys), "left_semi").select(p)
+        # Rows whose key surely isn't touched are passed on as they are; only
+        # the others are compared with the touched keys.
+        perhaps, _ = split_members(current.select(*keys, p), touched_keys, keys)
+        old_parts = perhaps.join(touched_keys, list(keys), "left_semi").select(p)
         touched_parts = old_parts.unionByName(incoming.select(p)).distinct()
         # Partition values are bounded by the partition count; as literals they
         # keep the scan to the touched partitions.
         values = [r[p] for r in touched_parts.collect()]
-        kept = current.where(F.col(p).isin(values)).join(touched_keys, list(keys), "left_anti")
-        # The new contents of the touched partitions, cut from the table they
-        # were computed from with a reliable checkpoint in the shared folder.
-        checkpoint_root(self.spark)
-        out = kept.unionByName(incoming).select(*cols).checkpoint(eager=True)
+        perhaps, others = split_members(current.where(F.col(p).isin(values)), touched_keys, keys)
+        kept = others.unionByName(perhaps.join(touched_keys, list(keys), "left_anti"))
+        # The new contents of the touched partitions are written beside the table
+        # they are computed from, as columns, which take far less room than a checkpoint.
+        staged = f"{self.location.rstrip('/')}/{table}-merged-{uuid.uuid4().hex}"
+        kept.unionByName(incoming).select(*cols).write.parquet(staged)
+        out = self.spark.read.schema(current.schema).parquet(staged)
         filled = {str(r[p]) for r in out.select(p).distinct().collect()}
-        self.overwrite_partitions(out, table, p)
+        self.overwrite_partitions(out.hint("rebalance", p), table, p)
         for v in sorted(set(map(str, values)) - filled):
             self.drop_partition(table, **{p: v})
 

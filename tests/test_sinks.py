@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import cleaning
 from ledgerline.plans import pipeline
 from ledgerline.schemas import FORECAST_SCHEMA
+from ledgerline.session import checkpoint_root
 from ledgerline.sources.files import read_order_lines
 from ledgerline.sources.jdbc import read_jdbc, refresh_jdbc, replace_jdbc
 from ledgerline.sources.warehouse import Warehouse
@@ -78,6 +79,18 @@ def test_partitioned_upsert_rewrites_only_touched_months_and_drops_emptied_ones(
     assert wh.read("t").schema.simpleString().startswith("struct<order_id:string") and schema
 
 
+def test_partitioned_upsert_writes_no_checkpoint_of_the_rows(spark, scratch_dir):
+    kept = checkpoint_root(spark).removeprefix("file:")
+    stored = lambda: sorted(name for name in os.listdir(kept) if name.startswith("rdd-"))
+    wh = Warehouse(spark, f"c_{uuid.uuid4().hex[:8]}", os.path.join(scratch_dir, "wh"))
+    rows = spark.range(40).select("id", F.lit("old").alias("v"), (F.col("id") % 2).alias("part"))
+    wh.replace(rows, "t", partition_by=["part"])
+    before = stored()
+    wh.upsert(rows.where("id < 3").withColumn("v", F.lit("new")), "t", ["id"])
+    assert stored() == before
+    assert sorted((r["id"], r["v"]) for r in wh.read("t").collect()) == [(i, "new" if i < 3 else "old") for i in range(40)]
+
+
 def test_failed_replacement_leaves_the_old_table(spark, scratch_dir):
     wh = Warehouse(spark, f"f_{uuid.uuid4().hex[:8]}", os.path.join(scratch_dir, "wh"))
     wh.replace(spark.range(5), "kept")
