@@ -48,6 +48,13 @@ def test_all_rows_of_a_repeated_key_are_on_one_side(spark):
     assert len(found) + single.count() == 7
 
 
+def test_groups_stay_dealt_out_however_few_bytes_they_have(spark):
+    """Else one task would count all hashes of a large table, whose rows are short."""
+    counted = repeats.dealt(spark.range(1000), "id").groupBy("id").count()
+    assert counted.rdd.getNumPartitions() >= repeats.LEAST_SHARES
+    assert counted.where("count = 1").count() == 1000
+
+
 def test_repeated_key_rows_are_found_without_shuffling_the_others(export):
     found = profiling.duplicate_key_rows(export)
     assert shuffled_bytes(found) < 40 * LINES
