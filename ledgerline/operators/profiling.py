@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.parsing import is_missing, parse_day_first_date
@@ -175,12 +175,19 @@ def duplicate_key_rows(raw: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
 
 
 def duplicate_sample(raw: DataFrame, k: int = 10) -> DataFrame:
-    """The first ``k`` repeated-key rows by order id (missing last), then row id."""
-    dup = duplicate_key_rows(raw)
-    return (
-        dup.orderBy(F.when(~is_missing("order_id"), F.col("order_id")).asc_nulls_last(), F.col("row_id").asc())
-        .limit(k)
-    )
+    """The first ``k`` repeated-key rows by order id (missing last), then row id.
+
+    They belong to orders up to that of the ``k``-th repeated key, so of the
+    other rows only the keys are looked at.
+    """
+    kcols = [f"_k_{c}" for c in KEY]
+    tagged, _ = split_repeated(raw.select("*", *_key_cols(KEY)), kcols)
+    repeated = tagged.groupBy(*kcols).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    place = F.struct(F.col("_k_order_id").isNull(), F.coalesce("_k_order_id", F.lit("")))
+    last = repeated.select(place.alias("_place")).orderBy("_place").limit(k).agg(F.max("_place").alias("_last"))
+    near = tagged.join(F.broadcast(last), place <= F.col("_last"))
+    found = near.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*kcols))).where("_n > 1")
+    return found.orderBy(F.col("_k_order_id").asc_nulls_last(), F.col("row_id").asc()).limit(k).select(*raw.columns)
 
 
 def preview(raw: DataFrame, n: int = 5, order_by: str = "row_id") -> DataFrame:

@@ -63,6 +63,12 @@ def test_repeated_key_rows_are_found_without_shuffling_the_others(export):
     assert shuffled_bytes(sample) < 40 * LINES and sample.count() == 10
 
 
+def test_the_sample_shuffles_keys_and_not_every_repeated_row(export):
+    sample = profiling.duplicate_sample(export.unionByName(export))
+    assert shuffled_bytes(sample) < 120 * 2 * LINES
+    assert [r["row_id"] for r in sample.collect()] == [0] * 4 + [1] * 4 + [10] * 2
+
+
 def test_exact_copies_are_counted_without_shuffling_the_others(export):
     counted = profiling.duplicate_row_count(export)
     assert shuffled_bytes(counted) < 40 * LINES
