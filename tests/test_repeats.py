@@ -81,3 +81,4 @@ def test_clean_lines_and_their_facts_are_made_without_shuffling_single_rows(expo
     assert clean.count() == LINES
     assert clean.agg(F.sum("sales"), F.min("postal_code"), F.max("postal_code")).first()[:] == (Decimal("2.5") * (LINES + REPEATED), 5401, 5401)
     assert shuffled_bytes(star.fact_sales(clean)) < 120 * LINES
+    assert clean.rdd.getNumPartitions() > repeats.LEAST_SHARES  # repeated lines are merged in small shares
