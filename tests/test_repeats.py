@@ -7,8 +7,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators import cleaning, profiling, repeats, star
-from ledgerline.schemas import EXPORT_FIELDS
+from ledgerline.operators import cleaning, deliveries, profiling, repeats, star, withdrawals
+from ledgerline.schemas import EXPORT_FIELDS, EXPORT_NAMES
 from tests.shuffles import shuffled_bytes
 
 LINES, REPEATED = 20_000, 40
@@ -82,3 +82,19 @@ def test_clean_lines_and_their_facts_are_made_without_shuffling_single_rows(expo
     assert clean.agg(F.sum("sales"), F.min("postal_code"), F.max("postal_code")).first()[:] == (Decimal("2.5") * (LINES + REPEATED), 5401, 5401)
     assert shuffled_bytes(star.fact_sales(clean)) < 120 * LINES
     assert clean.rdd.getNumPartitions() > repeats.LEAST_SHARES  # repeated lines are merged in small shares
+
+
+def test_deliveries_are_compared_without_shuffling_untouched_lines(spark, export):
+    """One made-up delivered line, which changes the amount of the line of order 50."""
+    values = {"order_id": "order_id50", "product_id": "product_id50", "order_date": "3/1/2024", "ship_date": "5/1/2024", "sales": "4"}
+    text = [",".join(EXPORT_NAMES), ",".join(values.get(c, "x") for c in EXPORT_FIELDS)]
+    lines = spark.createDataFrame([("f.csv", i, line) for i, line in enumerate(text, 1)], "file_name string, line_no bigint, line string")
+    lines = lines.withColumn("received_at", F.lit("2024-02-01").cast("timestamp"))
+    assert deliveries.delivered_versions(lines).rdd.getNumPartitions() >= repeats.LEAST_SHARES  # parsed in many tasks
+    clean = cleaning.clean_orders(export, check="lazy")
+    log = deliveries.upsert_change_log(clean, lines)
+    assert shuffled_bytes(log) < 40 * LINES
+    assert [(r["change"], r["old_sales"], r["new_sales"]) for r in log.collect()] == [("update", Decimal("2.5"), Decimal(4))]
+    effects = withdrawals.withdrawal_effects(clean, lines)
+    assert shuffled_bytes(effects) < 40 * LINES
+    assert effects.first()[:] == ("f.csv", 0, 1, Decimal("-1.5"))
