@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import cleaning, deliveries, domain_repair, forecast, forecast_runs, quality, star, withdrawals
 from ledgerline.functions.parsing import month_start
+from ledgerline.operators.repeats import dealt
 from ledgerline.schemas import FORECAST_SCHEMA, KEY, KPI_COLUMNS, RAW_SALES_COLUMNS
 from ledgerline.session import fresh_dir
 from ledgerline.sources.files import read_delivery_lines, read_domain_values, read_forecast_runs, read_order_lines, read_orders_csv
@@ -51,13 +52,8 @@ COPIES_SCHEMA = "file_name string, received_at timestamp"
 
 
 def stored_raw_rows(df: DataFrame) -> DataFrame:
-    """Clean lines in the stored layout: the 17 columns plus the order month they are partitioned by.
-
-    The ``rebalance`` hint lets adaptive execution cut the rows into
-    evenly sized write tasks per month, so a month is neither one huge task
-    nor thousands of tiny files.
-    """
-    return df.select(*RAW_SALES_COLUMNS, month_start("order_date").alias(RAW_PARTITION)).hint("rebalance", RAW_PARTITION)
+    """Clean lines in the stored layout: the 17 columns plus the order month they are partitioned by."""
+    return df.select(*RAW_SALES_COLUMNS, month_start("order_date").alias(RAW_PARTITION))
 
 
 def read_raw_sales(wh: Warehouse) -> DataFrame:
@@ -69,10 +65,12 @@ def load_raw_sales(wh: Warehouse, order_lines: DataFrame) -> int:
     """Clean the export and replace ``raw_sales``; raises before writing on bad input.
 
     The table is partitioned by order month, so later merges of delivered
-    files rewrite only the months they touch.
+    files rewrite only the months they touch.  Merged lines come in many small
+    shares of all months, so they are put together by month; the others, nearly
+    all lines, are written by the tasks that read them.
     """
-    clean = cleaning.clean_orders(order_lines)
-    wh.replace(stored_raw_rows(clean), "raw_sales", partition_by=[RAW_PARTITION])
+    merged, single = map(stored_raw_rows, cleaning.clean_parts(order_lines))
+    wh.replace(merged.hint("rebalance", RAW_PARTITION).unionByName(single), "raw_sales", partition_by=[RAW_PARTITION])
     return wh.row_count("raw_sales")
 
 
@@ -225,7 +223,7 @@ def apply_deliveries(wh: Warehouse, lines: DataFrame, refresh_kpi: bool = False)
     todo = wh.read(f"{UNFINISHED}_next")
     mine = lines.join(todo, list(deliveries.COPY), "left_semi")
     rejected = deliveries.quarantine_delivery_lines(mine).select("line_no", "reason", *deliveries.COPY)
-    wh.overwrite_partitions(rejected, "delivery_quarantine", deliveries.COPY)
+    wh.overwrite_partitions(dealt(rejected, *deliveries.COPY), "delivery_quarantine", deliveries.COPY)  # a file per copy
     before = read_raw_sales(wh)
     wh.replace(deliveries.delivered_pairs(mine), PAIRS)
     wh.replace(deliveries.upsert_change_log(before, mine, wh.read(PAIRS)), "delivery_changes")

@@ -10,7 +10,9 @@ they keep working when the tables under them are replaced.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +48,24 @@ LANDING_TABLE_DDL = """
 
 #: Ends the name that a table has while its new version takes its place.
 REPLACED = "__replaced"
+#: A write task keeps files of so many partitions open; only if it meets more of them, the rest of its rows is sorted.
+OPEN_PARTITIONS = "32"
+
+
+@contextmanager
+def _option(session: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A session option that holds for one write."""
+    before = session.conf.get(name)
+    session.conf.set(name, value)
+    try:
+        yield
+    finally:
+        session.conf.set(name, before)
+
+
+def _unsorted(df: DataFrame):
+    """Lets tasks write partitioned rows as they come, without sorting (and spilling) all of them first."""
+    return _option(df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", OPEN_PARTITIONS)
 
 
 class Warehouse:
@@ -86,7 +106,8 @@ class Warehouse:
         written = df.write.format("parquet").option("path", f"{self.location.rstrip('/')}/{table}-{version}")
         if partition_by:
             written = written.partitionBy(*partition_by)
-        written.saveAsTable(self.name(new))
+        with _unsorted(df):
+            written.saveAsTable(self.name(new))
         if self.exists(table):
             self._rename(table, old)
         self._rename(new, table)
@@ -125,15 +146,10 @@ class Warehouse:
         cols = [f.name for f in self.spark.table(self.name(table)).schema.fields]
         # The mode is read from the session that runs the write, which inside
         # a streaming micro-batch is a clone of ``self.spark``.
-        session = df.sparkSession
-        prev = session.conf.get("spark.sql.sources.partitionOverwriteMode")
-        session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
+        with _option(df.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
             _overwrite_safely(
                 self.spark, df.select(*cols), lambda f: f.write.insertInto(self.name(table), overwrite=True)
             )
-        finally:
-            session.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
     def partition_columns(self, table: str) -> list[str]:
         """The table's partition columns, in order."""
@@ -146,10 +162,11 @@ class Warehouse:
         rows with these keys that have no new row are removed.
 
         For a table partitioned on one column, only partitions that hold an
-        old or a new version of a touched key are rewritten (dynamic
-        partition overwrite), and partitions left without rows are dropped;
-        the rest of the table is not read beyond its key and partition
-        columns.  An unpartitioned table is rewritten whole.
+        old or a new version of a touched key are rewritten, and partitions
+        left without rows are dropped; the rest of the table is not read beyond
+        its key and partition columns.  A rewritten partition is written once,
+        to a new folder that then becomes its location; its old files stay for
+        readers that are still at work.  An unpartitioned table is rewritten whole.
         """
         current = self.read(table)
         cols = current.columns
@@ -170,17 +187,26 @@ class Warehouse:
         # keep the scan to the touched partitions.
         values = [r[p] for r in touched_parts.collect()]
         perhaps, others = split_members(current.where(F.col(p).isin(values)), touched_keys, keys)
-        kept = others.unionByName(perhaps.join(touched_keys, list(keys), "left_anti"))
-        # The new contents of the touched partitions are written beside the table
-        # they are computed from, as columns, which take far less room than a checkpoint.
-        staged = f"{self.location.rstrip('/')}/{table}-merged-{uuid.uuid4().hex}"
-        kept.unionByName(incoming).select(*cols).write.parquet(staged)
-        out = self.spark.read.schema(current.schema).parquet(staged)
-        filled = {str(r[p]) for r in out.select(p).distinct().collect()}
-        self.overwrite_partitions(out.hint("rebalance", p), table, p)
+        # Only rows that may have changed are shuffled; all others are written where they are read.
+        compared = perhaps.join(touched_keys, list(keys), "left_anti").unionByName(incoming).hint("rebalance", p)
+        merged = others.unionByName(compared).select(*cols)
+        folder = f"{self.location.rstrip('/')}/{table}-merged-{uuid.uuid4().hex}"
+        with _unsorted(merged):
+            merged.write.partitionBy(p).parquet(folder)
+        filled = self._move_partitions(table, p, self.spark.read.schema(current.schema).parquet(folder).inputFiles())
         for v in sorted(set(map(str, values)) - filled):
             self.drop_partition(table, **{p: v})
 
+    def _move_partitions(self, table: str, p: str, files: Sequence[str]) -> set[str]:
+        """Let the folders of ``files``, which are partitioned as ``table`` is, take the place of its partitions; returns their values."""
+        places = {unquote(file.rpartition("/")[0]) for file in files}
+        values = {unquote(place.rpartition(f"/{p}=")[2]): place for place in places}
+        for value, place in sorted(values.items()):
+            partition = f"PARTITION ({p} = '{value}')"
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {partition} LOCATION '{place}'")
+            self.spark.sql(f"ALTER TABLE {self.name(table)} {partition} SET LOCATION '{place}'")
+        return set(values)
+
     def upsert_partitions(self, rows: DataFrame, table: str, partition_col: str, values) -> None:
         """Make the partitions ``values`` of ``table`` hold exactly ``rows``.
 

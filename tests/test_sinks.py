@@ -91,6 +91,19 @@ def test_partitioned_upsert_writes_no_checkpoint_of_the_rows(spark, scratch_dir)
     assert sorted((r["id"], r["v"]) for r in wh.read("t").collect()) == [(i, "new" if i < 3 else "old") for i in range(40)]
 
 
+def test_partitioned_upsert_writes_touched_partitions_once(spark, scratch_dir):
+    wh = Warehouse(spark, f"o_{uuid.uuid4().hex[:8]}", os.path.join(scratch_dir, "w h"))
+    rows = spark.range(60).select("id", F.lit("old").alias("v"), F.concat(F.lit("x y%20="), F.col("id") % 3).alias("part"))
+    wh.replace(rows, "t", partition_by=["part"])
+    for version in ("new", "newer"):
+        stored = lambda: {os.path.join(at, f) for at, _, files in os.walk(wh.location) for f in files if f.endswith(".parquet")}
+        before = stored()
+        wh.upsert(rows.where("id IN (0, 3)").withColumn("v", F.lit(version)), "t", ["id"])
+        written = spark.read.parquet(*[f"file:{f}" for f in stored() - before])
+        assert written.count() == 20
+        assert sorted((r["id"], r["v"]) for r in wh.read("t").collect()) == [(i, version if i in (0, 3) else "old") for i in range(60)]
+
+
 def test_failed_replacement_leaves_the_old_table(spark, scratch_dir):
     wh = Warehouse(spark, f"f_{uuid.uuid4().hex[:8]}", os.path.join(scratch_dir, "wh"))
     wh.replace(spark.range(5), "kept")

@@ -78,3 +78,15 @@ def test_a_file_withdrawn_before_it_arrives_stays_out_of_the_stream(spark, table
     ingest.apply_delivery_batch(wh, lines, 0, final=True)
     expected = deliveries.upsert_deliveries(cleaning.clean_orders(export), lines.where("file_name <> 'c.csv'"))
     assert _by_pair(pipeline.read_raw_sales(wh)) == _by_pair(expected)
+
+
+def test_rejected_lines_of_a_file_are_stored_as_one_file(spark, scratch_dir, tables):
+    export, _ = tables
+    # Made-up deliveries: every line has an impossible date.
+    lines = [(f"{name}.csv", n, text) for name in "abcde" for n, text in enumerate([HEADER, *[f"O{i},x,02/01/2024,C3,East,P1,12" for i in range(40)]], 1)]
+    lines = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    wh = Warehouse(spark, f"q_{uuid.uuid4().hex[:8]}", f"{scratch_dir}/wh")
+    pipeline.load_raw_sales(wh, export)
+    pipeline.apply_deliveries(wh, lines.withColumn("received_at", F.lit("2024-02-01").cast("timestamp")))
+    assert wh.row_count("delivery_quarantine") == 200
+    assert len(wh.read("delivery_quarantine").inputFiles()) == 5
