@@ -41,6 +41,7 @@ DELIVERY_SCHEMA = "file_name string, received_at timestamp, line_no bigint, line
 DELIVERY_COLUMNS = ("file_name", "received_at", "line_no", "line")
 APPLIED_TABLE = "delivery_files"
 WITHDRAWN_TABLE = "delivery_withdrawn"
+PAIRS_TABLE = "delivery_pairs"
 BUFFER_TABLE = "delivery_buffer"
 KPI_BUFFER_TABLE = "stream_kpi_buffer"
 QUARANTINE_TABLE = "delivery_quarantine"
@@ -140,9 +141,8 @@ def apply_delivery_batch(wh: Warehouse, batch: DataFrame, batch_id: int, final:
             lines = staged.join(ready, list(deliveries.COPY), "left_semi")
             rejected = deliveries.quarantine_delivery_lines(lines).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             wh.overwrite_partitions(rejected, QUARANTINE_TABLE, "batch_id")
-            delivered = deliveries.delivered_pairs(lines).select(
-                *RAW_SALES_COLUMNS, month_start("order_date").alias("order_month")
-            )
+            wh.replace(deliveries.delivered_pairs(lines), PAIRS_TABLE)  # the merge reads them several times
+            delivered = wh.read(PAIRS_TABLE).select(*RAW_SALES_COLUMNS, month_start("order_date").alias("order_month"))
             if "order_month" in wh.read("raw_sales").columns:
                 wh.upsert(delivered, "raw_sales", KEY)
             else:
