@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -70,7 +70,7 @@ def token_bytes(path: str) -> TokenBytes:
     return TokenBytes(load_ranks(path))
 
 
-def in_runs(texts: list[str]) -> Iterator[list[str]]:
+def in_runs(texts: Iterable[str]) -> Iterator[list[str]]:
     """Consecutive texts of about RUN_CHARS characters together."""
     run, chars = [], 0
     for text in texts:

@@ -15,7 +15,7 @@ its group comes from a table of all counts that is joined to the documents' word
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import islice
 from typing import NamedTuple
 from zlib import crc32
@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.byte_bpe import in_runs
+from ledgerline.llm.byte_bpe import RUN_CHARS, in_parts, in_runs
 from ledgerline.llm.stored import stored
 
 #: Words on each side that the network sees.
@@ -68,8 +68,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
         counts: Counter[str] = Counter()
         out = lambda: pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                words = iter((text or "").lower().split())
+            for text in batch.column(0):
+                words = iter((text.as_py() or "").lower().split())
                 while part := list(islice(words, COUNT_WORDS)):
                     counts.update(part)
                     if len(counts) >= COUNT_WORDS:
@@ -212,7 +212,7 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary, rate: float = 1.0) ->
         first, words = shared.value
         network, positions, task = [w.copy() for w in first], 0, TaskContext.get().partitionId()
         for batch in batches:
-            for run in in_runs([t or "" for t in batch.column(0).to_pylist()]):
+            for run in in_runs(t.as_py() or "" for t in batch.column(0)):
                 line, places, _ = word_windows(run, words)
                 masked = np.random.default_rng([task, positions]).permutation(places)
                 for at in np.array_split(masked, -(-len(masked) // STEP)) if len(masked) else ():
@@ -248,6 +248,35 @@ def other_words(texts: list[str], vocabulary: Vocabulary) -> list[Counter[str]]:
     return [Counter(w for w in text.lower().split() if w not in vocabulary.number) for text in texts]
 
 
+def score_batches(batches: Iterable[pa.RecordBatch], network: list[np.ndarray], words: Vocabulary, row: int) -> Iterator[pa.RecordBatch]:
+    """Each document's words, their log-probabilities' sum without the shares of words beyond the vocabulary, and those words.
+
+    Rows are numbered from ``row``.
+    """
+    log_totals = np.where(np.arange(len(words.counts)) < len(words.number), 0, np.log(words.counts))
+    # Texts and their words take far more memory in Python than in a batch, so few are unpacked at once.
+    for part in (part for batch in batches for part in in_parts(batch, 1, RUN_CHARS)):
+        texts = [t or "" for t in part.column(1).to_pylist()]
+        line, places, counts = word_windows(texts, words)
+        found = np.zeros(len(places) + 1)
+        for i in range(0, len(places), SCORE_STEP):
+            at = places[i : i + SCORE_STEP]
+            found[i + 1 : i + 1 + len(at)] = log_chances(network, words, line, at) - log_totals[line[at]]
+        stops = np.cumsum(counts)
+        total = np.cumsum(found)
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(range(row, row + len(part)), pa.int64()),
+                part.column(0),
+                pa.array(counts, pa.int64()),
+                pa.array(total[stops] - total[stops - counts], pa.float64()),
+                pa.array([list(o.items()) for o in other_words(texts, words)], pa.map_(pa.string(), pa.int64())),
+            ],
+            ["row", "doc_id", "n_words", "predicted", "others"],
+        )
+        row += len(part)
+
+
 def score_documents(docs: DataFrame, vocabulary_size: int = 4096) -> DataFrame:
     """``doc_id, n_words, log_likelihood, mean_log_likelihood`` of every document's whole text.
 
@@ -261,33 +290,7 @@ def score_documents(docs: DataFrame, vocabulary_size: int = 4096) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        network, words = shared.value
-        log_totals = np.where(np.arange(len(words.counts)) < len(words.number), 0, np.log(words.counts))
-        row = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            sizes, sums, others = [], [], []
-            for run in in_runs([t or "" for t in batch.column(1).to_pylist()]):
-                line, places, counts = word_windows(run, words)
-                found = np.zeros(len(places) + 1)
-                for i in range(0, len(places), SCORE_STEP):
-                    at = places[i : i + SCORE_STEP]
-                    found[i + 1 : i + 1 + len(at)] = log_chances(network, words, line, at) - log_totals[line[at]]
-                stops = np.cumsum(counts)
-                total = np.cumsum(found)
-                sizes.append(counts)
-                sums.append(total[stops] - total[stops - counts])
-                others += other_words(run, words)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(range(row, row + len(batch)), pa.int64()),
-                    batch.column(0),
-                    pa.array(np.concatenate(sizes or [[]]), pa.int64()),
-                    pa.array(np.concatenate(sums or [[]]), pa.float64()),
-                    pa.array([list(o.items()) for o in others], pa.map_(pa.string(), pa.int64())),
-                ],
-                ["row", "doc_id", "n_words", "predicted", "others"],
-            )
-            row += len(batch)
+        yield from score_batches(batches, *shared.value, TaskContext.get().partitionId() << 40)
 
     schema = "row long, doc_id long, n_words long, predicted double, others map<string, long>"
     scored = stored(docs.select("doc_id", "text").mapInArrow(score, schema), "lm-scores")

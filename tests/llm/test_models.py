@@ -6,6 +6,7 @@ import random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerline.llm import lm_score, quality, toxicity
@@ -105,6 +106,21 @@ def test_words_beyond_the_vocabulary_keep_their_counts(spark):
     assert len(found) == 6 and alone[1] - alone[0] == pytest.approx(np.log(22), abs=1e-4)
 
 
+def test_large_batches_are_scored_in_small_parts():
+    words = lm_score.Vocabulary({"a": 0, "b": 1}, [2] * lm_score.GROUPS, np.array([6.0, 3.0, 1.0]), np.zeros(3, np.int64), np.array([0] + [3] * lm_score.CLASSES))
+    network = lm_score.initial_network(words)
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(40)), "text": ["a b " * 30_000, "c a", None, ""] * 10})
+    parts = list(lm_score.score_batches([batch], network, words, row=7))
+    assert len(parts) > 1 and max(sum(part["n_words"].to_pylist()) for part in parts) < 10 * 60_000
+    rows = [row for part in parts for row in part.to_pylist()]
+    assert [r["row"] for r in rows] == list(range(7, 47)) and [r["doc_id"] for r in rows] == list(range(40))
+    assert [r["n_words"] for r in rows] == [60_000, 2, 0, 0] * 10
+    # An untrained network predicts the shares of the counts; classes without words have a hundredth each.
+    pair = -2 * np.log(1 + 0.01 * (lm_score.CLASSES - 1))
+    assert [r["predicted"] for r in rows[:4]] == pytest.approx([30_000 * (np.log(0.18) + pair), np.log(0.06) + pair, 0, 0], rel=1e-4)
+    assert [dict(r["others"]) for r in rows[:4]] == [{}, {"c": 1}, {}, {}]
+
+
 def test_every_position_is_a_target(spark):
     rows = [(i, "start" + " next" * 31, "x", 0) for i in range(4000)]
     found = lm_score.score_documents(spark.createDataFrame(rows, DOCS).coalesce(1)).first()
