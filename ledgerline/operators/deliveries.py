Delivery stream: parse the lines of a batch once, and load without counting the table again

Symptom: stream_ingest_deliveries split and parsed every delivered line twice, for the rejected lines and for the merge, and the load read raw_sales again for a row count that nothing used.
Evidence: two stages of 128 tasks with the same parsing in the event log, and a scan of all 240,882 stored rows right after the load.
Fix: keep the classified lines of a batch until it is merged and take both results from them; load_raw_sales no longer returns a count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3474 -> 3143 s, shuffle 2.30 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 14.31 -> 12.32 GB, longest task 62 -> 71 s, peak JVM execution memory of a task 101 -> 73 MB; at 6 GB of input CPU 16332 -> 13271 s, shuffle 18.23 -> 16.76 GB, spill 8.13 -> 8.96 GB, read 85.79 -> 55.39 GB, longest task 90 -> 95 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -124,14 +124,18 @@ def classified_lines(lines: DataFrame) -> DataFrame:
     return split_lines(lines).withColumn("reason", _rejection_reason())
 
 
-def quarantine_delivery_lines(lines: DataFrame) -> DataFrame:
-    """Rejected data lines with the first reason that applies."""
-    return classified_lines(lines).where(F.col("reason").isNotNull()).select(*LINE, "reason")
+def quarantine_delivery_lines(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+    """Rejected data lines with the first reason that applies.
+
+    ``classified`` are the classified lines of ``lines``, if they are kept already.
+    """
+    c = classified_lines(lines) if classified is None else classified
+    return c.where(F.col("reason").isNotNull()).select(*LINE, "reason")
 
 
-def valid_lines(lines: DataFrame) -> DataFrame:
-    """Loadable lines, typed like the clean export (postal code still text)."""
-    c = classified_lines(lines).where(F.col("reason").isNull())
+def valid_lines(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+    """Loadable lines, typed like the clean export (postal code still text); ``classified`` as in ``quarantine_delivery_lines``."""
+    c = (classified_lines(lines) if classified is None else classified).where(F.col("reason").isNull())
     typed = []
     for _, field in EXPORT_COLUMNS:
         if field == "row_id":
@@ -221,23 +225,25 @@ def applied_copies(lines: DataFrame) -> DataFrame:
     return copy_arrivals(lines).where(~F.col("resent")).select(*COPY)
 
 
-def delivered_versions(lines: DataFrame) -> DataFrame:
+def delivered_versions(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Every version of an order-product pair that an applied copy carries.
 
     Within a copy, valid lines are merged per pair as the load merges the
     export (amounts summed, first non-missing attribute by line number).  All
     versions of a pair are in one task, so comparing them needs no shuffle.
+    ``classified`` as in ``quarantine_delivery_lines``.
     """
-    v = valid_lines(lines).join(F.broadcast(applied_copies(lines)), list(COPY), "left_semi")
+    v = valid_lines(lines, classified).join(F.broadcast(applied_copies(lines)), list(COPY), "left_semi")
     return merge_duplicates(dealt(v, *KEY), keys=(*COPY, *KEY), order_col="line_no")
 
 
-def delivered_pairs(lines: DataFrame) -> DataFrame:
+def delivered_pairs(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Per order-product pair, the merged row of the last applied copy that carries it.
 
     Across copies, the copy latest in (received_at, file_name) wins.
+    ``classified`` as in ``quarantine_delivery_lines``.
     """
-    winner = delivered_versions(lines).groupBy(*KEY).agg(
+    winner = delivered_versions(lines, classified).groupBy(*KEY).agg(
         F.max_by(
             F.struct(*COPY, *[c for c in RAW_SALES_COLUMNS if c not in KEY]),
             F.struct("received_at", "file_name"),

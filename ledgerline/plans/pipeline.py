@@ -61,7 +61,7 @@ def read_raw_sales(wh: Warehouse) -> DataFrame:
     return wh.read("raw_sales").select(*RAW_SALES_COLUMNS)
 
 
-def load_raw_sales(wh: Warehouse, order_lines: DataFrame) -> int:
+def load_raw_sales(wh: Warehouse, order_lines: DataFrame) -> None:
     """Clean the export and replace ``raw_sales``; raises before writing on bad input.
 
     The table is partitioned by order month, so later merges of delivered
@@ -71,7 +71,6 @@ def load_raw_sales(wh: Warehouse, order_lines: DataFrame) -> int:
     """
     merged, single = map(stored_raw_rows, cleaning.clean_parts(order_lines))
     wh.replace(merged.hint("rebalance", RAW_PARTITION).unionByName(single), "raw_sales", partition_by=[RAW_PARTITION])
-    return wh.row_count("raw_sales")
 
 
 def repair_sales(wh: Warehouse, allowed: DataFrame) -> None:

@@ -136,12 +136,13 @@ def apply_delivery_batch(wh: Warehouse, batch: DataFrame, batch_id: int, final:
     staged = _staged(wh, batch, BUFFER_TABLE, batch_id).cache()
     ready, waiting = _ready_copies(wh, staged, APPLIED_TABLE, batch_id, final)
     ready = ready.cache()
+    lines = staged.join(ready, list(deliveries.COPY), "left_semi")
+    classified = deliveries.classified_lines(lines).cache()  # parsed once for the rejected lines and the merge
     try:
         if not ready.isEmpty():
-            lines = staged.join(ready, list(deliveries.COPY), "left_semi")
-            rejected = deliveries.quarantine_delivery_lines(lines).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            rejected = deliveries.quarantine_delivery_lines(lines, classified).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             wh.overwrite_partitions(rejected, QUARANTINE_TABLE, "batch_id")
-            wh.replace(deliveries.delivered_pairs(lines), PAIRS_TABLE)  # the merge reads them several times
+            wh.replace(deliveries.delivered_pairs(lines, classified), PAIRS_TABLE)  # the merge reads them several times
             delivered = wh.read(PAIRS_TABLE).select(*RAW_SALES_COLUMNS, month_start("order_date").alias("order_month"))
             if "order_month" in wh.read("raw_sales").columns:
                 wh.upsert(delivered, "raw_sales", KEY)
@@ -150,6 +151,7 @@ def apply_delivery_batch(wh: Warehouse, batch: DataFrame, batch_id: int, final:
             wh.overwrite_partitions(ready.withColumn("batch_id", F.lit(batch_id).cast("bigint")), APPLIED_TABLE, "batch_id")
         _keep_buffered(wh, staged, waiting, BUFFER_TABLE, batch_id)
     finally:
+        classified.unpersist()
         ready.unpersist()
         staged.unpersist()
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import cleaning, deliveries, quality, star
 from ledgerline.plans import pipeline
+from ledgerline.schemas import RAW_SALES_SCHEMA
 from ledgerline.sources.files import read_delivery_lines, read_domain_values, read_forecast_runs, read_order_lines
 from ledgerline.sources.warehouse import Warehouse
 from ledgerline.streaming import ingest, quarantine
@@ -341,6 +342,42 @@ def test_quarantine_stream_is_the_same_however_it_is_cut(spark, scratch_dir):
         assert sorted(map(tuple, quarantine.quarantined_lines(wh).collect())) == expected, case
 
 
+def _odd_files(spark):
+    """Made-up files: rejected and missing lines, a line stored twice, a pair on two lines, a null id, a file sent again."""
+    head = "Order ID,Order Date,Ship Date,Customer ID,Product ID,Sales"
+    line = lambda order, sales, day="01/10/2024": f"{order},{day},02/10/2024,CU-1,P-1,{sales}"
+    files = {
+        "a": {1: head, 2: line("SO-1", 5), 3: line("SO-1", 2), 4: line("SO-2", 5, "32/10/2024"), 5: None, 6: line("", 5), 7: "SO-1"},
+        "b": {1: head, 2: line("SO-3", 4, "01/09/2024"), 3: line("SO-4", -1)},
+        "c": {2: line("SO-5", 5)},
+    }
+    rows = [(name, dt.datetime(2024, 10, 1), n, text) for name, body in files.items() for n, text in body.items()]
+    again = [("b", dt.datetime(2024, 10, 2), n, text) for n, text in {1: head, 2: line("SO-3", 99)}.items()]
+    return spark.createDataFrame(rows + rows[1:4] + again, ingest.DELIVERY_SCHEMA)
+
+
+def _old_sales(spark):
+    """Made-up clean lines: SO-1 and SO-3 are delivered again, the others aren't."""
+    rows = [(f"SO-{i}", "P-1", dt.date(2024, month, 3), "CU-1", i) for i, month in ((1, 8), (3, 9), (6, 9), (7, 7))]
+    found = spark.createDataFrame(rows, "order_id string, product_id string, order_date date, customer_id string, sales int")
+    return found.select(*[(F.col(c) if c in found.columns else F.lit(None)).cast(kind).alias(c)
+                          for c, kind in (field.split() for field in RAW_SALES_SCHEMA.split(", "))])
+
+
+def test_a_batch_parses_its_lines_once(spark, scratch_dir, monkeypatch):
+    wh, lines, old = _warehouse(spark, scratch_dir), _odd_files(spark), _old_sales(spark)
+    first = lines.join(deliveries.applied_copies(lines), list(deliveries.COPY), "left_semi")
+    rejected, merged = _table(deliveries.quarantine_delivery_lines(first)), _table(deliveries.upsert_deliveries(old, lines))
+    assert len(rejected) == 6 and len(merged) == 4
+    wh.replace(pipeline.stored_raw_rows(old), "raw_sales", partition_by=[pipeline.RAW_PARTITION])
+    parsed, split = [], deliveries.split_lines
+    monkeypatch.setattr(deliveries, "split_lines", lambda rows: parsed.append(1) or split(rows))
+    ingest.apply_delivery_batch(wh, lines, 0, final=True)
+    assert len(parsed) == 1
+    assert _table(wh.read(ingest.QUARANTINE_TABLE).drop("batch_id")) == rejected
+    assert _table(pipeline.read_raw_sales(wh)) == merged
+
+
 def test_delivery_table_streams_from_a_file_and_from_a_folder(spark, scratch_dir):
     lines = spark.createDataFrame(_copy("a", 1, 10), ingest.DELIVERY_SCHEMA)
     folder = os.path.join(scratch_dir, "lines.parquet")
