Delivery merge: look up the rows that deliveries replace once, for the log, the changed days and the merge

Symptom: incremental_kpi_refresh scanned all of raw_sales for the change log, again for the changed days, again to find the months to rewrite, and twice more to write them.
Evidence: five scans of the 240,882 stored rows in the event log, three of which looked for the same old versions of delivered pairs.
Fix: store the rows whose key may be delivered in delivery_replaced; all later steps read them there, and the merge scans the touched months once, for the other rows. A run that finishes a stopped merge looks them up anew.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3919 -> 3310 s, shuffle 3.27 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 5.98 -> 5.21 GB, longest task 59 -> 58 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 19281 -> 15074 s, shuffle 26.11 -> 24.73 GB, spill 8.87 -> 8.38 GB, read 34.58 -> 31.08 GB, longest task 86 -> 89 s, peak JVM execution memory of a task 671 -> 906 MB.

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import cleaning, deliveries, domain_repair, forecast, forecast_runs, quality, star, withdrawals
 from ledgerline.functions.parsing import month_start
-from ledgerline.operators.repeats import dealt
+from ledgerline.operators.repeats import dealt, split_members
 from ledgerline.schemas import FORECAST_SCHEMA, KEY, KPI_COLUMNS, RAW_SALES_COLUMNS
 from ledgerline.session import fresh_dir
 from ledgerline.sources.files import read_delivery_lines, read_domain_values, read_forecast_runs, read_order_lines, read_orders_csv
@@ -47,7 +47,7 @@ class PipelineError(RuntimeError):
 
 RAW_PARTITION = "order_month"
 APPLIED, UNFINISHED, WITHDRAWN = "delivery_files", "delivery_unfinished", "delivery_withdrawn"
-PAIRS = "delivery_pairs"
+PAIRS, REPLACED = "delivery_pairs", "delivery_replaced"
 COPIES_SCHEMA = "file_name string, received_at timestamp"
 
 
@@ -205,10 +205,11 @@ def apply_deliveries(wh: Warehouse, lines: DataFrame, refresh_kpi: bool = False)
     ``kpi_daily`` is then updated for the changed days only.  Rerunning
     applies nothing new.
 
-    The files are parsed once, into ``delivery_pairs``.  What changes is stored
-    before the merge, with the copies it is for.  A run
-    that stopped during the merge is finished from there, so its log and its
-    changed days stay whole.
+    What the files bring is stored once, in ``delivery_pairs``, and the rows that
+    it may replace are looked up once, into ``delivery_replaced``.  What changes
+    is stored before the merge, with the copies it is for.  A run that stopped
+    during the merge is finished from there, so its log and its changed days
+    stay whole.
     """
     if wh.exists(UNFINISHED) and not wh.read(UNFINISHED).isEmpty():
         _finish_merge(wh, refresh_kpi)
@@ -223,19 +224,24 @@ def apply_deliveries(wh: Warehouse, lines: DataFrame, refresh_kpi: bool = False)
     mine = lines.join(todo, list(deliveries.COPY), "left_semi")
     rejected = deliveries.quarantine_delivery_lines(mine).select("line_no", "reason", *deliveries.COPY)
     wh.overwrite_partitions(dealt(rejected, *deliveries.COPY), "delivery_quarantine", deliveries.COPY)  # a file per copy
-    before = read_raw_sales(wh)
     wh.replace(deliveries.delivered_pairs(mine), PAIRS)
+    wh.replace(split_members(wh.read("raw_sales"), wh.read(PAIRS), KEY)[0], REPLACED)
+    before = wh.read(REPLACED)
     wh.replace(deliveries.upsert_change_log(before, mine, wh.read(PAIRS)), "delivery_changes")
     wh.replace(deliveries.changed_days(before, mine, wh.read(PAIRS)), "delivery_days")
     wh.replace(todo, UNFINISHED)
-    _finish_merge(wh, refresh_kpi)
+    _finish_merge(wh, refresh_kpi, before)
     return read_raw_sales(wh)
 
 
-def _finish_merge(wh: Warehouse, refresh_kpi: bool) -> None:
-    """Merge the copies in ``delivery_unfinished`` and record them."""
+def _finish_merge(wh: Warehouse, refresh_kpi: bool, before: DataFrame | None = None) -> None:
+    """Merge the copies in ``delivery_unfinished`` and record them.
+
+    ``before`` are the rows they may replace.  A run that finishes another's
+    merge looks them up anew, since ``raw_sales`` may have changed meanwhile.
+    """
     todo = wh.read(UNFINISHED)
-    wh.upsert(stored_raw_rows(wh.read(PAIRS)), "raw_sales", KEY)
+    wh.upsert(stored_raw_rows(wh.read(PAIRS)), "raw_sales", KEY, perhaps=before)
     if refresh_kpi:
         refresh_kpi_days(wh, wh.read("delivery_days"))
     wh.append(todo, APPLIED)

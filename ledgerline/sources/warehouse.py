@@ -155,12 +155,16 @@ class Warehouse:
         """The table's partition columns, in order."""
         return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{table}") if c.isPartition]
 
-    def upsert(self, new_rows: DataFrame, table: str, keys: Sequence[str], touched: DataFrame | None = None) -> None:
+    def upsert(self, new_rows: DataFrame, table: str, keys: Sequence[str], touched: DataFrame | None = None,
+               perhaps: DataFrame | None = None) -> None:
         """Replace the rows of ``table`` whose key is in ``new_rows``; insert the others.
 
         With ``touched``, a table of distinct keys that include all new ones,
         rows with these keys that have no new row are removed.
 
+        ``perhaps`` are the rows of ``table`` whose key may be touched, if they
+        are stored already: all that ``split_members`` finds for the touched keys.
+
         For a table partitioned on one column, only partitions that hold an
         old or a new version of a touched key are rewritten, and partitions
         left without rows are dropped; the rest of the table is not read beyond
@@ -180,15 +184,17 @@ class Warehouse:
         p = parts[0]
         # Rows whose key surely isn't touched are passed on as they are; only
         # the others are compared with the touched keys.
-        perhaps, _ = split_members(current.select(*keys, p), touched_keys, keys)
-        old_parts = perhaps.join(touched_keys, list(keys), "left_semi").select(p)
+        found = split_members(current.select(*keys, p), touched_keys, keys)[0] if perhaps is None else perhaps
+        old_parts = found.join(touched_keys, list(keys), "left_semi").select(p)
         touched_parts = old_parts.unionByName(incoming.select(p)).distinct()
         # Partition values are bounded by the partition count; as literals they
         # keep the scan to the touched partitions.
         values = [r[p] for r in touched_parts.collect()]
-        perhaps, others = split_members(current.where(F.col(p).isin(values)), touched_keys, keys)
+        found, others = split_members(current.where(F.col(p).isin(values)), touched_keys, keys)
+        if perhaps is not None:
+            found = perhaps.where(F.col(p).isin(values)).select(*cols)
         # Only rows that may have changed are shuffled; all others are written where they are read.
-        compared = perhaps.join(touched_keys, list(keys), "left_anti").unionByName(incoming).hint("rebalance", p)
+        compared = found.join(touched_keys, list(keys), "left_anti").unionByName(incoming).hint("rebalance", p)
         merged = others.unionByName(compared).select(*cols)
         folder = f"{self.location.rstrip('/')}/{table}-merged-{uuid.uuid4().hex}"
         with _unsorted(merged):

@@ -6,13 +6,15 @@ import datetime as dt
 import os
 import shutil
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators import cleaning, deliveries, quality, star
+from ledgerline.operators import cleaning, deliveries, quality, repeats, star
 from ledgerline.plans import pipeline
 from ledgerline.schemas import RAW_SALES_SCHEMA
+from ledgerline.sources import warehouse
 from ledgerline.sources.files import read_delivery_lines, read_domain_values, read_forecast_runs, read_order_lines
 from ledgerline.sources.warehouse import Warehouse
 from ledgerline.streaming import ingest, quarantine
@@ -378,6 +380,29 @@ def test_a_batch_parses_its_lines_once(spark, scratch_dir, monkeypatch):
     assert _table(pipeline.read_raw_sales(wh)) == merged
 
 
+@pytest.mark.parametrize("bits", [repeats.SIEVE_BITS, 3])  # with 3 bits, most keys look as if they were delivered
+def test_a_merge_looks_up_replaced_rows_once(spark, scratch_dir, monkeypatch, bits):
+    monkeypatch.setattr(repeats, "SIEVE_BITS", bits)
+    wh, lines, old = _warehouse(spark, scratch_dir), _odd_files(spark), _old_sales(spark)
+    wh.replace(pipeline.stored_raw_rows(old), "raw_sales", partition_by=[pipeline.RAW_PARTITION])
+    pipeline.rebuild_kpi_daily(wh)
+    merged, days = _table(deliveries.upsert_deliveries(old, lines)), _table(deliveries.changed_days(old, lines))
+    log = _table(deliveries.upsert_change_log(old, lines))
+    looked_up, split = [], repeats.split_members
+
+    def watched(rows, members, keys):
+        looked_up.extend(file for file in rows.inputFiles() if "/raw_sales-" in file)
+        return split(rows, members, keys)
+
+    for module in (deliveries, pipeline, warehouse):
+        monkeypatch.setattr(module, "split_members", watched)
+    pipeline.apply_deliveries(wh, lines, refresh_kpi=True)
+    assert max(Counter(looked_up).values()) == 2  # once to find replaced rows, once to write the others
+    assert _table(pipeline.read_raw_sales(wh)) == merged
+    assert (_table(wh.read("delivery_days")), _table(wh.read("delivery_changes"))) == (days, log)
+    assert _table(pipeline.read_kpi_daily(wh)) == _table(star.kpi_daily(star.fact_lines(pipeline.read_raw_sales(wh))))
+
+
 def test_delivery_table_streams_from_a_file_and_from_a_folder(spark, scratch_dir):
     lines = spark.createDataFrame(_copy("a", 1, 10), ingest.DELIVERY_SCHEMA)
     folder = os.path.join(scratch_dir, "lines.parquet")
