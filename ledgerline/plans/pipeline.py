@@ -205,11 +205,11 @@ def apply_deliveries(wh: Warehouse, lines: DataFrame, refresh_kpi: bool = False)
     ``kpi_daily`` is then updated for the changed days only.  Rerunning
     applies nothing new.
 
-    What the files bring is stored once, in ``delivery_pairs``, and the rows that
-    it may replace are looked up once, into ``delivery_replaced``.  What changes
-    is stored before the merge, with the copies it is for.  A run that stopped
-    during the merge is finished from there, so its log and its changed days
-    stay whole.
+    The files are parsed once.  What they bring is stored in ``delivery_pairs``,
+    and the rows that it may replace are looked up once, into
+    ``delivery_replaced``.  What changes is stored before the merge, with the
+    copies it is for.  A run that stopped during the merge is finished from
+    there, so its log and its changed days stay whole.
     """
     if wh.exists(UNFINISHED) and not wh.read(UNFINISHED).isEmpty():
         _finish_merge(wh, refresh_kpi)
@@ -217,14 +217,18 @@ def apply_deliveries(wh: Warehouse, lines: DataFrame, refresh_kpi: bool = False)
     for done in (APPLIED, WITHDRAWN):
         if wh.exists(done):
             todo = todo.join(wh.read(done), "file_name", "left_anti")
-    if todo.isEmpty():
-        return read_raw_sales(wh)
     wh.replace(todo, f"{UNFINISHED}_next")
     todo = wh.read(f"{UNFINISHED}_next")
+    if todo.isEmpty():
+        return read_raw_sales(wh)
     mine = lines.join(todo, list(deliveries.COPY), "left_semi")
-    rejected = deliveries.quarantine_delivery_lines(mine).select("line_no", "reason", *deliveries.COPY)
-    wh.overwrite_partitions(dealt(rejected, *deliveries.COPY), "delivery_quarantine", deliveries.COPY)  # a file per copy
-    wh.replace(deliveries.delivered_pairs(mine), PAIRS)
+    classified = deliveries.classified_lines(mine).cache()  # parsed once for the rejected lines and the merge
+    try:
+        rejected = deliveries.quarantine_delivery_lines(mine, classified).select("line_no", "reason", *deliveries.COPY)
+        wh.overwrite_partitions(dealt(rejected, *deliveries.COPY), "delivery_quarantine", deliveries.COPY)  # a file per copy
+        wh.replace(deliveries.delivered_pairs(mine, classified), PAIRS)
+    finally:
+        classified.unpersist()
     wh.replace(split_members(wh.read("raw_sales"), wh.read(PAIRS), KEY)[0], REPLACED)
     before = wh.read(REPLACED)
     wh.replace(deliveries.upsert_change_log(before, mine, wh.read(PAIRS)), "delivery_changes")

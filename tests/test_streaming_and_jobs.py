@@ -366,7 +366,8 @@ def _old_sales(spark):
                           for c, kind in (field.split() for field in RAW_SALES_SCHEMA.split(", "))])
 
 
-def test_a_batch_parses_its_lines_once(spark, scratch_dir, monkeypatch):
+@pytest.mark.parametrize("streamed", [True, False])
+def test_a_merge_parses_its_lines_once(spark, scratch_dir, monkeypatch, streamed):
     wh, lines, old = _warehouse(spark, scratch_dir), _odd_files(spark), _old_sales(spark)
     first = lines.join(deliveries.applied_copies(lines), list(deliveries.COPY), "left_semi")
     rejected, merged = _table(deliveries.quarantine_delivery_lines(first)), _table(deliveries.upsert_deliveries(old, lines))
@@ -374,9 +375,12 @@ def test_a_batch_parses_its_lines_once(spark, scratch_dir, monkeypatch):
     wh.replace(pipeline.stored_raw_rows(old), "raw_sales", partition_by=[pipeline.RAW_PARTITION])
     parsed, split = [], deliveries.split_lines
     monkeypatch.setattr(deliveries, "split_lines", lambda rows: parsed.append(1) or split(rows))
-    ingest.apply_delivery_batch(wh, lines, 0, final=True)
+    if streamed:
+        ingest.apply_delivery_batch(wh, lines, 0, final=True)
+    else:
+        pipeline.apply_deliveries(wh, lines)
     assert len(parsed) == 1
-    assert _table(wh.read(ingest.QUARANTINE_TABLE).drop("batch_id")) == rejected
+    assert _table(wh.read(ingest.QUARANTINE_TABLE).select(*deliveries.LINE, "reason")) == rejected
     assert _table(pipeline.read_raw_sales(wh)) == merged
 
 
